@@ -136,3 +136,92 @@ CAMPAIGN_REPORT_NO_RATES_SQL = _no_rates(CAMPAIGN_KEPT_SQL, _CAMPAIGN_OUT)
 # The unified shopping table of a full build, without _last_updated.
 SHOPPING_REPORT_FULL_SQL = _with_rates(SHOPPING_KEPT_SQL, _SHOPPING_OUT)
 SHOPPING_REPORT_NO_RATES_SQL = _no_rates(SHOPPING_KEPT_SQL, _SHOPPING_OUT)
+
+
+def _json_elements(col: str) -> str:
+    return (f"(CASE WHEN NOT json_valid(f.{col}) THEN [] "
+            f"WHEN json_type(f.{col}::JSON) = 'ARRAY' THEN json_extract(f.{col}, '$[*]') "
+            f"WHEN json_type(f.{col}::JSON) = 'OBJECT' THEN json_extract(f.{col}, '$.*') "
+            f"ELSE [] END)")
+
+
+def _jf(alias: str, path: str, type_: str) -> str:
+    return f"TRY_CAST(json_extract_string({alias}.e, '$.{path}') AS {type_})"
+
+
+# Every campaign_feed_json row flattened inner: no element in a cell drops the row.
+CAMPAIGN_JSON_FLAT_SQL = f"""
+SELECT f.source_table,
+       {_jf('cu', 'currency_code', 'VARCHAR')} AS currency_code,
+       {_jf('ca', 'id', 'VARCHAR')} AS campaign_id,
+       {_jf('ca', 'name', 'VARCHAR')} AS campaign_name,
+       {_jf('ca', 'advertising_channel_type', 'VARCHAR')} AS campaign_advertising_channel_type,
+       {_jf('ca', 'advertising_channel_sub_type', 'VARCHAR')} AS campaign_advertising_channel_sub_type,
+       {_jf('m', 'clicks', 'BIGINT')} AS clicks, {_jf('m', 'conversions', 'DOUBLE')} AS conversions,
+       {_jf('m', 'cost_micros', 'DOUBLE')} AS cost_micros,
+       {_jf('m', 'conversions_value', 'DOUBLE')} AS conversions_value,
+       {_jf('m', 'impressions', 'BIGINT')} AS impressions,
+       {_jf('s', 'date', 'DATE')} AS date,
+       f.feed_user_id AS _feed_user_id, f.feed_batch_runtime AS _feed_batch_runtime,
+       f.feed_batch_id AS _feed_batch_id
+FROM campaign_feed_json f
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('customer')}) AS e) cu
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('campaign')}) AS e) ca
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('metrics')}) AS e) m
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('segments')}) AS e) s
+"""
+
+SHOPPING_JSON_FLAT_SQL = f"""
+SELECT f.source_table,
+       {_jf('cu', 'resource_name', 'VARCHAR')} AS customer_resource_name,
+       {_jf('cu', 'currency_code', 'VARCHAR')} AS currency_code,
+       {_jf('ca', 'resource_name', 'VARCHAR')} AS campaign_resource_name,
+       {_jf('ca', 'name', 'VARCHAR')} AS campaign_name,
+       {_jf('ca', 'id', 'VARCHAR')} AS campaign_id,
+       {_jf('ca', 'advertising_channel_type', 'VARCHAR')} AS campaign_advertising_channel_type,
+       {_jf('ca', 'advertising_channel_sub_type', 'VARCHAR')} AS campaign_advertising_channel_sub_type,
+       {_jf('ag', 'resource_name', 'VARCHAR')} AS ad_group_resource_name,
+       {_jf('ag', 'id', 'VARCHAR')} AS ad_group_id,
+       {_jf('ag', 'name', 'VARCHAR')} AS ad_group_name,
+       {_jf('m', 'clicks', 'BIGINT')} AS clicks, {_jf('m', 'conversions', 'DOUBLE')} AS conversions,
+       {_jf('m', 'cost_micros', 'DOUBLE')} AS cost_micros,
+       {_jf('m', 'conversions_value', 'DOUBLE')} AS conversions_value,
+       {_jf('m', 'impressions', 'BIGINT')} AS impressions,
+       {_jf('s', 'date', 'DATE')} AS date,
+       {_jf('s', 'product_item_id', 'VARCHAR')} AS product_item_id,
+       {_jf('s', 'product_title', 'VARCHAR')} AS product_title,
+       {_jf('v', 'resource_name', 'VARCHAR')} AS shopping_performance_view_resource_name,
+       f.feed_user_id AS _feed_user_id, f.feed_batch_runtime AS _feed_batch_runtime,
+       f.feed_batch_id AS _feed_batch_id
+FROM shopping_feed_json f
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('customer')}) AS e) cu
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('campaign')}) AS e) ca
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('ad_group')}) AS e) ag
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('metrics')}) AS e) m
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('segments')}) AS e) s
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('shopping_performance_view')}) AS e) v
+"""
+
+CAMPAIGN_JSON_KEPT_SQL = f"""
+SELECT * EXCLUDE (campaign_id, currency_code, top_runtime),
+       coalesce(campaign_id, '') AS campaign_id, coalesce(currency_code, '') AS currency_code FROM (
+  SELECT *, max(_feed_batch_runtime) OVER (
+           PARTITION BY source_table, date, campaign_id, campaign_name) AS top_runtime
+  FROM ({CAMPAIGN_JSON_FLAT_SQL})
+  WHERE source_table IN ({_CAMPAIGN_FAMILY.format(catalog='adwarehouse_json')})
+) WHERE _feed_batch_runtime IS NOT DISTINCT FROM top_runtime
+"""
+
+SHOPPING_JSON_KEPT_SQL = f"""
+SELECT * EXCLUDE (top_runtime) FROM (
+  SELECT *, max(_feed_batch_runtime) OVER (
+           PARTITION BY source_table, customer_resource_name, date, ad_group_id, campaign_id,
+                        product_item_id, product_title) AS top_runtime
+  FROM ({SHOPPING_JSON_FLAT_SQL})
+  WHERE source_table IN ({_SHOPPING_FAMILY.format(catalog='adwarehouse_json')})
+) WHERE _feed_batch_runtime IS NOT DISTINCT FROM top_runtime
+"""
+
+# The unified campaign and shopping tables built from the JSON-text feeds.
+CAMPAIGN_REPORT_JSON_FULL_SQL = _with_rates(CAMPAIGN_JSON_KEPT_SQL, _CAMPAIGN_OUT)
+SHOPPING_REPORT_JSON_FULL_SQL = _with_rates(SHOPPING_JSON_KEPT_SQL, _SHOPPING_OUT)

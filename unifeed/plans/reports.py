@@ -77,7 +77,8 @@ def ranked_order(spec: ReportSpec) -> list[str]:
     return [RUNTIME, BATCH_ID, SOURCE, *spec.report_columns, "_feed_user_id"]
 
 
-def newest_rows(raw: DataFrame, spec: ReportSpec, encoding: str, ties: str = "keep") -> DataFrame:
+def newest_rows(raw: DataFrame, spec: ReportSpec, encoding: str, ties: str = "keep",
+                apply_defaults: bool = True) -> DataFrame:
     """Flat rows of the newest load per source table and raw key, with NULL defaults applied.
 
     Ranking uses raw values, defaults come afterwards, so a NULL id and a 0 id rank apart.
@@ -91,7 +92,7 @@ def newest_rows(raw: DataFrame, spec: ReportSpec, encoding: str, ties: str = "ke
         kept = keep_one(flat, keys, ranked_order(spec))
     else:
         raise ValueError(f"ties must be 'keep' or 'one', not {ties!r}")
-    return default_nulls(kept, spec.null_defaults(encoding))
+    return default_nulls(kept, spec.null_defaults(encoding)) if apply_defaults else kept
 
 
 def finish_rows(rows: DataFrame, spec: ReportSpec, rates: DataFrame | None,
