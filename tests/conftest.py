@@ -54,16 +54,24 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def bag_difference(con: duckdb.DuckDBPyConnection, got, expected_sql: str, columns=None):
+def bag_difference(con: duckdb.DuckDBPyConnection, got, expected_sql: str, digits: int = 6):
     """(rows only in ``got``, rows only in the SQL result), as bags, compared in DuckDB.
 
-    ``got`` is a Spark DataFrame; it moves through Arrow so types survive exactly.
+    ``got`` is a Spark DataFrame; it moves through Arrow so types survive exactly. Doubles are
+    compared after rounding to ``digits`` decimals, since summation order may differ.
     """
+    import pyarrow as pa
     table = got.toArrow()
-    cols = columns or table.column_names
     con.register("got_rows", table)
-    sel = ", ".join(f'"{c}"' for c in cols)
     con.execute(f"CREATE OR REPLACE TEMP VIEW expected_rows AS {expected_sql}")
+    exprs = []
+    for field in table.schema:
+        name = f'"{field.name}"'
+        if pa.types.is_floating(field.type):
+            exprs.append(f"round({name}::DOUBLE, {digits}) AS {name}")
+        else:
+            exprs.append(name)
+    sel = ", ".join(exprs)
     only_got = con.sql(f"SELECT {sel} FROM got_rows EXCEPT ALL SELECT {sel} FROM expected_rows").fetchall()
     only_exp = con.sql(f"SELECT {sel} FROM expected_rows EXCEPT ALL SELECT {sel} FROM got_rows").fetchall()
     return only_got, only_exp

@@ -225,3 +225,412 @@ SELECT * EXCLUDE (top_runtime) FROM (
 # The unified campaign and shopping tables built from the JSON-text feeds.
 CAMPAIGN_REPORT_JSON_FULL_SQL = _with_rates(CAMPAIGN_JSON_KEPT_SQL, _CAMPAIGN_OUT)
 SHOPPING_REPORT_JSON_FULL_SQL = _with_rates(SHOPPING_JSON_KEPT_SQL, _SHOPPING_OUT)
+
+
+# ---------------------------------------------------------------------------------------------
+# Audits and analytics. Family rows and report rows are written as nested statements so each
+# constant stands alone.
+
+_CAMPAIGN_ROWS = f"({CAMPAIGN_REPORT_NO_RATES_SQL})"
+_SHOPPING_ROWS = f"({SHOPPING_REPORT_NO_RATES_SQL})"
+_CAMPAIGN_FAMILY_FLAT = (f"(SELECT * FROM ({CAMPAIGN_FLAT_SQL}) WHERE source_table IN "
+                         f"({_CAMPAIGN_FAMILY.format(catalog='adwarehouse')}))")
+_SHOPPING_FAMILY_FLAT = (f"(SELECT * FROM ({SHOPPING_FLAT_SQL}) WHERE source_table IN "
+                         f"({_SHOPPING_FAMILY.format(catalog='adwarehouse')}))")
+
+# Every raw campaign row flattened outer, no dedup or defaults.
+FLATTEN_CAMPAIGN_FEED_SQL = f"""
+SELECT source_table, currency_code, campaign_id, campaign_name,
+       campaign_advertising_channel_type, campaign_advertising_channel_sub_type, clicks,
+       conversions, cost_micros, conversions_value, impressions, date, _feed_user_id,
+       _feed_batch_runtime, _feed_batch_id
+FROM ({CAMPAIGN_FLAT_SQL})
+"""
+
+# Every raw shopping row flattened outer, no dedup or defaults.
+FLATTEN_SHOPPING_FEED_SQL = f"""
+SELECT source_table, customer_resource_name, currency_code, campaign_id, campaign_name,
+       ad_group_id, ad_group_name, clicks, conversions, cost_micros, conversions_value,
+       impressions, date, product_item_id, product_title, _feed_user_id, _feed_batch_runtime,
+       _feed_batch_id
+FROM ({SHOPPING_FLAT_SQL})
+"""
+
+# Every JSON campaign row parsed and flattened inner.
+FLATTEN_CAMPAIGN_JSON_SQL = f"""
+SELECT source_table, currency_code, campaign_id, campaign_name,
+       campaign_advertising_channel_type, campaign_advertising_channel_sub_type, clicks,
+       conversions, cost_micros, conversions_value, impressions, date, _feed_user_id,
+       _feed_batch_runtime, _feed_batch_id
+FROM ({CAMPAIGN_JSON_FLAT_SQL})
+"""
+
+# Daily totals per brand and store from the campaign table.
+CAMPAIGN_DAILY_TOTALS_SQL = f"""
+SELECT brand, store, date, count(DISTINCT campaign_id) AS campaigns,
+       sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
+       sum(cost_micros)::BIGINT AS cost_micros, sum(conversions) AS conversions,
+       sum(conversions_value) AS conversions_value
+FROM {_CAMPAIGN_ROWS} GROUP BY ALL
+"""
+
+# Monthly spend per brand, store and account currency.
+STORE_MONTHLY_SPEND_SQL = f"""
+SELECT brand, store, currency_code, date_trunc('month', date)::DATE AS month,
+       sum(cost_micros) / 1000000.0 AS spend, sum(clicks)::BIGINT AS clicks,
+       sum(conversions) AS conversions, sum(conversions_value) AS conversions_value
+FROM {_CAMPAIGN_ROWS} GROUP BY ALL
+"""
+
+# Ten costliest campaigns per brand and store, named by their latest non-NULL name.
+TOP_CAMPAIGNS_BY_COST_SQL = f"""
+SELECT brand, store, rank::INTEGER AS rank, campaign_id, campaign_name, cost_micros, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY brand, store ORDER BY cost_micros DESC, campaign_id) AS rank
+  FROM (
+    SELECT brand, store, campaign_id, sum(coalesce(cost_micros, 0))::BIGINT AS cost_micros,
+           sum(coalesce(clicks, 0))::BIGINT AS clicks, any_value(latest_name) AS campaign_name
+    FROM (SELECT *, first_value(campaign_name) OVER (
+                      PARTITION BY brand, store, campaign_id
+                      ORDER BY campaign_name IS NOT NULL DESC, date DESC NULLS LAST,
+                               campaign_name DESC) AS latest_name
+          FROM {_CAMPAIGN_ROWS} WHERE campaign_id <> 0)
+    GROUP BY brand, store, campaign_id))
+WHERE rank <= 10
+"""
+
+# Five products with the most clicks per brand, store and month.
+TOP_PRODUCTS_BY_CLICKS_SQL = f"""
+SELECT brand, store, month, rank::INTEGER AS rank, product_item_id, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY brand, store, month
+                               ORDER BY clicks DESC, product_item_id) AS rank
+  FROM (SELECT brand, store, date_trunc('month', date)::DATE AS month, product_item_id,
+               sum(coalesce(clicks, 0))::BIGINT AS clicks
+        FROM {_SHOPPING_ROWS} WHERE product_item_id <> '' AND date IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+# Share of monthly cost by channel type per brand and store.
+CHANNEL_MIX_SQL = f"""
+SELECT *, CASE WHEN sum(cost_micros) OVER w <> 0
+               THEN cost_micros::DOUBLE / (sum(cost_micros) OVER w)::DOUBLE END AS cost_share
+FROM (SELECT brand, store, date_trunc('month', date)::DATE AS month,
+             campaign_advertising_channel_type, sum(coalesce(cost_micros, 0))::BIGINT AS cost_micros
+      FROM {_CAMPAIGN_ROWS} GROUP BY ALL)
+WINDOW w AS (PARTITION BY brand, store, month)
+"""
+
+# Daily cost per campaign with its running total.
+CAMPAIGN_RUNNING_TOTALS_SQL = f"""
+SELECT *, sum(day_cost_micros) OVER (PARTITION BY brand, store, campaign_id ORDER BY date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT
+          AS running_cost_micros
+FROM (SELECT brand, store, campaign_id, date, sum(coalesce(cost_micros, 0))::BIGINT AS day_cost_micros
+      FROM {_CAMPAIGN_ROWS} WHERE date IS NOT NULL GROUP BY ALL)
+"""
+
+# Weekly clicks per campaign and the change from the previous week.
+CAMPAIGN_WEEK_OVER_WEEK_SQL = f"""
+WITH weekly AS (
+  SELECT brand, store, campaign_id, date_trunc('week', date)::DATE AS week_start,
+         sum(coalesce(clicks, 0))::BIGINT AS clicks
+  FROM {_CAMPAIGN_ROWS} WHERE date IS NOT NULL GROUP BY ALL)
+SELECT w.*, p.clicks AS prev_clicks,
+       CASE WHEN p.clicks <> 0 THEN (w.clicks - p.clicks)::DOUBLE / p.clicks::DOUBLE END AS change
+FROM weekly w LEFT JOIN weekly p
+  ON w.brand = p.brand AND w.store = p.store AND w.campaign_id = p.campaign_id
+ AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+# Daily ad group totals with distinct products.
+AD_GROUP_DAILY_TOTALS_SQL = f"""
+SELECT brand, store, campaign_id, ad_group_id, date, count(DISTINCT product_item_id) AS products,
+       sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
+       sum(cost_micros)::BIGINT AS cost_micros, sum(conversions) AS conversions,
+       sum(conversions_value) AS conversions_value
+FROM {_SHOPPING_ROWS} GROUP BY ALL
+"""
+
+# Campaign clicks and cost beside the sums of its product rows.
+CAMPAIGN_SHOPPING_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT brand, store, campaign_id, date, coalesce(sum(clicks), 0)::BIGINT AS clicks,
+                  coalesce(sum(cost_micros), 0)::BIGINT AS cost
+           FROM {_CAMPAIGN_ROWS} WHERE campaign_id IS NOT NULL AND campaign_id <> 0
+             AND date IS NOT NULL GROUP BY ALL),
+     p AS (SELECT brand, store, campaign_id, date, coalesce(sum(clicks), 0)::BIGINT AS clicks,
+                  coalesce(sum(cost_micros), 0)::BIGINT AS cost
+           FROM {_SHOPPING_ROWS} WHERE campaign_id IS NOT NULL AND campaign_id <> 0
+             AND date IS NOT NULL GROUP BY ALL)
+SELECT coalesce(c.brand, p.brand) AS brand, coalesce(c.store, p.store) AS store,
+       coalesce(c.campaign_id, p.campaign_id) AS campaign_id, coalesce(c.date, p.date) AS date,
+       c.clicks AS campaign_clicks, p.clicks AS product_clicks, c.cost AS campaign_cost_micros,
+       p.cost AS product_cost_micros, c.clicks - p.clicks AS click_gap
+FROM c FULL OUTER JOIN p ON c.brand = p.brand AND c.store = p.store
+  AND c.campaign_id = p.campaign_id AND c.date = p.date
+"""
+
+# Country names of store tags and account currencies.
+STORE_COUNTRIES_SQL = f"""
+SELECT brand, store, currency_code,
+       CASE store WHEN 'Amazon.co.mx' THEN 'Mexico' WHEN 'Amazon.ca' THEN 'Canada'
+         WHEN 'Amazon.co.uk' THEN 'United Kingdom' WHEN 'Amazon.com' THEN 'United States'
+         WHEN 'USD' THEN 'United States' WHEN 'CAD' THEN 'Canada' WHEN 'INR' THEN 'India'
+         WHEN 'UK' THEN 'United Kingdom' WHEN 'US' THEN 'United States' ELSE store END AS store_name,
+       CASE currency_code WHEN 'Amazon.co.mx' THEN 'Mexico' WHEN 'Amazon.ca' THEN 'Canada'
+         WHEN 'Amazon.co.uk' THEN 'United Kingdom' WHEN 'Amazon.com' THEN 'United States'
+         WHEN 'USD' THEN 'United States' WHEN 'CAD' THEN 'Canada' WHEN 'INR' THEN 'India'
+         WHEN 'UK' THEN 'United Kingdom' WHEN 'US' THEN 'United States' ELSE currency_code END
+         AS currency_country
+FROM (SELECT DISTINCT brand, store, currency_code FROM {_CAMPAIGN_ROWS})
+"""
+
+# Shopping merge keys held more than once by the deduplicated batch.
+SHOPPING_MERGE_KEY_CONFLICTS_SQL = f"""
+SELECT customer_resource_name, date, ad_group_id, campaign_id, product_item_id, product_title,
+       count(*) AS row_count, count(DISTINCT source_table) AS source_tables,
+       count(DISTINCT _feed_batch_id) AS batches
+FROM ({SHOPPING_KEPT_SQL}) GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Campaign merge keys held more than once by the deduplicated batch.
+CAMPAIGN_MERGE_KEY_CONFLICTS_SQL = f"""
+SELECT date, coalesce(campaign_id, 0) AS campaign_id, campaign_name, count(*) AS row_count,
+       count(DISTINCT source_table) AS source_tables, count(DISTINCT _feed_batch_id) AS batches,
+       count(*) FILTER (WHERE campaign_id IS NULL) AS raw_null_ids
+FROM (SELECT * EXCLUDE (top_runtime) FROM (
+        SELECT *, max(_feed_batch_runtime) OVER (
+                 PARTITION BY source_table, date, campaign_id, campaign_name) AS top_runtime
+        FROM {_CAMPAIGN_FAMILY_FLAT})
+      WHERE _feed_batch_runtime IS NOT DISTINCT FROM top_runtime)
+GROUP BY date, coalesce(campaign_id, 0), campaign_name HAVING count(*) > 1
+"""
+
+# Raw campaign rows without metrics, and the all-NULL metric rows that survive dedup.
+METRICS_GAPS_SQL = f"""
+WITH raw AS (
+  SELECT source_table, count(*) AS raw_rows,
+         count(*) FILTER (WHERE coalesce(len(metrics), 0) = 0) AS no_metrics_rows
+  FROM campaign_feed WHERE source_table IN ({_CAMPAIGN_FAMILY.format(catalog='adwarehouse')})
+  GROUP BY ALL),
+gaps AS (
+  SELECT source_table, count(*) AS surviving_gaps FROM ({CAMPAIGN_KEPT_SQL})
+  WHERE clicks IS NULL AND impressions IS NULL AND cost_micros IS NULL AND conversions IS NULL
+    AND conversions_value IS NULL GROUP BY ALL)
+SELECT raw.source_table, raw_rows, no_metrics_rows, coalesce(surviving_gaps, 0) AS surviving_gaps
+FROM raw LEFT JOIN gaps USING (source_table)
+"""
+
+# Campaigns seen under several exact names, with each name's date range.
+CAMPAIGN_RENAME_HISTORY_SQL = f"""
+SELECT * EXCLUDE (names) FROM (
+  SELECT *, count(*) OVER (PARTITION BY source_table, campaign_id) AS names FROM (
+    SELECT source_table, campaign_id, campaign_name, min(date) AS first_date,
+           max(date) AS last_date, count(*) AS rows
+    FROM {_CAMPAIGN_FAMILY_FLAT}
+    WHERE campaign_id IS NOT NULL AND campaign_name IS NOT NULL GROUP BY ALL))
+WHERE names >= 2
+"""
+
+# Products whose title varies, exact and after trimming white space and lower-casing.
+PRODUCT_TITLE_VARIANTS_SQL = f"""
+SELECT source_table, product_item_id, count(DISTINCT product_title) AS titles,
+       count(DISTINCT lower(regexp_replace(product_title, '^\\s+|\\s+$', '', 'g'))) AS normalized_titles,
+       count(*) AS rows
+FROM {_SHOPPING_FAMILY_FLAT}
+WHERE product_item_id IS NOT NULL AND product_title IS NOT NULL GROUP BY ALL
+HAVING count(DISTINCT product_title) >= 2
+"""
+
+# Campaign labels flattened outer from the native feed.
+CAMPAIGN_LABELS_SQL = f"""
+SELECT f.source_table, f._feed_batch_id, f.segments[1].date AS date, ca.e.id AS campaign_id,
+       ca.e.name AS campaign_name, l.e.name AS label_name
+FROM campaign_feed f
+CROSS JOIN LATERAL (SELECT unnest({_outer('campaign')}) AS e) ca
+CROSS JOIN LATERAL (SELECT unnest(CASE WHEN len(ca.e.labels) > 0 THEN ca.e.labels ELSE [NULL] END) AS e) l
+"""
+
+# Rate days where one quoted currency has several rate rows.
+RATE_AMBIGUITY_CHECK_SQL = """
+SELECT date, to_currency_code, count(*) AS rate_rows, count(DISTINCT from_currency_code) AS from_codes,
+       count(DISTINCT value) AS distinct_values
+FROM currency_rates GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Report days and currencies without any rate row.
+MISSING_RATE_DAYS_SQL = f"""
+SELECT report, currency_code, date, count(*) AS report_rows FROM (
+  SELECT 'campaign' AS report, currency_code, date FROM {_CAMPAIGN_ROWS}
+  UNION ALL SELECT 'shopping', currency_code, date FROM {_SHOPPING_ROWS}) r
+WHERE currency_code IS NOT NULL AND date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM currency_rates c
+                  WHERE c.date = r.date AND c.to_currency_code = r.currency_code)
+GROUP BY ALL
+"""
+
+# Raw rows an incremental run from 2025-06-01 would read, per campaign table.
+ROWS_SINCE_CUTOFF_SQL = f"""
+SELECT source_table, count(*) AS raw_rows, min(_feed_batch_runtime) AS min_runtime,
+       max(_feed_batch_runtime) AS max_runtime
+FROM campaign_feed
+WHERE source_table IN ({_CAMPAIGN_FAMILY.format(catalog='adwarehouse')})
+  AND _feed_batch_runtime >= 1748736000000
+GROUP BY ALL
+"""
+
+_LOADS = """
+  SELECT 'campaign_feed' AS feed, source_table, _feed_batch_id AS batch_id,
+         _feed_user_id AS user_id, _feed_batch_runtime AS batch_runtime FROM campaign_feed
+  UNION ALL SELECT 'shopping_feed', source_table, _feed_batch_id, _feed_user_id,
+         _feed_batch_runtime FROM shopping_feed
+  UNION ALL SELECT 'campaign_feed_json', source_table, feed_batch_id, feed_user_id,
+         feed_batch_runtime FROM campaign_feed_json
+  UNION ALL SELECT 'shopping_feed_json', source_table, feed_batch_id, feed_user_id,
+         feed_batch_runtime FROM shopping_feed_json
+"""
+
+# Every load batch of the four feeds.
+FEED_LOAD_BATCHES_SQL = f"""
+SELECT feed, source_table, batch_id, user_id, batch_runtime,
+       make_timestamp(batch_runtime * 1000) AS batch_time, count(*) AS rows
+FROM ({_LOADS}) GROUP BY ALL
+"""
+
+# Each campaign batch and the time one calendar month after its load.
+BATCH_RETENTION_DATES_SQL = """
+SELECT DISTINCT source_table, _feed_batch_id, _feed_batch_runtime,
+       make_timestamp(_feed_batch_runtime * 1000) AS batch_time,
+       make_timestamp(_feed_batch_runtime * 1000) + INTERVAL 1 MONTH AS expires_at
+FROM campaign_feed WHERE _feed_batch_runtime IS NOT NULL
+"""
+
+# Each native batch's load time moved by its table's hour offset.
+LOCAL_BATCH_TIMES_SQL = """
+SELECT b.*, make_timestamp(_feed_batch_runtime * 1000) AS batch_time, t.offset_hours,
+       make_timestamp((_feed_batch_runtime + coalesce(round(t.offset_hours * 3600000)::BIGINT, 0)) * 1000)
+         AS local_time
+FROM (SELECT DISTINCT source_table, _feed_batch_id, _feed_batch_runtime FROM (
+        SELECT source_table, _feed_batch_id, _feed_batch_runtime FROM campaign_feed
+        UNION ALL SELECT source_table, _feed_batch_id, _feed_batch_runtime FROM shopping_feed)
+      WHERE _feed_batch_runtime IS NOT NULL) b
+LEFT JOIN feed_timezones t
+  ON lower(t.table_name) = lower('adwarehouse.raw_feeds.' || b.source_table)
+"""
+
+# Per raw table: raw rows, batches, last load, last report date and their gap in days.
+FEED_FRESHNESS_SQL = f"""
+SELECT feed, source_table, raw_rows, batches, last_runtime, last_report_date,
+       (make_timestamp(last_runtime * 1000)::DATE - last_report_date)::INTEGER AS lag_days
+FROM (
+  SELECT 'campaign_feed' AS feed, source_table, count(*) AS raw_rows,
+         count(DISTINCT _feed_batch_id) AS batches, max(_feed_batch_runtime) AS last_runtime,
+         max(list_max(list_transform(segments, lambda s: s.date))) AS last_report_date
+  FROM campaign_feed GROUP BY ALL
+  UNION ALL
+  SELECT 'shopping_feed', source_table, count(*), count(DISTINCT _feed_batch_id),
+         max(_feed_batch_runtime), max(list_max(list_transform(segments, lambda s: s.date)))
+  FROM shopping_feed GROUP BY ALL
+  UNION ALL
+  SELECT 'campaign_feed_json', source_table, count(*), count(DISTINCT feed_batch_id),
+         max(feed_batch_runtime),
+         max(list_max(list_transform({_json_elements('segments')},
+                                     lambda e: TRY_CAST(json_extract_string(e, '$.date') AS DATE))))
+  FROM campaign_feed_json f GROUP BY ALL
+  UNION ALL
+  SELECT 'shopping_feed_json', source_table, count(*), count(DISTINCT feed_batch_id),
+         max(feed_batch_runtime),
+         max(list_max(list_transform({_json_elements('segments')},
+                                     lambda e: TRY_CAST(json_extract_string(e, '$.date') AS DATE))))
+  FROM shopping_feed_json f GROUP BY ALL)
+"""
+
+# Exact repeated raw rows per raw table of each feed.
+DUPLICATE_LOAD_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, r.source_table, r.n AS raw_rows, d.n AS distinct_rows,
+       r.n - d.n AS repeated_rows
+FROM (SELECT source_table, count(*) AS n FROM {feed} GROUP BY ALL) r
+JOIN (SELECT source_table, count(*) AS n FROM (SELECT DISTINCT * FROM {feed}) GROUP BY ALL) d
+  USING (source_table)"""
+    for feed in ("campaign_feed", "shopping_feed", "campaign_feed_json", "shopping_feed_json"))
+
+# Account currencies seen per native raw table.
+STORE_CURRENCY_CONSISTENCY_SQL = """
+SELECT feed, source_table, codes, null_codes, len(codes) = 1 AS consistent FROM (
+  SELECT feed, source_table,
+         coalesce(list_sort(list_distinct(list(code))), []) AS codes,
+         count(*) FILTER (WHERE code IS NULL) AS null_codes
+  FROM (SELECT 'campaign_feed' AS feed, source_table, unnest(customer).currency_code AS code
+        FROM campaign_feed
+        UNION ALL SELECT 'shopping_feed', source_table, unnest(customer).currency_code
+        FROM shopping_feed)
+  GROUP BY ALL)
+"""
+
+_NATIVE_FLAT_DATED = f"""
+  SELECT 'campaign_feed' AS feed, source_table, date, _feed_batch_runtime FROM ({CAMPAIGN_FLAT_SQL})
+  UNION ALL SELECT 'shopping_feed', source_table, date, _feed_batch_runtime FROM ({SHOPPING_FLAT_SQL})
+"""
+
+# Share of rows loaded more than 30 days after their report date.
+LATE_ARRIVAL_SHARE_SQL = f"""
+SELECT feed, source_table, count(*) AS rows, count(*) FILTER (WHERE lag > 30) AS late_rows,
+       (count(*) FILTER (WHERE lag > 30))::DOUBLE / count(*)::DOUBLE AS late_share,
+       max(lag)::INTEGER AS max_lag_days
+FROM (SELECT *, make_timestamp(_feed_batch_runtime * 1000)::DATE - date AS lag
+      FROM ({_NATIVE_FLAT_DATED})
+      WHERE _feed_batch_runtime IS NOT NULL AND date IS NOT NULL)
+GROUP BY ALL
+"""
+
+# Report rows whose metrics moved between their first and last load.
+RESTATEMENT_DRIFT_SQL = f"""
+SELECT source_table, date, campaign_id, campaign_name, count(*) AS versions,
+       min(rt) AS first_runtime, max(rt) AS last_runtime,
+       arg_min_null(clicks, rt) AS first_clicks, arg_max_null(clicks, rt) AS last_clicks,
+       arg_min_null(conversions, rt) AS first_conversions,
+       arg_max_null(conversions, rt) AS last_conversions
+FROM (SELECT source_table, date, campaign_id, campaign_name, _feed_batch_runtime AS rt,
+             sum(clicks)::BIGINT AS clicks, sum(conversions) AS conversions
+      FROM {_CAMPAIGN_FAMILY_FLAT} WHERE _feed_batch_runtime IS NOT NULL GROUP BY ALL)
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+_FEED_OF = {"campaign_feed": ("campaign", "adwarehouse"), "shopping_feed": ("shopping", "adwarehouse"),
+            "campaign_feed_json": ("campaign", "adwarehouse_json"),
+            "shopping_feed_json": ("shopping", "adwarehouse_json")}
+
+
+def _gaps(feed: str) -> str:
+    report, catalog = _FEED_OF[feed]
+    family = (_CAMPAIGN_FAMILY if report == "campaign" else _SHOPPING_FAMILY).format(catalog=catalog)
+    return f"""
+  SELECT 'empty_table' AS issue, '{feed}' AS feed, table_name, 0::BIGINT AS rows
+  FROM ({family}) WHERE table_name NOT IN (SELECT source_table FROM {feed})
+  UNION ALL
+  SELECT 'unlisted_source', '{feed}', source_table, count(*)
+  FROM {feed} WHERE source_table NOT IN (
+    SELECT table_name FROM feed_catalog
+    WHERE table_catalog = '{catalog}' AND table_schema = 'raw_feeds')
+  GROUP BY source_table"""
+
+
+# Family tables without feed rows, and feed rows from tables the catalog does not list.
+CATALOG_FEED_GAPS_SQL = "\nUNION ALL\n".join(_gaps(f) for f in _FEED_OF)
+
+# The raw tables each report reads, per encoding.
+DISCOVER_FEED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{report}' AS report, '{enc}' AS encoding, table_catalog, table_schema, table_name,
+       lower(table_name) AS table_name_lower, split_part(table_name, '_', 1) AS brand,
+       split_part(table_name, '_', 2) AS store
+FROM (SELECT DISTINCT table_catalog, table_schema, table_name FROM feed_catalog)
+WHERE table_name IN ({family.format(catalog=catalog)}) AND table_catalog = '{catalog}'"""
+    for report, family in (("campaign", _CAMPAIGN_FAMILY), ("shopping", _SHOPPING_FAMILY))
+    for enc, catalog in (("native", "adwarehouse"), ("json", "adwarehouse_json")))
+
+# Newest load time of the 2025-07-01 snapshot target, and of an empty one, with cutoffs.
+TARGET_HIGH_WATER_MARK_SQL = f"""
+SELECT 'loaded' AS target, max(_feed_batch_runtime) AS max_runtime,
+       coalesce(max(_feed_batch_runtime) - 2592000000, 0) AS cutoff
+FROM campaign_feed WHERE source_table IN ({_CAMPAIGN_FAMILY.format(catalog='adwarehouse')})
+  AND _feed_batch_runtime < 1751328000000
+UNION ALL SELECT 'empty', NULL::BIGINT, 0::BIGINT
+"""
