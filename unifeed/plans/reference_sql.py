@@ -25,7 +25,7 @@ def _outer(col: str) -> str:
 
 
 # Every campaign_feed row flattened outer (cross product of its four arrays), no dedup.
-CAMPAIGN_FLAT_SQL = f"""
+_CAMPAIGN_FLAT_TEMPLATE = f"""
 SELECT f.source_table,
        cu.e.currency_code AS currency_code,
        ca.e.id AS campaign_id,
@@ -42,8 +42,9 @@ CROSS JOIN LATERAL (SELECT unnest({_outer('campaign')}) AS e) ca
 CROSS JOIN LATERAL (SELECT unnest({_outer('metrics')}) AS e) m
 CROSS JOIN LATERAL (SELECT unnest({_outer('segments')}) AS e) s
 """
+CAMPAIGN_FLAT_SQL = _CAMPAIGN_FLAT_TEMPLATE
 
-SHOPPING_FLAT_SQL = f"""
+_SHOPPING_FLAT_TEMPLATE = f"""
 SELECT f.source_table,
        cu.e.resource_name AS customer_resource_name,
        cu.e.currency_code AS currency_code,
@@ -69,6 +70,7 @@ CROSS JOIN LATERAL (SELECT unnest({_outer('metrics')}) AS e) m
 CROSS JOIN LATERAL (SELECT unnest({_outer('segments')}) AS e) s
 CROSS JOIN LATERAL (SELECT unnest({_outer('shopping_performance_view')}) AS e) v
 """
+SHOPPING_FLAT_SQL = _SHOPPING_FLAT_TEMPLATE
 
 # Newest load per source table and raw key (all ties kept), defaults applied afterwards:
 # the campaign report's rows before the rate join and tags.
@@ -634,3 +636,42 @@ FROM campaign_feed WHERE source_table IN ({_CAMPAIGN_FAMILY.format(catalog='adwa
   AND _feed_batch_runtime < 1751328000000
 UNION ALL SELECT 'empty', NULL::BIGINT, 0::BIGINT
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Incremental refresh: a target built from loads before a snapshot time, then one run over the
+# whole feed with the 30-day look-back and a NULL-safe key upsert.
+
+def _campaign_kept_where(where: str) -> str:
+    flat = f"{_CAMPAIGN_FLAT_TEMPLATE} WHERE {where}"
+    return CAMPAIGN_KEPT_SQL.replace(CAMPAIGN_FLAT_SQL, flat)
+
+
+def _shopping_kept_where(where: str) -> str:
+    flat = f"{_SHOPPING_FLAT_TEMPLATE} WHERE {where}"
+    return SHOPPING_KEPT_SQL.replace(SHOPPING_FLAT_SQL, flat)
+
+
+def _incremental(kept_where, out: list, merge_key: list, snapshot_ms: int,
+                 lookback_ms: int = 2592000000, null_safe: bool = True) -> str:
+    first = _with_rates(kept_where(f"f._feed_batch_runtime < {snapshot_ms}"), out)
+    cutoff = f"(SELECT coalesce(max(_feed_batch_runtime) - {lookback_ms}, 0) FROM first_run)"
+    new = _with_rates(kept_where(f"f._feed_batch_runtime >= {cutoff}"), out)
+    op = "IS NOT DISTINCT FROM" if null_safe else "="
+    match = " AND ".join(f"n.{k} {op} t.{k}" for k in merge_key)
+    return f"""
+WITH first_run AS ({first}),
+     new_rows AS ({new})
+SELECT * FROM first_run t WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE {match})
+UNION ALL SELECT * FROM new_rows
+"""
+
+
+# The campaign table after a 2025-07-01 snapshot load and one incremental run.
+CAMPAIGN_REPORT_INCREMENTAL_SQL = _incremental(
+    _campaign_kept_where, _CAMPAIGN_OUT, ["date", "campaign_id", "campaign_name"], 1751328000000)
+# The shopping table after a 2025-07-01 snapshot load and one incremental run.
+SHOPPING_REPORT_INCREMENTAL_SQL = _incremental(
+    _shopping_kept_where, _SHOPPING_OUT,
+    ["customer_resource_name", "date", "ad_group_id", "campaign_id", "product_item_id",
+     "product_title"], 1751328000000)
