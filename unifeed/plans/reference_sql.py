@@ -675,3 +675,31 @@ SHOPPING_REPORT_INCREMENTAL_SQL = _incremental(
     _shopping_kept_where, _SHOPPING_OUT,
     ["customer_resource_name", "date", "ad_group_id", "campaign_id", "product_item_id",
      "product_title"], 1751328000000)
+
+
+# ---------------------------------------------------------------------------------------------
+# One row per key by a total order: newest runtime, then batch id, then source table, then the
+# output columns in output order, NULL lowest throughout.
+
+def _order_desc(columns: list) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
+_CAMPAIGN_ORDER = ["_feed_batch_runtime", "_feed_batch_id", "source_table", *_CAMPAIGN_OUT]
+_SHOPPING_ORDER = ["_feed_batch_runtime", "_feed_batch_id", "source_table", *_SHOPPING_OUT]
+
+
+def keep_one_rows(flat: str, partition: list, order: list) -> str:
+    """Rows of ``flat`` keeping the greatest per ``partition`` under ``order``."""
+    return f"""
+SELECT * EXCLUDE (pick) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {_order_desc(order)}) AS pick
+  FROM ({flat})) WHERE pick = 1
+"""
+
+
+# Campaign build keeping exactly one row per source table and raw key.
+CAMPAIGN_REPORT_KEEP_ONE_SQL = _with_rates(
+    f"""SELECT * EXCLUDE (campaign_id), coalesce(campaign_id, 0) AS campaign_id FROM ({keep_one_rows(
+        _CAMPAIGN_FAMILY_FLAT, ["source_table", "date", "campaign_id", "campaign_name"],
+        _CAMPAIGN_ORDER)})""", _CAMPAIGN_OUT)

@@ -21,7 +21,7 @@ from unifeed.operators.flatten import flatten, flatten_keys
 from unifeed.operators.quarantine import malformed_cells
 from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
 from unifeed.sources.feeds import read_feed
-from unifeed.sources.sinks import (empty_target, finish_pending, high_water_mark, merge_into,
+from unifeed.sources.sinks import (Layout, empty_target, finish_pending, high_water_mark, merge_into,
                                    read_target, target_exists, write_target)
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import (BATCH_ID, JSON, LOAD_COLUMNS, LOAD_INPUT, LOOKBACK_MS, NATIVE,
@@ -154,7 +154,7 @@ def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
     A run that stopped after staging is finished first, with the cutoff it recorded, instead
     of starting a new one.
     """
-    pending = finish_pending(wh.spark, target_path, spec, options.encoding, groups)
+    pending = finish_pending(wh.spark, target_path, Layout.of(spec, options.encoding), groups)
     if pending is not None:
         return RefreshResult("incremental", pending["cutoff"], target_path)
     _, cutoff = high_water_mark(read_target(wh.spark, target_path, spec, options.encoding),

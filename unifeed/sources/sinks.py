@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -37,8 +38,12 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def _clustered_by(df: DataFrame, cluster_by) -> DataFrame:
+    return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+
+
 def _clustered(df: DataFrame, spec: ReportSpec) -> DataFrame:
-    return df.repartitionByRange(*spec.cluster_by).sortWithinPartitions(*spec.cluster_by)
+    return _clustered_by(df, spec.cluster_by)
 
 
 def write_target(df: DataFrame, path: str, spec: ReportSpec) -> None:
@@ -128,8 +133,25 @@ class MergeStopped(RuntimeError):
     """Raised when a merge is told to stop after part of its swap (to exercise restarts)."""
 
 
-def _swap(spark: SparkSession, path: str, spec: ReportSpec, encoding: str, run_id: str,
-          dates: list, groups: int, stop_after: int | None) -> None:
+@dataclass(frozen=True)
+class Layout:
+    """Schema and file layout of a date-partitioned table."""
+
+    schema: T.StructType
+    partition_by: str
+    cluster_by: tuple[str, ...]
+
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
+    @staticmethod
+    def of(spec: ReportSpec, encoding: str) -> "Layout":
+        return Layout(spec.output_schema(encoding), spec.partition_by, spec.cluster_by)
+
+
+def _swap(spark: SparkSession, path: str, layout: Layout, run_id: str, dates: list,
+          groups: int, stop_after: int | None) -> None:
     staged = f"{path}/{MERGE_DIR}/{run_id}/merged"
     ordered = sorted(dates, key=lambda d: (d is None, d))
     groups = max(1, min(groups, len(ordered) or 1))
@@ -138,27 +160,55 @@ def _swap(spark: SparkSession, path: str, spec: ReportSpec, encoding: str, run_i
     for i, chunk in enumerate(chunks):
         if stop_after is not None and i >= stop_after:
             raise MergeStopped(f"merge {run_id} stopped after {i} of {len(chunks)} groups")
-        part = (spark.read.schema(spec.output_schema(encoding)).parquet(staged)
-                .where(_date_filter(chunk)).select(*spec.output_columns))
-        (part.sortWithinPartitions(*spec.cluster_by).write.mode("overwrite")
+        part = (spark.read.schema(layout.schema).parquet(staged)
+                .where(_date_filter(chunk, layout.partition_by)).select(*layout.columns))
+        (part.sortWithinPartitions(*layout.cluster_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(spec.partition_by).parquet(path))
+         .partitionBy(layout.partition_by).parquet(path))
 
 
-def finish_pending(spark: SparkSession, path: str, spec: ReportSpec, encoding: str,
-                   groups: int = 1) -> dict | None:
+def finish_pending(spark: SparkSession, path: str, layout: Layout, groups: int = 1) -> dict | None:
     """Complete a staged run left unfinished; returns its record, or None when there is none."""
     run = pending_merge(spark, path)
     if run is None:
         return None
-    dates = [None if d is None else _to_date(d) for d in json.loads(run["dates"])]
-    _swap(spark, path, spec, encoding, run["run_id"], dates, groups, None)
+    dates = [None if d is None else dt.date.fromisoformat(d) for d in json.loads(run["dates"])]
+    _swap(spark, path, layout, run["run_id"], dates, groups, None)
     _append_log(spark, path, run["run_id"], "done", run["cutoff"], dates)
     return {"run_id": run["run_id"], "cutoff": run["cutoff"], "dates": dates}
 
 
-def _to_date(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
+def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layout: Layout,
+                       dates: list, cutoff=None, groups: int = 1,
+                       stop_after: int | None = None, run_id: str | None = None) -> dict:
+    """Replace the given date partitions of a table with ``content``, restartably.
+
+    ``content`` must hold the complete new rows of exactly those dates. It is written to a
+    staging folder and logged before any partition of the table changes; see
+    :func:`finish_pending` for the restart.
+    """
+    run_id = run_id or uuid.uuid4().hex[:16]
+    if dates:
+        (_clustered_by(content.select(*layout.columns), layout.cluster_by).write.mode("overwrite")
+         .partitionBy(layout.partition_by).parquet(f"{path}/{MERGE_DIR}/{run_id}/merged"))
+    _append_log(spark, path, run_id, "staged", cutoff, dates)
+    if dates:
+        _swap(spark, path, layout, run_id, dates, groups, stop_after)
+    _append_log(spark, path, run_id, "done", cutoff, dates)
+    return {"run_id": run_id, "cutoff": cutoff, "dates": dates}
+
+
+def touched_dates(df: DataFrame, column: str = "date") -> list:
+    """Distinct dates of ``df``: at most one value per calendar day, so safe to collect."""
+    return [r[column] for r in df.select(column).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, layout: Layout, dates: list) -> DataFrame:
+    """Rows of the given date partitions (pruned at listing time); empty when the table is new."""
+    if not target_exists(spark, path):
+        return spark.createDataFrame([], layout.schema)
+    return (spark.read.schema(layout.schema).parquet(path)
+            .where(_date_filter(dates, layout.partition_by)).select(*layout.columns))
 
 
 def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, spec: ReportSpec,
@@ -169,20 +219,14 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, spec: Report
     Every target row whose key occurs in the new rows is replaced by all new rows of that key;
     other new rows are inserted; dates without new rows keep their files untouched.
     """
+    layout = Layout.of(spec, encoding)
     run_id = uuid.uuid4().hex[:16]
-    run_dir = f"{path}/{MERGE_DIR}/{run_id}"
-    schema = spec.output_schema(encoding)
     # Materialize the new rows once, so the date list, the merge and the write see the same rows.
-    new_rows.select(*spec.output_columns).write.mode("overwrite").parquet(f"{run_dir}/new")
-    staged_new = spark.read.schema(schema).parquet(f"{run_dir}/new")
-    dates = [r["date"] for r in staged_new.select("date").distinct().collect()]
-    if dates:
-        touched = read_target(spark, path, spec, encoding).where(_date_filter(dates))
-        merged = merged_partitions(touched, staged_new, spec.merge_key, null_safe)
-        (_clustered(merged.select(*spec.output_columns), spec).write.mode("overwrite")
-         .partitionBy(spec.partition_by).parquet(f"{run_dir}/merged"))
-    _append_log(spark, path, run_id, "staged", cutoff, dates)
-    if dates:
-        _swap(spark, path, spec, encoding, run_id, dates, groups, stop_after)
-    _append_log(spark, path, run_id, "done", cutoff, dates)
-    return {"run_id": run_id, "cutoff": cutoff, "dates": dates}
+    new_path = f"{path}/{MERGE_DIR}/{run_id}/new"
+    new_rows.select(*layout.columns).write.mode("overwrite").parquet(new_path)
+    staged_new = spark.read.schema(layout.schema).parquet(new_path)
+    dates = touched_dates(staged_new)
+    touched = read_target(spark, path, spec, encoding).where(_date_filter(dates))
+    merged = merged_partitions(touched, staged_new, spec.merge_key, null_safe)
+    return replace_partitions(spark, merged, path, layout, dates, cutoff, groups, stop_after,
+                              run_id=run_id)
