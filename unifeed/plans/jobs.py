@@ -11,8 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unifeed.plans.reports import (BuildOptions, build_report, full_load, incremental_load,
-                                   read_target)
+from unifeed.plans.reports import (BuildOptions, full_load, incremental_load, read_target,
+                                   refresh)
+from unifeed.plans.reports import backfill_by_month as backfill_months
+from unifeed.plans.reports import refresh_reports as refresh_reports_into
+from unifeed.sources.sinks import MergeStopped
 from unifeed.session import new_work_dir
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import CAMPAIGN, JSON, NATIVE, SHOPPING, ReportSpec
@@ -96,3 +99,57 @@ def campaign_report_json_incremental(spark: SparkSession, data_dir: str) -> Data
 def shopping_report_json_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot load, then one incremental refresh of the JSON-fed shopping table."""
     return _incremental(spark, data_dir, SHOPPING, JSON)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two refresh calls over unchanged feeds: the first builds both targets, the second runs
+    incrementally. One summary row per call and report."""
+    wh = Warehouse(spark, data_dir)
+    root = new_work_dir(spark, "reports")
+    rows = []
+    for call in (1, 2):
+        for r in refresh_reports_into(wh, root):
+            rows.append((call, r["report"], r["mode"], r["cutoff"], r["target_rows"]))
+    return spark.createDataFrame(
+        rows, "call int, report string, mode string, cutoff bigint, target_rows bigint")
+
+
+def refresh_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An incremental campaign run stopped after part of its partition swap, then rerun."""
+    wh = Warehouse(spark, data_dir)
+    path = new_work_dir(spark, CAMPAIGN.output_table)
+    full_load(wh, CAMPAIGN, path, BuildOptions(), before=FIRST_SNAPSHOT_MS)
+    try:
+        incremental_load(wh, CAMPAIGN, path, BuildOptions(), groups=2, stop_after=1)
+    except MergeStopped:
+        pass
+    incremental_load(wh, CAMPAIGN, path, BuildOptions(), groups=2)
+    return read_target(spark, path, CAMPAIGN, NATIVE)
+
+
+def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forced full rebuild of an existing campaign target over the whole feed."""
+    wh = Warehouse(spark, data_dir)
+    path = new_work_dir(spark, CAMPAIGN.output_table)
+    full_load(wh, CAMPAIGN, path, BuildOptions(), before=FIRST_SNAPSHOT_MS)
+    refresh(wh, CAMPAIGN, path, BuildOptions(), full_refresh=True)
+    return read_target(spark, path, CAMPAIGN, NATIVE)
+
+
+def backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign target rebuilt by a history replay: loads before February 2025, then one
+    incremental run per month."""
+    wh = Warehouse(spark, data_dir)
+    path = new_work_dir(spark, CAMPAIGN.output_table)
+    backfill_months(wh, CAMPAIGN, path, dt.datetime(2025, 2, 1))
+    return read_target(spark, path, CAMPAIGN, NATIVE)
+
+
+def shopping_merge_null_keys_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopping refreshes matching merge keys by plain equality: NULL keys never match."""
+    wh = Warehouse(spark, data_dir)
+    path = new_work_dir(spark, SHOPPING.output_table)
+    full_load(wh, SHOPPING, path, BuildOptions(), before=FIRST_SNAPSHOT_MS)
+    incremental_load(wh, SHOPPING, path, BuildOptions(), null_safe=False)
+    incremental_load(wh, SHOPPING, path, BuildOptions(), null_safe=False)
+    return read_target(spark, path, SHOPPING, NATIVE)

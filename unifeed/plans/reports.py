@@ -177,6 +177,50 @@ def refresh(wh: Warehouse, spec: ReportSpec, target_path: str,
     return incremental_load(wh, spec, target_path, options, **incremental)
 
 
+def refresh_reports(wh: Warehouse, target_root: str, enabled=("campaign", "shopping"),
+                    options: BuildOptions = BuildOptions(), full_refresh: bool = False) -> list[dict]:
+    """Refresh every enabled report into ``target_root``: build a missing target, otherwise
+    run incrementally. Returns, per report, the mode, the cutoff used and the target's size.
+    """
+    from unifeed.specs import REPORTS
+    out = []
+    for name in enabled:
+        spec = REPORTS[name]
+        path = f"{target_root.rstrip('/')}/{spec.output_table}"
+        result = refresh(wh, spec, path, options, full_refresh)
+        rows = read_target(wh.spark, path, spec, options.encoding).count()
+        out.append({"report": name, "mode": result.mode, "cutoff": result.cutoff,
+                    "target_rows": rows})
+    return out
+
+
+def month_starts_after(first_bound: dt.datetime, last_ms: int) -> list[int]:
+    """Epoch ms of successive month starts from ``first_bound`` through the first one past
+    ``last_ms`` (UTC)."""
+    bounds, current = [], first_bound.replace(tzinfo=dt.timezone.utc)
+    while True:
+        ms = int(current.timestamp() * 1000)
+        bounds.append(ms)
+        if ms > last_ms:
+            return bounds
+        year, month = divmod(current.month, 12)
+        current = current.replace(year=current.year + year, month=month + 1)
+
+
+def backfill_by_month(wh: Warehouse, spec: ReportSpec, target_path: str, first_bound: dt.datetime,
+                      options: BuildOptions = BuildOptions()) -> list[RefreshResult]:
+    """Replay history month by month: a full load of loads before ``first_bound``, then one
+    incremental run per following month over the loads before that month's end."""
+    rt = LOAD_INPUT[options.encoding][RUNTIME]
+    last = family_feed(wh, spec, options.encoding).agg(F.max(rt)).first()[0]
+    bounds = month_starts_after(first_bound, last if last is not None else 0)
+    full_load(wh, spec, target_path, options, before=bounds[0])
+    results = [RefreshResult("full", None, target_path)]
+    for bound in bounds[1:]:
+        results.append(incremental_load(wh, spec, target_path, options, before=bound))
+    return results
+
+
 def target(wh: Warehouse, spec: ReportSpec, target_path: str, encoding: str) -> DataFrame:
     return read_target(wh.spark, target_path, spec, encoding)
 
