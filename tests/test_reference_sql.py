@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import bag_difference, duck
+from duckcheck import bag_difference, duck
 from unifeed.plans import analytics, audits, jobs
 from unifeed.plans.reference import REPORT_STATEMENTS, STATEMENTS
 
