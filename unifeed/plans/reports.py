@@ -20,7 +20,7 @@ from unifeed.operators.dedup import keep_one, latest_batch
 from unifeed.operators.flatten import flatten, flatten_keys
 from unifeed.operators.quarantine import malformed_cells
 from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
-from unifeed.sources.feeds import read_feed
+from unifeed.sources.feeds import read_feed, spread
 from unifeed.sources.sinks import (Layout, empty_target, finish_pending, high_water_mark, merge_into,
                                    read_target, target_exists, write_target)
 from unifeed.sources.warehouse import Warehouse
@@ -64,7 +64,8 @@ def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | No
         raw = raw.where(runtime >= F.lit(cutoff))
     if before is not None:
         raw = raw.where(runtime < F.lit(before))
-    return raw
+    # JSON parsing is CPU-bound: spread a feed stored in few row groups over all task slots.
+    return spread(raw) if encoding == JSON else raw
 
 
 def default_nulls(df: DataFrame, defaults: dict) -> DataFrame:

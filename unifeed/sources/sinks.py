@@ -1,8 +1,8 @@
 """Date-partitioned report targets on Parquet: full load, read-back and restartable upsert.
 
 Layout: one folder per target, partitioned by ``date`` and, inside each date, rows ordered by
-the report's cluster columns so Parquet min/max statistics skip row groups. Output is range
-partitioned on the cluster columns first, so a date that holds a large share of the rows is
+the report's cluster columns so Parquet min/max statistics skip row groups. Output is
+rebalanced on the date before writing, so a date that holds a large share of the rows is
 written by several tasks instead of one, and each task writes few, sorted files.
 
 An upsert never edits the target in place while it computes. It stages the new rows, then the
@@ -38,12 +38,17 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
-def _clustered_by(df: DataFrame, cluster_by) -> DataFrame:
-    return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+def _clustered_by(df: DataFrame, cluster_by, partition_by: str = "date") -> DataFrame:
+    """Rows grouped by date into write tasks, sorted by the cluster columns inside a task.
+
+    The rebalance lets adaptive execution split a date holding many rows across several
+    tasks and pack small dates together, without a sampling pass over the input.
+    """
+    return df.hint("rebalance", partition_by).sortWithinPartitions(*cluster_by)
 
 
 def _clustered(df: DataFrame, spec: ReportSpec) -> DataFrame:
-    return _clustered_by(df, spec.cluster_by)
+    return _clustered_by(df, spec.cluster_by, spec.partition_by)
 
 
 def write_target(df: DataFrame, path: str, spec: ReportSpec) -> None:
@@ -189,7 +194,8 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
     """
     run_id = run_id or uuid.uuid4().hex[:16]
     if dates:
-        (_clustered_by(content.select(*layout.columns), layout.cluster_by).write.mode("overwrite")
+        (_clustered_by(content.select(*layout.columns), layout.cluster_by, layout.partition_by)
+         .write.mode("overwrite")
          .partitionBy(layout.partition_by).parquet(f"{path}/{MERGE_DIR}/{run_id}/merged"))
     _append_log(spark, path, run_id, "staged", cutoff, dates)
     if dates:
