@@ -144,3 +144,9 @@ def conversion_settlement_forecast(spark: SparkSession, data_dir: str) -> DataFr
     """Forecast final conversions of recent campaign report rows from their early loads."""
     flat = flat_rows(Warehouse(spark, data_dir), CAMPAIGN, family_only=True)
     return forecast_final_conversions(flat)
+
+
+def conversion_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the forecast: its mean absolute error beside the naive guess."""
+    flat = flat_rows(Warehouse(spark, data_dir), CAMPAIGN, family_only=True)
+    return backtest(flat)

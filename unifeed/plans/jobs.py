@@ -153,3 +153,8 @@ def shopping_merge_null_keys_unmatched(spark: SparkSession, data_dir: str) -> Da
     incremental_load(wh, SHOPPING, path, BuildOptions(), null_safe=False)
     incremental_load(wh, SHOPPING, path, BuildOptions(), null_safe=False)
     return read_target(spark, path, SHOPPING, NATIVE)
+
+
+def shopping_report_keep_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopping table keeping exactly one row per table and raw product key (total order)."""
+    return _full(spark, data_dir, SHOPPING, ties="one")

@@ -703,3 +703,12 @@ CAMPAIGN_REPORT_KEEP_ONE_SQL = _with_rates(
     f"""SELECT * EXCLUDE (campaign_id), coalesce(campaign_id, 0) AS campaign_id FROM ({keep_one_rows(
         _CAMPAIGN_FAMILY_FLAT, ["source_table", "date", "campaign_id", "campaign_name"],
         _CAMPAIGN_ORDER)})""", _CAMPAIGN_OUT)
+
+# Shopping build keeping exactly one row per source table and raw product key.
+SHOPPING_REPORT_KEEP_ONE_SQL = _with_rates(
+    f"""SELECT * EXCLUDE (product_item_id, product_title),
+       coalesce(product_item_id, '') AS product_item_id,
+       coalesce(product_title, '') AS product_title FROM ({keep_one_rows(
+        _SHOPPING_FAMILY_FLAT, ["source_table", "customer_resource_name", "date", "ad_group_id",
+                                "campaign_id", "product_item_id", "product_title"],
+        _SHOPPING_ORDER)})""", _SHOPPING_OUT)
