@@ -39,6 +39,7 @@ STATEMENTS = {
     "catalog_feed_gaps": R.CATALOG_FEED_GAPS_SQL,
     "discover_feed_tables": R.DISCOVER_FEED_TABLES_SQL,
     "target_high_water_mark": R.TARGET_HIGH_WATER_MARK_SQL,
+    "refresh_reports": R.REFRESH_REPORTS_SQL,
 }
 
 # Report jobs whose result a statement states except for the run's ``_last_updated`` stamp.
@@ -53,4 +54,10 @@ REPORT_STATEMENTS = {
     "shopping_report_keep_one": R.SHOPPING_REPORT_KEEP_ONE_SQL,
     "campaign_report_incremental": R.CAMPAIGN_REPORT_INCREMENTAL_SQL,
     "shopping_report_incremental": R.SHOPPING_REPORT_INCREMENTAL_SQL,
+    "campaign_report_json_incremental": R.CAMPAIGN_REPORT_JSON_INCREMENTAL_SQL,
+    "shopping_report_json_incremental": R.SHOPPING_REPORT_JSON_INCREMENTAL_SQL,
+    "shopping_merge_null_keys_unmatched": R.SHOPPING_MERGE_NULL_KEYS_UNMATCHED_SQL,
+    "refresh_rerun_after_stop": R.REFRESH_RERUN_AFTER_STOP_SQL,
+    "full_refresh_rebuild": R.FULL_REFRESH_REBUILD_SQL,
+    "backfill_by_month": R.BACKFILL_BY_MONTH_SQL,
 }

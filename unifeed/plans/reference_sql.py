@@ -712,3 +712,105 @@ SHOPPING_REPORT_KEEP_ONE_SQL = _with_rates(
         _SHOPPING_FAMILY_FLAT, ["source_table", "customer_resource_name", "date", "ad_group_id",
                                 "campaign_id", "product_item_id", "product_title"],
         _SHOPPING_ORDER)})""", _SHOPPING_OUT)
+
+
+def _campaign_json_kept_where(where: str) -> str:
+    flat = CAMPAIGN_JSON_FLAT_SQL.replace("FROM campaign_feed_json f\n",
+                                          f"FROM (SELECT * FROM campaign_feed_json f WHERE {where.replace('f._feed_', 'f.feed_')}) f\n")
+    return CAMPAIGN_JSON_KEPT_SQL.replace(CAMPAIGN_JSON_FLAT_SQL, flat)
+
+
+def _shopping_json_kept_where(where: str) -> str:
+    flat = SHOPPING_JSON_FLAT_SQL.replace("FROM shopping_feed_json f\n",
+                                          f"FROM (SELECT * FROM shopping_feed_json f WHERE {where.replace('f._feed_', 'f.feed_')}) f\n")
+    return SHOPPING_JSON_KEPT_SQL.replace(SHOPPING_JSON_FLAT_SQL, flat)
+
+
+def _chain(kept_where, out: list, merge_key: list, first_where: str, run_bounds: list,
+           null_safe: bool = True, lookback_ms: int = 2592000000,
+           family_max: str | None = None) -> str:
+    """A first build, then one incremental run per entry of ``run_bounds``.
+
+    An entry is None (the whole feed) or a load-time bound; with ``family_max`` a run whose
+    previous bound already passed the newest load is skipped.
+    """
+    op = "IS NOT DISTINCT FROM" if null_safe else "="
+    match = " AND ".join(f"n.{k} {op} t.{k}" for k in merge_key)
+    ctes = [f"s0 AS ({_with_rates(kept_where(first_where), out)})"]
+    previous_bound = None
+    for i, bound in enumerate(run_bounds, start=1):
+        where = (f"f._feed_batch_runtime >= (SELECT coalesce(max(_feed_batch_runtime) - "
+                 f"{lookback_ms}, 0) FROM s{i - 1})")
+        if bound is not None:
+            where += f" AND f._feed_batch_runtime < {bound}"
+        if family_max is not None and previous_bound is not None:
+            where += f" AND ({family_max}) >= {previous_bound}"
+        ctes.append(f"n{i} AS ({_with_rates(kept_where(where), out)})")
+        ctes.append(f"s{i} AS (SELECT * FROM s{i - 1} t WHERE NOT EXISTS "
+                    f"(SELECT 1 FROM n{i} n WHERE {match}) UNION ALL SELECT * FROM n{i})")
+        previous_bound = bound
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM s{len(run_bounds)}"
+
+
+_CAMPAIGN_KEY_COLUMNS = ["date", "campaign_id", "campaign_name"]
+_SHOPPING_KEY_COLUMNS = ["customer_resource_name", "date", "ad_group_id", "campaign_id",
+                         "product_item_id", "product_title"]
+
+# JSON-fed tables after a 2025-07-01 snapshot load and one incremental run.
+CAMPAIGN_REPORT_JSON_INCREMENTAL_SQL = _chain(
+    _campaign_json_kept_where, _CAMPAIGN_OUT, _CAMPAIGN_KEY_COLUMNS,
+    "f._feed_batch_runtime < 1751328000000", [None])
+SHOPPING_REPORT_JSON_INCREMENTAL_SQL = _chain(
+    _shopping_json_kept_where, _SHOPPING_OUT, _SHOPPING_KEY_COLUMNS,
+    "f._feed_batch_runtime < 1751328000000", [None])
+
+# Shopping table after a snapshot load and two runs matching merge keys by plain equality.
+SHOPPING_MERGE_NULL_KEYS_UNMATCHED_SQL = _chain(
+    _shopping_kept_where, _SHOPPING_OUT, _SHOPPING_KEY_COLUMNS,
+    "f._feed_batch_runtime < 1751328000000", [None, None], null_safe=False)
+
+# A stopped and rerun refresh ends as one uninterrupted run; a forced rebuild as a full build.
+REFRESH_RERUN_AFTER_STOP_SQL = CAMPAIGN_REPORT_INCREMENTAL_SQL
+FULL_REFRESH_REBUILD_SQL = CAMPAIGN_REPORT_FULL_SQL
+
+
+def _month_starts_ms(first: tuple, last: tuple) -> list:
+    import datetime as _dt
+    out, (y, m) = [], first
+    while (y, m) <= last:
+        out.append(int(_dt.datetime(y, m, 1, tzinfo=_dt.timezone.utc).timestamp() * 1000))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+_BACKFILL_BOUNDS = _month_starts_ms((2025, 2), (2027, 12))
+_CAMPAIGN_FAMILY_MAX = (f"SELECT max(_feed_batch_runtime) FROM campaign_feed WHERE source_table IN "
+                        f"({_CAMPAIGN_FAMILY.format(catalog='adwarehouse')})")
+
+# Campaign target after a monthly history replay: loads before February 2025, then one run per
+# month through the month of the newest load.
+BACKFILL_BY_MONTH_SQL = _chain(
+    _campaign_kept_where, _CAMPAIGN_OUT, _CAMPAIGN_KEY_COLUMNS,
+    f"f._feed_batch_runtime < {_BACKFILL_BOUNDS[0]}", _BACKFILL_BOUNDS[1:],
+    family_max=_CAMPAIGN_FAMILY_MAX)
+
+
+def _refresh_calls(kept_where, out: list, key: list, report: str) -> str:
+    full = _with_rates(kept_where("true"), out)
+    second = _chain(kept_where, out, key, "true", [None])
+    return f"""
+SELECT 1 AS call, '{report}' AS report, 'full' AS mode, NULL::BIGINT AS cutoff,
+       (SELECT count(*) FROM ({full})) AS target_rows
+UNION ALL
+SELECT 2, '{report}', 'incremental',
+       (SELECT max(_feed_batch_runtime) - 2592000000 FROM ({full})),
+       (SELECT count(*) FROM ({second}))"""
+
+
+# Two refresh calls over unchanged feeds: full builds, then incremental runs.
+REFRESH_REPORTS_SQL = f"""
+SELECT call::INTEGER AS call, report, mode, cutoff, target_rows::BIGINT AS target_rows FROM (
+{_refresh_calls(_campaign_kept_where, _CAMPAIGN_OUT, _CAMPAIGN_KEY_COLUMNS, 'campaign')}
+UNION ALL
+{_refresh_calls(_shopping_kept_where, _SHOPPING_OUT, _SHOPPING_KEY_COLUMNS, 'shopping')})
+"""
