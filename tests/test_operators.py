@@ -146,3 +146,28 @@ def test_store_country_is_exact(spark):
     df = spark.createDataFrame([("CAD",), ("UK",), ("GBP",), ("us",), (None,)], "c string")
     got = [r[0] for r in df.select(store_country("c")).collect()]
     assert got == ["Canada", "United Kingdom", "GBP", "us", None]
+
+
+def test_consolidate_tags_and_unions_tables(spark):
+    from unifeed.sources.catalog import consolidate
+    a = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    b = spark.createDataFrame([(2,), (2,)], "id bigint")
+    out = consolidate({"Acme_US_t": a, "Zen_UK_t": b})
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, "x", "Acme_US_t"), (2, None, "Zen_UK_t"), (2, None, "Zen_UK_t")]
+
+
+def test_family_pattern_and_exclusions(spark):
+    from fixtures import catalog
+    from unifeed.sources.catalog import RAW_NAMESPACES, family_names
+    from unifeed.specs import SHOPPING
+    names = ["Acme_US_SearchAdsBQ_campaign", "ZENITH_UK_SEARCHADS_CAMPAIGN", "SearchAdsCampaign",
+             "Acme_US_SearchAdsBQ_campaign_budget", "Acme_US_SocialAds_campaign",
+             "Acme_US_SearchAdsBQ_shoppingXperformanceXview"]
+    cat = catalog(spark, names)
+    assert family_names(cat, CAMPAIGN, RAW_NAMESPACES[NATIVE]) == [
+        "Acme_US_SearchAdsBQ_campaign", "ZENITH_UK_SEARCHADS_CAMPAIGN"]
+    assert family_names(cat, SHOPPING, RAW_NAMESPACES[NATIVE]) == [
+        "Acme_US_SearchAdsBQ_shoppingXperformanceXview"]
+    with pytest.raises(LookupError):
+        family_names(cat, CAMPAIGN, RAW_NAMESPACES[JSON])

@@ -92,6 +92,11 @@ def flatten_keys(raw: DataFrame, spec: ReportSpec, encoding: str, keys: tuple[st
         for c in key_arrays:
             df = df.select("*", F.explode(J.elements(c)).alias(ELEMENT_PREFIX + c)).drop(c)
     else:
+        # Zipping the needed field arrays (rather than exploding whole elements) lets the
+        # Parquet reader decode only the key fields of each array.
+        df = df.withColumns({
+            a: F.arrays_zip(*[F.col(a)[f.path] for f in key_fields if f.array == a])
+            for a in key_arrays})
         df = unnest_outer(df, *key_arrays)
     fields = _field_columns(spec, encoding, key_fields)
     passthrough = [k for k in (*keys, *extra) if k not in fields]

@@ -70,3 +70,30 @@ def restrict_to_family(feed: DataFrame, catalog: DataFrame, spec: ReportSpec,
         return feed.where(F.col(source).isin(names))
     fam = family_tables(catalog, spec, namespace).select(F.col("table_name").alias(source))
     return feed.join(fam, on=source, how="left_semi")
+
+
+def consolidate(tables: dict[str, DataFrame], source: str = "source_table") -> DataFrame:
+    """One feed from separately stored raw tables: each tagged with its own name, then unioned.
+
+    Tables of one family share a layout; columns are matched by name, and a column missing
+    from one table is NULL in its rows. Rows keep their bag semantics (no de-duplication).
+    """
+    if not tables:
+        raise ValueError("no tables to consolidate")
+    frames = [df.withColumn(source, F.lit(name)) for name, df in tables.items()]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def session_catalog(spark, database: str, table_catalog: str = "spark_catalog") -> DataFrame:
+    """Tables and views of a Spark catalog database, shaped like a feed catalog table.
+
+    The session catalog lower-cases table names, so brand and store tags taken from them lose
+    their case; name folders or pass a catalog table when the case matters.
+    """
+    rows = [(table_catalog, database, t.name, "VIEW" if t.tableType == "VIEW" else "BASE TABLE")
+            for t in spark.catalog.listTables(database)]
+    return spark.createDataFrame(
+        rows, "table_catalog string, table_schema string, table_name string, table_type string")
