@@ -281,17 +281,28 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
                       .cast("int").alias("lag_days"))
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two 64-bit hashes of a row's canonical JSON text (field names included, so a NULL in
+    one column cannot be confused with a NULL in another). Equal rows always share the pair;
+    unequal rows share it with probability about 2^-128 per pair of rows.
+    """
+    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    return [F.xxhash64(F.lit("unifeed-row-a"), text).alias("_fp_a"),
+            F.xxhash64(F.lit("unifeed-row-b"), text).alias("_fp_b")]
+
+
 def duplicate_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated raw rows per raw table of each feed, a sign of double loads.
 
-    Identical rows are collapsed by a grouped count over every column, which combines copies
-    on the map side before any shuffle.
+    Rows are grouped by a 128-bit fingerprint instead of their full content, so the shuffle
+    carries a few bytes per distinct row; copies combine on the map side before it.
     """
     wh = Warehouse(spark, data_dir)
 
     def build(feed, spec, enc):
         df = wh.table(feed)
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = (df.select("source_table", *row_fingerprint(df))
+                  .groupBy("source_table", "_fp_a", "_fp_b").agg(F.count(F.lit(1)).alias("_n")))
         return (groups.groupBy("source_table")
                 .agg(F.sum("_n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"))
                 .withColumn("feed", F.lit(feed)))

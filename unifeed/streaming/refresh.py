@@ -73,6 +73,10 @@ class StreamPaths:
     def progress(self) -> str:
         return f"{self.work}/progress"
 
+    @property
+    def rounds(self) -> str:
+        return f"{self.work}/rounds"
+
     @property
     def quarantine(self) -> str:
         return f"{self.work}/quarantine"
@@ -141,7 +145,10 @@ def ingest(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding:
         (bad.writeStream.format("parquet")
          .option("checkpointLocation", paths.quarantine_checkpoint)
          .trigger(availableNow=True).start(paths.quarantine).awaitTermination())
-    rows = stream_rows(raw, spec, encoding, tables).withColumn(ROUND, F.lit(uuid.uuid4().hex))
+    round_id = uuid.uuid4().hex
+    # Register the round before it writes anything, so a stopped round is still merged later.
+    _append_rounds(spark, paths.rounds, [round_id])
+    rows = stream_rows(raw, spec, encoding, tables).withColumn(ROUND, F.lit(round_id))
     query = (rows.writeStream.format("parquet")
              .option("checkpointLocation", paths.checkpoint)
              .partitionBy(ROUND)
@@ -150,17 +157,17 @@ def ingest(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding:
     return _await(query, stop_after_batches)
 
 
-def _read_progress(spark: SparkSession, path: str) -> set[str]:
+def _read_rounds(spark: SparkSession, path: str) -> set[str]:
+    """Round ids recorded in a small JSON table (one row per round, not per row of data)."""
     try:
         return {r[ROUND] for r in spark.read.schema(f"{ROUND} string").json(path).collect()}
     except AnalysisException:
         return set()
 
 
-def _staged_rounds(spark: SparkSession, staging: str) -> set[str]:
-    if not target_exists(spark, staging):
-        return set()
-    return {r[ROUND] for r in spark.read.parquet(staging).select(ROUND).distinct().collect()}
+def _append_rounds(spark: SparkSession, path: str, rounds: list[str]) -> None:
+    (spark.createDataFrame([(r,) for r in rounds], f"{ROUND} string").coalesce(1)
+     .write.mode("append").json(path))
 
 
 def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
@@ -173,9 +180,12 @@ def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, enc
     """
     layout = state_layout(spec, encoding)
     finish_pending(spark, paths.state, layout)
-    pending = sorted(_staged_rounds(spark, paths.staging) - _read_progress(spark, paths.progress))
+    pending = sorted(_read_rounds(spark, paths.rounds) - _read_rounds(spark, paths.progress))
     if not pending:
         return []
+    if not target_exists(spark, paths.staging):
+        _append_rounds(spark, paths.progress, pending)
+        return pending
     new = (spark.read.parquet(paths.staging).where(F.col(ROUND).isin(pending))
            .select(*layout.columns))
     dates = touched_dates(new)
@@ -189,8 +199,7 @@ def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, enc
                        target_layout, dates)
     if on_state_change is not None:
         on_state_change(paths.state, dates)
-    (spark.createDataFrame([(r,) for r in pending], f"{ROUND} string").coalesce(1)
-     .write.mode("append").json(paths.progress))
+    _append_rounds(spark, paths.progress, pending)
     return pending
 
 
