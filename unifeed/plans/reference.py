@@ -40,6 +40,7 @@ STATEMENTS = {
     "discover_feed_tables": R.DISCOVER_FEED_TABLES_SQL,
     "target_high_water_mark": R.TARGET_HIGH_WATER_MARK_SQL,
     "refresh_reports": R.REFRESH_REPORTS_SQL,
+    "approx_heavy_hitter_products": R.APPROX_HEAVY_HITTER_PRODUCTS_SQL,
 }
 
 # Report jobs whose result a statement states except for the run's ``_last_updated`` stamp.

@@ -814,3 +814,13 @@ SELECT call::INTEGER AS call, report, mode, cutoff, target_rows::BIGINT AS targe
 UNION ALL
 {_refresh_calls(_shopping_kept_where, _SHOPPING_OUT, _SHOPPING_KEY_COLUMNS, 'shopping')})
 """
+
+# Products with at least 1% of their store's clicks, counted exactly.
+APPROX_HEAVY_HITTER_PRODUCTS_SQL = f"""
+WITH p AS (SELECT brand, store, product_item_id, sum(coalesce(clicks, 0))::BIGINT AS clicks
+           FROM {_SHOPPING_ROWS} WHERE product_item_id <> '' GROUP BY ALL),
+     t AS (SELECT brand, store, sum(clicks) AS total FROM p GROUP BY ALL)
+SELECT p.brand, p.store, p.product_item_id, p.clicks::DOUBLE AS clicks_estimate,
+       CASE WHEN t.total <> 0 THEN p.clicks::DOUBLE / t.total::DOUBLE END AS share_estimate
+FROM p JOIN t USING (brand, store) WHERE p.clicks >= 0.01 * t.total
+"""
