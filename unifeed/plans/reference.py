@@ -41,6 +41,10 @@ STATEMENTS = {
     "target_high_water_mark": R.TARGET_HIGH_WATER_MARK_SQL,
     "refresh_reports": R.REFRESH_REPORTS_SQL,
     "approx_heavy_hitter_products": R.APPROX_HEAVY_HITTER_PRODUCTS_SQL,
+    "validate_raw_feeds": R.VALIDATE_RAW_FEEDS_SQL,
+    "quarantine_malformed_json": R.QUARANTINE_MALFORMED_JSON_SQL,
+    "campaign_labels_json": R.CAMPAIGN_LABELS_JSON_SQL,
+    "label_performance": R.LABEL_PERFORMANCE_SQL,
 }
 
 # Report jobs whose result a statement states except for the run's ``_last_updated`` stamp.

@@ -824,3 +824,84 @@ SELECT p.brand, p.store, p.product_item_id, p.clicks::DOUBLE AS clicks_estimate,
        CASE WHEN t.total <> 0 THEN p.clicks::DOUBLE / t.total::DOUBLE END AS share_estimate
 FROM p JOIN t USING (brand, store) WHERE p.clicks >= 0.01 * t.total
 """
+
+
+def _json_valid_cells(cells: list) -> str:
+    return " AND ".join(f"(f.{c} IS NULL OR json_valid(f.{c}))" for c in cells)
+
+
+def _validate_json(feed: str, cells: list) -> str:
+    ok = _json_valid_cells(cells)
+    dates = f"list_transform({_json_elements('segments')}, lambda e: TRY_CAST(json_extract_string(e, '$.date') AS DATE))"
+    ids = f"list_transform({_json_elements('campaign')}, lambda e: json_extract_string(e, '$.id'))"
+    return f"""
+SELECT '{feed}' AS feed, source_table, count(*) AS rows,
+       count(*) FILTER (WHERE {ok} AND feed_batch_runtime IS NULL) AS null_runtime_rows,
+       count(*) FILTER (WHERE {ok} AND len({_json_elements('metrics')}) = 0) AS no_metrics_rows,
+       count(*) FILTER (WHERE {ok} AND NOT coalesce(list_bool_or(list_transform({dates}, lambda d: d IS NOT NULL)), false)) AS no_date_rows,
+       count(*) FILTER (WHERE {ok} AND NOT coalesce(list_bool_or(list_transform({ids}, lambda i: i IS NOT NULL)), false)) AS null_campaign_id_rows,
+       count(*) FILTER (WHERE NOT ({ok})) AS unparseable_rows
+FROM {feed} f GROUP BY source_table"""
+
+
+def _validate_native(feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, source_table, count(*) AS rows,
+       count(*) FILTER (WHERE _feed_batch_runtime IS NULL) AS null_runtime_rows,
+       count(*) FILTER (WHERE coalesce(len(metrics), 0) = 0) AS no_metrics_rows,
+       count(*) FILTER (WHERE NOT coalesce(list_bool_or(list_transform(segments, lambda s: s.date IS NOT NULL)), false)) AS no_date_rows,
+       count(*) FILTER (WHERE NOT coalesce(list_bool_or(list_transform(campaign, lambda c: c.id IS NOT NULL)), false)) AS null_campaign_id_rows,
+       0::BIGINT AS unparseable_rows
+FROM {feed} GROUP BY source_table"""
+
+
+_JSON_CELLS = {
+    "campaign_feed_json": ["customer", "campaign", "metrics", "segments"],
+    "shopping_feed_json": ["customer", "campaign", "ad_group", "metrics", "segments",
+                           "shopping_performance_view"],
+}
+
+# Row counts and counts of rows lacking required fields, per feed and raw table.
+VALIDATE_RAW_FEEDS_SQL = "\nUNION ALL\n".join(
+    [_validate_native("campaign_feed"), _validate_native("shopping_feed")]
+    + [_validate_json(feed, cells) for feed, cells in _JSON_CELLS.items()])
+
+# Unparseable JSON cells of both JSON feeds, one row per cell.
+QUARANTINE_MALFORMED_JSON_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, source_table, feed_batch_id, feed_batch_runtime,
+       '{c}' AS column_name, {c} AS raw_text
+FROM {feed} WHERE {c} IS NOT NULL AND NOT json_valid({c})"""
+    for feed, cells in _JSON_CELLS.items() for c in cells)
+
+# Labels of JSON campaign elements; campaigns without labels give nothing.
+CAMPAIGN_LABELS_JSON_SQL = f"""
+SELECT f.source_table, f.feed_batch_id AS _feed_batch_id,
+       TRY_CAST(json_extract_string({_json_elements('segments')}[1], '$.date') AS DATE) AS date,
+       json_extract_string(ca.e, '$.id') AS campaign_id,
+       json_extract_string(ca.e, '$.name') AS campaign_name,
+       json_extract_string(l.e, '$.name') AS label_name
+FROM campaign_feed_json f
+CROSS JOIN LATERAL (SELECT unnest({_json_elements('campaign')}) AS e) ca
+CROSS JOIN LATERAL (SELECT unnest(CASE WHEN json_type(json_extract(ca.e, '$.labels')) = 'ARRAY'
+                                       THEN json_extract(ca.e, '$.labels[*]')
+                                       WHEN json_type(json_extract(ca.e, '$.labels')) = 'OBJECT'
+                                       THEN json_extract(ca.e, '$.labels.*') ELSE [] END) AS e) l
+"""
+
+# Clicks and cost per campaign label over the campaigns carrying it.
+LABEL_PERFORMANCE_SQL = f"""
+WITH labels AS (
+  SELECT DISTINCT split_part(source_table, '_', 1) AS brand, split_part(source_table, '_', 2) AS store,
+         campaign_id, label_name
+  FROM ({CAMPAIGN_LABELS_SQL})
+  WHERE source_table IN ({_CAMPAIGN_FAMILY.format(catalog='adwarehouse')})
+    AND campaign_id IS NOT NULL AND label_name IS NOT NULL),
+metrics AS (
+  SELECT brand, store, campaign_id, sum(coalesce(clicks, 0)) AS clicks,
+         sum(coalesce(cost_micros, 0)) AS cost_micros
+  FROM {_CAMPAIGN_ROWS} GROUP BY ALL)
+SELECT label_name, count(*) AS campaigns, coalesce(sum(m.clicks), 0)::BIGINT AS clicks,
+       coalesce(sum(m.cost_micros), 0)::BIGINT AS cost_micros
+FROM labels l LEFT JOIN metrics m USING (brand, store, campaign_id)
+GROUP BY label_name
+"""
