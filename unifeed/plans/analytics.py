@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unifeed.operators.flatten import unnest_child_outer, unnest_outer
-from unifeed.operators.joins import bounded_broadcast
 from unifeed.plans.inputs import flat_rows, month_of, report_rows, zero_if_null
 from unifeed.functions.columns import store_country, tag_columns
 from unifeed.plans.reports import family_feed, newest_rows
@@ -315,14 +314,14 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str,
 
     Click sums per (store, product) combine on the map side, so the pass holds one counter
     per product and store; the counts it reports are exact. Store totals (one row per store)
-    are joined back rather than computed by a window, so no store is gathered into one task.
+    are joined back rather than computed by a window, so no store is gathered into one task;
+    adaptive execution broadcasts them once their real size is known.
     """
     rows = (report_rows(Warehouse(spark, data_dir), SHOPPING)
             .where(F.col("product_item_id") != ""))
     per_product = (rows.groupBy("brand", "store", "product_item_id")
                    .agg(F.sum(zero_if_null("clicks")).alias("clicks")))
-    totals = bounded_broadcast(per_product.groupBy("brand", "store")
-                               .agg(F.sum("clicks").alias("_total")))
+    totals = per_product.groupBy("brand", "store").agg(F.sum("clicks").alias("_total"))
     return (per_product.join(totals, on=["brand", "store"])
             .where(F.col("clicks") >= F.lit(share) * F.col("_total"))
             .select("brand", "store", "product_item_id",

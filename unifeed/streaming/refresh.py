@@ -157,12 +157,19 @@ def ingest(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding:
     return _await(query, stop_after_batches)
 
 
-def _read_rounds(spark: SparkSession, path: str) -> set[str]:
+def _rounds_table(spark: SparkSession, path: str) -> DataFrame:
     """Round ids recorded in a small JSON table (one row per round, not per row of data)."""
     try:
-        return {r[ROUND] for r in spark.read.schema(f"{ROUND} string").json(path).collect()}
+        return spark.read.schema(f"{ROUND} string").json(path)
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], f"{ROUND} string")
+
+
+def _pending_rounds(spark: SparkSession, paths: StreamPaths) -> list[str]:
+    """Registered rounds not yet merged; only these few ids reach the driver."""
+    pending = _rounds_table(spark, paths.rounds).join(
+        _rounds_table(spark, paths.progress), on=ROUND, how="left_anti").distinct()
+    return sorted(r[ROUND] for r in pending.collect())
 
 
 def _append_rounds(spark: SparkSession, path: str, rounds: list[str]) -> None:
@@ -180,7 +187,7 @@ def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, enc
     """
     layout = state_layout(spec, encoding)
     finish_pending(spark, paths.state, layout)
-    pending = sorted(_read_rounds(spark, paths.rounds) - _read_rounds(spark, paths.progress))
+    pending = _pending_rounds(spark, paths)
     if not pending:
         return []
     if not target_exists(spark, paths.staging):
