@@ -3,9 +3,11 @@
 Conversions of a report row keep growing over later loads (restatement). Report rows whose
 latest load came at least ``settle_days`` after their date are treated as settled: their latest
 figure is final. From them the job fits, per raw table and load lag (whole days), a least-squares
-line from the figure reported at that lag to the final figure. A recent (unsettled) row's
-forecast applies the line of its table and latest lag; the all-table line stands in when its
-table has too few settled rows at that lag, and the latest figure itself when neither exists.
+line from the figure reported at that lag to the final figure, and keeps it only where it beats
+the naive guess (latest figure is final) on those rows: early lags, where conversions are still
+growing, keep their lines; later lags, where restatements are noise, fall back to the latest
+figure. A recent (unsettled) row's forecast applies the choice of its table and latest lag; the
+all-table choice stands in when its table has too few settled rows at that lag.
 
 Everything is grouped aggregates and equi-joins on (table, lag) or the row key: the learned
 curve has one row per table and lag, so it is small and bounded by the look-back.
@@ -62,7 +64,23 @@ def settlement_curve(versions: DataFrame, latest: DataFrame, settle_days: int,
                            & F.col("latest_conversions").isNotNull())
     early = _join_key(versions.where(F.col("conversions").isNotNull()
                                      & (F.col("lag_days") < settle_days)), settled, "inner")
-    return _fit(early.groupBy("source_table", "lag_days"), min_support)
+    return _select(_fit(early.groupBy("source_table", "lag_days"), min_support), early,
+                   ["source_table", "lag_days"])
+
+
+def _select(fitted: DataFrame, early: DataFrame, by: list) -> DataFrame:
+    """Keep a line only where its error on the rows it was fitted on beats the naive guess
+    (the latest figure is final); elsewhere the slope is NULL and the forecast is naive."""
+    x, y = F.col("conversions"), F.col("latest_conversions")
+    scored = early.join(fitted.select(*by, "slope", "intercept"), on=by, how="inner")
+    errors = (scored.groupBy(*by)
+              .agg(F.avg(F.abs(_predict(x, F.col("slope"), F.col("intercept")) - y))
+                   .alias("model_error"),
+                   F.avg(F.abs(x - y)).alias("naive_error")))
+    better = F.col("model_error") < F.col("naive_error")
+    return (fitted.join(errors, on=by, how="left")
+            .withColumn("slope", F.when(better, F.col("slope")))
+            .withColumn("intercept", F.when(better, F.col("intercept"))))
 
 
 def _fit(grouped, min_support: int) -> DataFrame:
@@ -92,16 +110,17 @@ def forecast_final_conversions(flat: DataFrame, settle_days: int = 30) -> DataFr
                            & F.col("latest_conversions").isNotNull())
     early = _join_key(versions.where(F.col("conversions").isNotNull()
                                      & (F.col("lag_days") < settle_days)), settled, "inner")
-    overall = (_fit(early.groupBy("lag_days"), 10)
+    overall = (_select(_fit(early.groupBy("lag_days"), 10), early, ["lag_days"])
                .select(F.col("lag_days").alias("_all_lag"), F.col("slope").alias("_all_slope"),
                        F.col("intercept").alias("_all_intercept")))
     recent = latest.where(F.col("latest_lag") < settle_days)
     table_fit = curve.select(F.col("source_table").alias("_c_table"),
-                             F.col("lag_days").alias("_c_lag"), "slope", "intercept", "share")
+                             F.col("lag_days").alias("_c_lag"), "slope", "intercept", "share",
+                             "model_error")
     out = (recent.join(table_fit, (F.col("source_table") == F.col("_c_table"))
                        & (F.col("latest_lag") == F.col("_c_lag")), "left")
            .join(overall, F.col("latest_lag") == F.col("_all_lag"), "left"))
-    use_table = F.col("slope").isNotNull()
+    use_table = F.col("model_error").isNotNull()
     slope = F.when(use_table, F.col("slope")).otherwise(F.col("_all_slope"))
     intercept = F.when(use_table, F.col("intercept")).otherwise(F.col("_all_intercept"))
     return out.select(
