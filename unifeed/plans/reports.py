@@ -46,8 +46,7 @@ class BuildOptions:
     default_store: str = ""
     run_id: str = "manual"
     ties: str = "keep"
-    run_time: dt.datetime = field(
-        default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    run_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
 
 
 def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | None = None,
