@@ -204,6 +204,17 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
     return {"run_id": run_id, "cutoff": cutoff, "dates": dates}
 
 
+def overwrite_partitions(content: DataFrame, path: str, layout: Layout) -> None:
+    """Replace the date partitions present in ``content`` directly (dynamic overwrite).
+
+    For tables derived from another table: a stop midway is repaired by deriving the same
+    partitions again, so no staging is needed.
+    """
+    (_clustered_by(content.select(*layout.columns), layout.cluster_by, layout.partition_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(layout.partition_by).parquet(path))
+
+
 def touched_dates(df: DataFrame, column: str = "date") -> list:
     """Distinct dates of ``df``: at most one value per calendar day, so safe to collect."""
     return [r[column] for r in df.select(column).distinct().collect()]

@@ -13,8 +13,9 @@ Each refresh round has two steps:
    output columns. Because the choice is a maximum, replayed or reordered files and repeated
    rounds leave the result unchanged. The touched date partitions of the state are swapped in
    through a staged, logged replacement; the target's partitions for those dates are then
-   derived from the state (rates, tags and audit columns attached). The round ids merged are
-   recorded last, so a stop at any point is finished by the next round.
+   derived from the state (rates, tags and audit columns attached) and overwritten directly.
+   The round ids merged are recorded last, so a stop at any point is finished by the next
+   round.
 
 No state store is needed: the state table is ordinary date-partitioned Parquet, read only for
 touched dates. Ingest runs without ``foreachBatch``, so no Python callback server is started.
@@ -39,8 +40,8 @@ from unifeed.operators.quarantine import malformed_cells
 from unifeed.plans.reports import BuildOptions, default_nulls, finish_rows, ranked_order
 from unifeed.sources.catalog import RAW_NAMESPACES, family_names
 from unifeed.sources.feeds import json_read_columns, native_read_schema
-from unifeed.sources.sinks import (Layout, finish_pending, read_partitions, replace_partitions,
-                                   target_exists, touched_dates)
+from unifeed.sources.sinks import (Layout, finish_pending, overwrite_partitions, read_partitions,
+                                   replace_partitions, target_exists, touched_dates)
 from unifeed.specs import FEED_TABLES, JSON, LOAD_INPUT, NATIVE, SOURCE, ReportSpec
 
 ROUND = "_round"
@@ -199,11 +200,11 @@ def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, enc
     current = read_partitions(spark, paths.state, layout, dates)
     chosen = keep_one(new.unionByName(current), spec.merge_key, ranked_order(spec))
     replace_partitions(spark, chosen, paths.state, layout, dates)
+    # The target is derived from the state: if this write stops, the round stays unmerged
+    # and the next round derives the same partitions again.
     state = read_partitions(spark, paths.state, layout, dates)
-    target_layout = Layout.of(spec, encoding)
-    finish_pending(spark, paths.target, target_layout)
-    replace_partitions(spark, finish_rows(state, spec, rates, options), paths.target,
-                       target_layout, dates)
+    overwrite_partitions(finish_rows(state, spec, rates, options), paths.target,
+                         Layout.of(spec, encoding))
     if on_state_change is not None:
         on_state_change(paths.state, dates)
     _append_rounds(spark, paths.progress, pending)
@@ -253,8 +254,7 @@ def daily_spend_maintainer(spark: SparkSession, totals_path: str, spec: ReportSp
                   .groupBy("brand", "store", "date")
                   .agg(F.sum("clicks").alias("clicks"), F.sum("cost_micros").alias("cost_micros"),
                        F.sum("conversions").alias("conversions")))
-        finish_pending(spark, totals_path, layout)
-        replace_partitions(spark, totals, totals_path, layout, dates)
+        overwrite_partitions(totals, totals_path, layout)
 
     return on_change, layout
 
