@@ -113,11 +113,11 @@ def _date_filter(dates: list, column: str = "date"):
     return cond
 
 
-def _read_log(spark: SparkSession, path: str) -> list:
+def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_LOG_SCHEMA).json(f"{path}/{MERGE_LOG}").collect()
+        return spark.read.schema(_LOG_SCHEMA).json(f"{path}/{MERGE_LOG}")
     except AnalysisException:
-        return []
+        return None
 
 
 def _append_log(spark: SparkSession, path: str, run_id: str, state: str, cutoff, dates) -> None:
@@ -127,10 +127,16 @@ def _append_log(spark: SparkSession, path: str, run_id: str, state: str, cutoff,
 
 
 def pending_merge(spark: SparkSession, path: str):
-    """The staged run of this target that has not finished its swap, if any."""
+    """The staged run of this target that has not finished its swap, if any.
+
+    The log grows by two rows per run; only unfinished runs (at most one) reach the driver.
+    """
     log = _read_log(spark, path)
-    done = {r["run_id"] for r in log if r["state"] == "done"}
-    staged = [r for r in log if r["state"] == "staged" and r["run_id"] not in done]
+    if log is None:
+        return None
+    done = log.where(F.col("state") == "done").select("run_id")
+    staged = (log.where(F.col("state") == "staged").join(done, on="run_id", how="left_anti")
+              .collect())
     return staged[-1] if staged else None
 
 
