@@ -6,19 +6,25 @@ in ``spark.checkpoint.dir``, so every executor sees them and a lost executor los
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    A local-mode session (one machine) that names none gets a fresh scratch folder; on a
+    cluster an unset folder is an error, since a machine-local folder would not be shared.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="unifeed-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder shared by all executors")
     return root.rstrip("/")
 
 
