@@ -9,9 +9,9 @@ the rows (plus a pre-aggregated shuffle of keys), and the rate dimension is broa
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unifeed.functions.columns import tag_columns
@@ -21,11 +21,11 @@ from unifeed.operators.flatten import flatten, flatten_keys
 from unifeed.operators.quarantine import malformed_cells
 from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
 from unifeed.sources.feeds import read_feed, spread
-from unifeed.sources.sinks import (Layout, empty_target, finish_pending, high_water_mark, merge_into,
+from unifeed.sources.sinks import (Layout, finish_pending, high_water_mark, merge_into,
                                    read_target, target_exists, write_target)
 from unifeed.sources.warehouse import Warehouse
-from unifeed.specs import (BATCH_ID, JSON, LOAD_COLUMNS, LOAD_INPUT, LOOKBACK_MS, NATIVE,
-                           RUNTIME, SOURCE, ReportSpec)
+from unifeed.specs import (BATCH_ID, JSON, LOAD_INPUT, LOOKBACK_MS, NATIVE, RUNTIME, SOURCE,
+                           ReportSpec)
 
 
 @dataclass(frozen=True)
@@ -219,22 +219,3 @@ def backfill_by_month(wh: Warehouse, spec: ReportSpec, target_path: str, first_b
     for bound in bounds[1:]:
         results.append(incremental_load(wh, spec, target_path, options, before=bound))
     return results
-
-
-def target(wh: Warehouse, spec: ReportSpec, target_path: str, encoding: str) -> DataFrame:
-    return read_target(wh.spark, target_path, spec, encoding)
-
-
-def empty(wh: Warehouse, spec: ReportSpec, encoding: str) -> DataFrame:
-    return empty_target(wh.spark, spec, encoding)
-
-
-def with_options(options: BuildOptions, **changes) -> BuildOptions:
-    return replace(options, **changes)
-
-
-__all__ = [
-    "BuildOptions", "RefreshResult", "build_report", "default_nulls", "empty", "family_feed",
-    "finish_rows", "full_load", "incremental_load", "newest_rows", "quarantine_path", "refresh",
-    "target", "with_options", "write_quarantine", "LOAD_COLUMNS",
-]
