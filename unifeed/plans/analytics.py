@@ -45,12 +45,16 @@ def store_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_campaigns_by_cost(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` campaigns by total cost per brand and store, with their latest name."""
+    """The ``top`` campaigns by total cost per brand and store, with their latest name.
+
+    The name comes from the rows of the campaign's greatest date: the greatest one there by
+    code-point order, NULL only when those rows have no name.
+    """
     rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN).where(F.col("campaign_id") != 0)
     per_campaign = (rows.groupBy("brand", "store", "campaign_id")
                     .agg(F.sum(zero_if_null("cost_micros")).alias("cost_micros"),
                          F.sum(zero_if_null("clicks")).alias("clicks"),
-                         F.max(F.struct(F.col("campaign_name").isNotNull(), F.col("date"),
+                         F.max(F.struct(F.col("date"), F.col("campaign_name").isNotNull(),
                                         F.col("campaign_name"))).alias("_latest")))
     w = Window.partitionBy("brand", "store").orderBy(F.desc("cost_micros"), F.asc("campaign_id"))
     return (per_campaign.withColumn("rank", F.row_number().over(w))

@@ -284,7 +284,7 @@ SELECT brand, store, currency_code, date_trunc('month', date)::DATE AS month,
 FROM {_CAMPAIGN_ROWS} GROUP BY ALL
 """
 
-# Ten costliest campaigns per brand and store, named by their latest non-NULL name.
+# Ten costliest campaigns per brand and store, named from the rows of their latest date.
 TOP_CAMPAIGNS_BY_COST_SQL = f"""
 SELECT brand, store, rank::INTEGER AS rank, campaign_id, campaign_name, cost_micros, clicks FROM (
   SELECT *, row_number() OVER (PARTITION BY brand, store ORDER BY cost_micros DESC, campaign_id) AS rank
@@ -293,7 +293,7 @@ SELECT brand, store, rank::INTEGER AS rank, campaign_id, campaign_name, cost_mic
            sum(coalesce(clicks, 0))::BIGINT AS clicks, any_value(latest_name) AS campaign_name
     FROM (SELECT *, first_value(campaign_name) OVER (
                       PARTITION BY brand, store, campaign_id
-                      ORDER BY campaign_name IS NOT NULL DESC, date DESC NULLS LAST,
+                      ORDER BY date DESC NULLS LAST, campaign_name IS NOT NULL DESC,
                                campaign_name DESC) AS latest_name
           FROM {_CAMPAIGN_ROWS} WHERE campaign_id <> 0)
     GROUP BY brand, store, campaign_id))
