@@ -85,3 +85,17 @@ def test_stopped_merge_finishes_on_rerun_with_its_cutoff(spark):
     assert rerun.cutoff == day(10)
     assert _pairs(read_target(spark, path, CAMPAIGN, NATIVE)) == [
         (1, 11), (2, 20), (3, 30), (4, 40), (7, 70)]
+
+
+def test_refresh_reports_builds_then_refreshes_enabled_reports(spark):
+    from unifeed.plans.reports import refresh_reports
+    from unifeed.sources.sinks import target_exists
+    wh = _warehouse(spark, FIRST + LATER)
+    root = tempfile.mkdtemp(prefix="unifeed-reports-")
+    first = refresh_reports(wh, root, enabled=("campaign",))
+    second = refresh_reports(wh, root, enabled=("campaign",))
+    assert [(r["report"], r["mode"], r["cutoff"]) for r in first] == [("campaign", "full", None)]
+    assert [(r["report"], r["mode"], r["cutoff"]) for r in second] == [
+        ("campaign", "incremental", day(41) - LOOKBACK_MS)]
+    assert first[0]["target_rows"] == second[0]["target_rows"] == 5
+    assert not target_exists(spark, os.path.join(root, "SearchAdsShoppingPerformanceView"))
