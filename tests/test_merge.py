@@ -97,5 +97,6 @@ def test_refresh_reports_builds_then_refreshes_enabled_reports(spark):
     assert [(r["report"], r["mode"], r["cutoff"]) for r in first] == [("campaign", "full", None)]
     assert [(r["report"], r["mode"], r["cutoff"]) for r in second] == [
         ("campaign", "incremental", day(41) - LOOKBACK_MS)]
-    assert first[0]["target_rows"] == second[0]["target_rows"] == 5
+    # A full build keeps ids 5 and 6, which only an incremental cutoff would skip.
+    assert first[0]["target_rows"] == second[0]["target_rows"] == 7
     assert not target_exists(spark, os.path.join(root, "SearchAdsShoppingPerformanceView"))
