@@ -100,3 +100,24 @@ def test_refresh_reports_builds_then_refreshes_enabled_reports(spark):
     # A full build keeps ids 5 and 6, which only an incremental cutoff would skip.
     assert first[0]["target_rows"] == second[0]["target_rows"] == 7
     assert not target_exists(spark, os.path.join(root, "SearchAdsShoppingPerformanceView"))
+
+
+def test_duplicate_merge_keys_can_stop_the_upsert(spark):
+    from unifeed.sources.sinks import DuplicateKeyError
+    path = _target()
+    full_load(_warehouse(spark, FIRST), CAMPAIGN, path, BuildOptions())
+    before = _pairs(read_target(spark, path, CAMPAIGN, NATIVE))
+    tied = LATER + [(1, "A", "2024-01-01", "USD", [12], day(41))]
+    with pytest.raises(DuplicateKeyError):
+        incremental_load(_warehouse(spark, FIRST + tied), CAMPAIGN, path, BuildOptions(),
+                         on_duplicate="error")
+    assert _pairs(read_target(spark, path, CAMPAIGN, NATIVE)) == before
+
+
+def test_ambiguous_rates_can_fail_the_load(spark):
+    import datetime as dt
+    from unifeed.operators.currency import AmbiguousRatesError, load_rates
+    ok = rates(spark)
+    assert load_rates(ok, check_unique=True).count() == 3
+    with pytest.raises(AmbiguousRatesError):
+        load_rates(rates(spark, [(dt.date(2024, 1, 1), "GBP", "CAD", 1.75)]), check_unique=True)

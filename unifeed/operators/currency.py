@@ -15,14 +15,29 @@ from unifeed.operators.joins import bounded_broadcast
 RATE_COLUMNS = ("date", "from_currency_code", "to_currency_code", "value")
 
 
-def load_rates(rates: DataFrame) -> DataFrame:
-    """The four rate columns, typed."""
-    return rates.select(
+class AmbiguousRatesError(ValueError):
+    """A day and quoted currency have several rate rows, which would repeat report rows."""
+
+
+def load_rates(rates: DataFrame, check_unique: bool = False) -> DataFrame:
+    """The four rate columns, typed.
+
+    With ``check_unique`` the load fails when a (date, quoted currency) pair has several rate
+    rows; the check reads at most one such group.
+    """
+    typed = rates.select(
         F.col("date").cast("date").alias("date"),
         F.col("from_currency_code").cast("string").alias("from_currency_code"),
         F.col("to_currency_code").cast("string").alias("to_currency_code"),
         F.col("value").cast("double").alias("value"),
     )
+    if check_unique:
+        clash = ambiguous_rates(typed).limit(1).collect()
+        if clash:
+            r = clash[0]
+            raise AmbiguousRatesError(
+                f"{r['rate_rows']} rate rows for {r['to_currency_code']} on {r['date']}")
+    return typed
 
 
 def ambiguous_rates(rates: DataFrame) -> DataFrame:
@@ -35,7 +50,7 @@ def ambiguous_rates(rates: DataFrame) -> DataFrame:
             .where(F.col("rate_rows") > 1))
 
 
-def attach_rates(rows: DataFrame, rates: DataFrame | None) -> DataFrame:
+def attach_rates(rows: DataFrame, rates: DataFrame | None, check_unique: bool = False) -> DataFrame:
     """Add ``exchange_currency_rate`` and ``exchange_currency_code``.
 
     With rates: left join on date and quoted currency; the rate is the matched value, else 1.0,
@@ -47,7 +62,7 @@ def attach_rates(rows: DataFrame, rates: DataFrame | None) -> DataFrame:
             "exchange_currency_rate": F.lit(1.0).cast("double"),
             "exchange_currency_code": F.lit(None).cast("string"),
         })
-    r = load_rates(rates).select(
+    r = load_rates(rates, check_unique).select(
         F.col("date").alias("_rate_date"),
         F.col("from_currency_code").alias("_rate_from"),
         F.col("to_currency_code").alias("_rate_to"),

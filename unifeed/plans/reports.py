@@ -35,7 +35,8 @@ class BuildOptions:
     ``rates``: attach exchange rates (conversion switch). ``brand_position`` and
     ``store_position``: 0-based table-name tokens, or None to use the defaults instead.
     ``ties``: ``"keep"`` keeps every row of the newest batch; ``"one"`` keeps one row per key
-    by a total order. ``run_time``: the ``_last_updated`` stamp, fixed for the whole run.
+    by a total order. ``check_unique_rates``: fail when a day and currency have several rate
+    rows. ``run_time``: the ``_last_updated`` stamp, fixed for the whole run.
     """
 
     encoding: str = NATIVE
@@ -46,6 +47,7 @@ class BuildOptions:
     default_store: str = ""
     run_id: str = "manual"
     ties: str = "keep"
+    check_unique_rates: bool = False
     run_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
 
 
@@ -98,7 +100,7 @@ def newest_rows(raw: DataFrame, spec: ReportSpec, encoding: str, ties: str = "ke
 def finish_rows(rows: DataFrame, spec: ReportSpec, rates: DataFrame | None,
                 options: BuildOptions) -> DataFrame:
     """Attach rates, name tags and audit columns, in output column order."""
-    out = attach_rates(rows, rates)
+    out = attach_rates(rows, rates, options.check_unique_rates)
     out = out.withColumns(tag_columns(SOURCE, options.brand_position, options.store_position,
                                       options.default_brand, options.default_store))
     out = out.withColumns({
@@ -148,7 +150,7 @@ class RefreshResult:
 def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
                      options: BuildOptions = BuildOptions(), before: int | None = None,
                      lookback_ms: int = LOOKBACK_MS, null_safe: bool = True, groups: int = 1,
-                     stop_after: int | None = None) -> RefreshResult:
+                     stop_after: int | None = None, on_duplicate: str = "replace") -> RefreshResult:
     """One incremental run: cutoff from the target, rebuild of recent loads, key upsert.
 
     A run that stopped after staging is finished first, with the cutoff it recorded, instead
@@ -161,7 +163,8 @@ def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
                                 lookback_ms)
     new_rows = build_report(wh, spec, options, cutoff=cutoff, before=before)
     merge_into(wh.spark, new_rows, target_path, spec, options.encoding, cutoff=cutoff,
-               null_safe=null_safe, groups=groups, stop_after=stop_after)
+               null_safe=null_safe, groups=groups, stop_after=stop_after,
+               on_duplicate=on_duplicate)
     if options.encoding == JSON:
         write_quarantine(wh, spec, target_path, cutoff=cutoff, before=before, mode="append")
     return RefreshResult("incremental", cutoff, target_path)

@@ -234,20 +234,34 @@ def read_partitions(spark: SparkSession, path: str, layout: Layout, dates: list)
             .where(_date_filter(dates, layout.partition_by)).select(*layout.columns))
 
 
+class DuplicateKeyError(ValueError):
+    """The new rows of an upsert hold one merge key more than once."""
+
+
 def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, spec: ReportSpec,
                encoding: str, cutoff=None, null_safe: bool = True, groups: int = 1,
-               stop_after: int | None = None) -> dict:
+               stop_after: int | None = None, on_duplicate: str = "replace") -> dict:
     """Upsert ``new_rows`` into the target on the report's merge key.
 
     Every target row whose key occurs in the new rows is replaced by all new rows of that key;
-    other new rows are inserted; dates without new rows keep their files untouched.
+    other new rows are inserted; dates without new rows keep their files untouched. With
+    ``on_duplicate="error"`` the upsert stops before changing anything when the new rows hold
+    a merge key more than once (ties, or several tables sharing a key).
     """
+    if on_duplicate not in ("replace", "error"):
+        raise ValueError(f"on_duplicate must be 'replace' or 'error', not {on_duplicate!r}")
     layout = Layout.of(spec, encoding)
     run_id = uuid.uuid4().hex[:16]
     # Materialize the new rows once, so the date list, the merge and the write see the same rows.
     new_path = f"{path}/{MERGE_DIR}/{run_id}/new"
     new_rows.select(*layout.columns).write.mode("overwrite").parquet(new_path)
     staged_new = spark.read.schema(layout.schema).parquet(new_path)
+    if on_duplicate == "error":
+        dup = (staged_new.groupBy(*spec.merge_key).count().where(F.col("count") > 1)
+               .limit(1).collect())
+        if dup:
+            raise DuplicateKeyError(f"merge key held {dup[0]['count']} times: "
+                                    f"{[dup[0][k] for k in spec.merge_key]}")
     dates = touched_dates(staged_new)
     touched = read_target(spark, path, spec, encoding).where(_date_filter(dates))
     merged = merged_partitions(touched, staged_new, spec.merge_key, null_safe)
