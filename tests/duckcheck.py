@@ -17,7 +17,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def bag_difference(con: duckdb.DuckDBPyConnection, got, expected_sql: str, digits: int = 6):
+def bag_difference(con: duckdb.DuckDBPyConnection, got, expected_sql: str, digits: int = 6,
+                   significant: int | None = None):
     """(rows only in ``got``, rows only in the SQL result), as bags, compared in DuckDB.
 
     ``got`` is a Spark DataFrame; it moves through Arrow so types survive exactly. Doubles are
@@ -30,7 +31,13 @@ def bag_difference(con: duckdb.DuckDBPyConnection, got, expected_sql: str, digit
     exprs = []
     for field in table.schema:
         name = f'"{field.name}"'
-        if pa.types.is_floating(field.type):
+        if pa.types.is_floating(field.type) and significant:
+            exp = f"floor(log10(abs({name}::DOUBLE)))"
+            zero = f"({name} IS NULL OR {name} = 0)"
+            exprs.append(f"CASE WHEN {zero} THEN {name}::DOUBLE "
+                         f"ELSE round({name}::DOUBLE / pow(10, {exp}), {significant - 1}) END")
+            exprs.append(f"CASE WHEN {zero} THEN 0 ELSE {exp} END")
+        elif pa.types.is_floating(field.type):
             exprs.append(f"round({name}::DOUBLE, {digits}) AS {name}")
         else:
             exprs.append(name)

@@ -66,3 +66,10 @@ REPORT_STATEMENTS = {
     "full_refresh_rebuild": R.FULL_REFRESH_REBUILD_SQL,
     "backfill_by_month": R.BACKFILL_BY_MONTH_SQL,
 }
+
+# Jobs whose floating-point results a statement states up to rounding (rolling deviations,
+# means of ratios); compared to nine significant digits.
+APPROXIMATE_STATEMENTS = {
+    "spend_anomaly_flags": R.SPEND_ANOMALY_FLAGS_SQL,
+    "conversion_settlement_curve": R.CONVERSION_SETTLEMENT_CURVE_SQL,
+}

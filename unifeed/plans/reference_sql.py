@@ -905,3 +905,35 @@ SELECT label_name, count(*) AS campaigns, coalesce(sum(m.clicks), 0)::BIGINT AS
 FROM labels l LEFT JOIN metrics m USING (brand, store, campaign_id)
 GROUP BY label_name
 """
+
+
+# Store days whose cost is more than three standard deviations from the prior four weeks.
+SPEND_ANOMALY_FLAGS_SQL = f"""
+WITH d AS (SELECT brand, store, date, coalesce(sum(cost_micros), 0)::BIGINT AS cost_micros
+           FROM {_CAMPAIGN_ROWS} WHERE date IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, count(*) OVER win AS window_days, avg(cost_micros::DOUBLE) OVER win AS window_mean,
+             stddev_pop(cost_micros::DOUBLE) OVER win AS window_std
+      FROM d WINDOW win AS (PARTITION BY brand, store ORDER BY date
+                            RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING))
+SELECT brand, store, date, cost_micros, window_days::INTEGER AS window_days, window_mean,
+       window_std, z, coalesce(abs(z) > 3, false) AS is_anomaly
+FROM (SELECT *, CASE WHEN window_std <> 0 THEN (cost_micros - window_mean) / window_std END AS z
+      FROM w WHERE window_days >= 14)
+"""
+
+# Mean share of the final conversions reached at each load lag, per raw table.
+CONVERSION_SETTLEMENT_CURVE_SQL = f"""
+WITH v AS (SELECT source_table, date, campaign_id, campaign_name, _feed_batch_runtime AS rt,
+                  sum(conversions) AS conversions
+           FROM {_CAMPAIGN_FAMILY_FLAT} WHERE _feed_batch_runtime IS NOT NULL GROUP BY ALL),
+f AS (SELECT source_table, date, campaign_id, campaign_name, arg_max_null(conversions, rt) AS final
+      FROM v GROUP BY ALL)
+SELECT v.source_table,
+       (make_timestamp(v.rt * 1000)::DATE - v.date)::INTEGER AS lag_days,
+       count(*) AS keys, avg(v.conversions / f.final) AS avg_ratio
+FROM v JOIN f ON v.source_table = f.source_table AND v.date IS NOT DISTINCT FROM f.date
+  AND v.campaign_id IS NOT DISTINCT FROM f.campaign_id
+  AND v.campaign_name IS NOT DISTINCT FROM f.campaign_name
+WHERE f.final IS NOT NULL AND f.final <> 0 AND v.conversions IS NOT NULL AND v.date IS NOT NULL
+GROUP BY ALL
+"""
