@@ -937,3 +937,23 @@ FROM v JOIN f ON v.source_table = f.source_table AND v.date IS NOT DISTINCT FROM
 WHERE f.final IS NOT NULL AND f.final <> 0 AND v.conversions IS NOT NULL AND v.date IS NOT NULL
 GROUP BY ALL
 """
+
+
+# Exact inputs of the sketch jobs, for checking their error bounds.
+EXACT_DISTINCT_PRODUCTS_SQL = f"""
+SELECT brand, store, date_trunc('month', date)::DATE AS month,
+       count(DISTINCT product_item_id) AS products
+FROM {_SHOPPING_ROWS} WHERE product_item_id <> '' AND date IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_CAMPAIGN_COST_SQL = f"""
+SELECT max(campaign_advertising_channel_type) AS campaign_advertising_channel_type,
+       sum(coalesce(cost_micros, 0))::DOUBLE AS value
+FROM {_CAMPAIGN_ROWS} WHERE date IS NOT NULL GROUP BY brand, store, campaign_id, date
+"""
+
+LOAD_LAG_HOURS_SQL = f"""
+SELECT feed, source_table,
+       (_feed_batch_runtime - epoch_ms(date::TIMESTAMP)) / 3600000.0 AS value
+FROM ({_NATIVE_FLAT_DATED}) WHERE _feed_batch_runtime IS NOT NULL AND date IS NOT NULL
+"""
