@@ -74,3 +74,19 @@ def test_late_rows_go_to_side_table(spark):
                      os.path.join(root, "ckpt"))
     counts = [tuple(r) for r in late_row_counts(spark, side).collect()]
     assert counts == [("campaign_feed", "Acme_US_SearchAdsBQ_campaign", dt.date(2024, 1, 1), 1, 40)]
+
+
+def test_batch_upserter_merges_batches_idempotently(spark):
+    from unifeed.streaming.refresh import batch_upserter
+    feed = campaign_feed(spark, _rows())
+    cat = catalog(spark, ["Acme_US_SearchAdsBQ_campaign", OTHER])
+    root = tempfile.mkdtemp(prefix="unifeed-batches-")
+    paths = StreamPaths(os.path.join(root, "landing"), os.path.join(root, "SearchAdsCampaign"))
+    upsert = batch_upserter(paths, CAMPAIGN, NATIVE, cat, rates(spark),
+                            BuildOptions(run_time=RUN_TIME))
+    first, second = feed.randomSplit([1.0, 1.0], seed=5)
+    upsert(second, 0)
+    upsert(first, 1)
+    upsert(second, 1)  # a replayed micro-batch
+    got = read_stream_target(spark, paths, CAMPAIGN, NATIVE)
+    assert _canon(got) == _canon(_expected(spark, feed))

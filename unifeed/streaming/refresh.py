@@ -178,39 +178,71 @@ def _append_rounds(spark: SparkSession, path: str, rounds: list[str]) -> None:
      .write.mode("append").json(path))
 
 
-def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
-                  rates: DataFrame | None, options: BuildOptions,
-                  on_state_change=None) -> list[str]:
-    """Merge every staged round not yet merged into the state and the target.
+def upsert_rows(spark: SparkSession, new: DataFrame, paths: StreamPaths, spec: ReportSpec,
+                encoding: str, rates: DataFrame | None, options: BuildOptions,
+                on_state_change=None) -> list:
+    """Merge flat, defaulted rows into the state and re-derive the target for their dates.
 
-    ``on_state_change(state_path, dates)`` may maintain further tables derived from the state.
-    Returns the merged round ids.
+    Idempotent: merging the same rows again leaves state and target unchanged. Returns the
+    touched dates.
     """
     layout = state_layout(spec, encoding)
     finish_pending(spark, paths.state, layout)
-    pending = _pending_rounds(spark, paths)
-    if not pending:
-        return []
-    if not target_exists(spark, paths.staging):
-        _append_rounds(spark, paths.progress, pending)
-        return pending
-    new = (spark.read.parquet(paths.staging).where(F.col(ROUND).isin(pending))
-           .select(*layout.columns))
+    new = new.select(*layout.columns)
     dates = touched_dates(new)
+    if not dates:
+        return []
     current = read_partitions(spark, paths.state, layout, dates)
     chosen = keep_one(new.unionByName(current), spec.merge_key, ranked_order(spec))
     replace_partitions(spark, chosen, paths.state, layout, dates)
-    # The target is derived from the state: if this write stops, the round stays unmerged
-    # and the next round derives the same partitions again.
+    # The target is derived from the state: if this write stops, the rows stay unmerged and
+    # the next merge derives the same partitions again.
     state = read_partitions(spark, paths.state, layout, dates)
     overwrite_partitions(finish_rows(state, spec, rates, options), paths.target,
                          Layout.of(spec, encoding))
     if on_state_change is not None:
         on_state_change(paths.state, dates)
+    return dates
+
+
+def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
+                  rates: DataFrame | None, options: BuildOptions,
+                  on_state_change=None) -> list[str]:
+    """Merge every staged round not yet merged into the state and the target.
+
+    ``on_state_change(state_path, dates)`` may maintain further tables derived from the state.
+    Returns the merged round ids.
+    """
+    pending = _pending_rounds(spark, paths)
+    if not pending:
+        return []
+    if target_exists(spark, paths.staging):
+        new = spark.read.parquet(paths.staging).where(F.col(ROUND).isin(pending))
+        upsert_rows(spark, new, paths, spec, encoding, rates, options, on_state_change)
     _append_rounds(spark, paths.progress, pending)
     return pending
 
 
+def batch_upserter(paths: StreamPaths, spec: ReportSpec, encoding: str, catalog: DataFrame,
+                   rates: DataFrame | None, options: BuildOptions | None = None,
+                   on_state_change=None):
+    """A ``(batch_df, batch_id)`` function that upserts one micro-batch of raw feed rows.
+
+    Suited to ``writeStream.foreachBatch`` where running Python callbacks is allowed: the
+    stream then upserts every micro-batch itself. Replayed batches are harmless, because the
+    merge is idempotent.
+    """
+    options = options or BuildOptions(encoding=encoding)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tables = family_names(catalog, spec, RAW_NAMESPACES[encoding])
+        upsert_rows(spark, stream_rows(batch, spec, encoding, tables), paths, spec, encoding,
+                    rates, options, on_state_change)
+
+    return upsert
+
+
 def refresh_round(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
                   catalog: DataFrame, rates: DataFrame | None,
                   options: BuildOptions | None = None, max_files_per_trigger: int | None = None,
