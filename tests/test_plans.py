@@ -48,3 +48,35 @@ def test_rates_are_broadcast_and_no_python_runs(wh):
         plan = _plan(build_report(wh, spec, BuildOptions(encoding=enc)))
         assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_group_of_tied_copies_is_split_across_tasks(spark):
+    """A third of all rows are copies of one report row in one batch: every copy is kept, and
+    adaptive execution splits their join partition instead of sending it to one task."""
+    from fixtures import campaign_feed, campaign_row, day
+    from unifeed.plans.reports import newest_rows
+    from unifeed.specs import NATIVE
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = [campaign_row(1, "Hot", "2024-01-01", "USD", [i % 7], day(1), i) if i % 3 == 0
+                else campaign_row(10 + i, f"c{i}", "2024-01-02", "USD", [1], day(2), i)
+                for i in range(30000)]
+        out = newest_rows(campaign_feed(spark, rows).repartition(8), CAMPAIGN, NATIVE)
+        assert len(out.collect()) == 30000
+        final = out._jdf.queryExecution().executedPlan().toString()
+        assert "AQEShuffleRead coalesced and skewed" in final or "AQEShuffleRead skewed" in final
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
