@@ -121,3 +121,15 @@ def test_ambiguous_rates_can_fail_the_load(spark):
     assert load_rates(ok, check_unique=True).count() == 3
     with pytest.raises(AmbiguousRatesError):
         load_rates(rates(spark, [(dt.date(2024, 1, 1), "GBP", "CAD", 1.75)]), check_unique=True)
+
+
+def test_command_line_full_then_incremental(spark, capsys):
+    from unifeed.__main__ import main
+    wh = _warehouse(spark, FIRST + LATER)
+    target = _target()
+    full = main(["full", "--data", wh.data_dir, "--target", target, "--report", "campaign"], spark)
+    inc = main(["incremental", "--data", wh.data_dir, "--target", target, "--report", "campaign"],
+               spark)
+    assert full[0]["target_rows"] == 7
+    assert inc[0]["cutoff"] == day(41) - LOOKBACK_MS
+    assert '"mode": "incremental"' in capsys.readouterr().out
