@@ -23,6 +23,7 @@ from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
 from unifeed.sources.feeds import read_feed, spread
 from unifeed.sources.sinks import (Layout, finish_pending, high_water_mark, merge_into,
                                    read_target, target_exists, write_target)
+from unifeed.session import shared_root
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import (BATCH_ID, JSON, LOAD_INPUT, LOOKBACK_MS, NATIVE, RUNTIME, SOURCE,
                            ReportSpec)
@@ -88,7 +89,14 @@ def newest_rows(raw: DataFrame, spec: ReportSpec, encoding: str, ties: str = "ke
     keys = (SOURCE, *spec.raw_key)
     flat = flatten(raw, spec, encoding)
     if ties == "keep":
-        pairs = flatten_keys(raw, spec, encoding, spec.raw_key, extra=(SOURCE, RUNTIME))
+        if encoding == JSON:
+            # Parsing dominates JSON feeds: parse once, cut the lineage in the shared checkpoint
+            # folder, and let both sides of the newest-load rule read the parsed rows.
+            shared_root(raw.sparkSession)
+            flat = flat.checkpoint(eager=True)
+            pairs = flat.select(*keys, RUNTIME)
+        else:
+            pairs = flatten_keys(raw, spec, encoding, spec.raw_key, extra=(SOURCE, RUNTIME))
         kept = latest_batch(flat, keys, RUNTIME, key_rows=pairs)
     elif ties == "one":
         kept = keep_one(flat, keys, ranked_order(spec))
