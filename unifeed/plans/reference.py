@@ -56,6 +56,7 @@ REPORT_STATEMENTS = {
     "campaign_report_json_full": R.CAMPAIGN_REPORT_JSON_FULL_SQL,
     "shopping_report_json_full": R.SHOPPING_REPORT_JSON_FULL_SQL,
     "campaign_report_keep_one": R.CAMPAIGN_REPORT_KEEP_ONE_SQL,
+    "campaign_report_default_tags": R.CAMPAIGN_REPORT_DEFAULT_TAGS_SQL,
     "shopping_report_keep_one": R.SHOPPING_REPORT_KEEP_ONE_SQL,
     "campaign_report_incremental": R.CAMPAIGN_REPORT_INCREMENTAL_SQL,
     "shopping_report_incremental": R.SHOPPING_REPORT_INCREMENTAL_SQL,

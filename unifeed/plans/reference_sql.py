@@ -957,3 +957,7 @@ SELECT feed, source_table,
        (_feed_batch_runtime - epoch_ms(date::TIMESTAMP)) / 3600000.0 AS value
 FROM ({_NATIVE_FLAT_DATED}) WHERE _feed_batch_runtime IS NOT NULL AND date IS NOT NULL
 """
+
+# Campaign build with the constant brand 'Larkspur Group' and the store from the table name.
+CAMPAIGN_REPORT_DEFAULT_TAGS_SQL = CAMPAIGN_REPORT_FULL_SQL.replace(
+    "split_part(k.source_table, '_', 1) AS brand", "'Larkspur Group' AS brand", 1)
