@@ -171,3 +171,17 @@ def test_family_pattern_and_exclusions(spark):
         "Acme_US_SearchAdsBQ_shoppingXperformanceXview"]
     with pytest.raises(LookupError):
         family_names(cat, CAMPAIGN, RAW_NAMESPACES[JSON])
+
+
+def test_shift_to_local_uses_table_offsets(spark):
+    from unifeed.operators.timezones import shift_to_local
+    ts = dt.datetime(2024, 1, 1, 3, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([("A_x", ts), ("B_y", ts), ("C_z", ts)], "source_table string, t timestamp")
+    tz = spark.createDataFrame([("ns.a_X", -7.0), ("NS.B_Y", 5.5), ("ns.c_z", None)],
+                               "table_name string, offset_hours double")
+    got = {r["source_table"]: (r["offset_hours"], r["t"], r["t_local"])
+           for r in shift_to_local(df, tz, ["t"], "ns", suffix="_local").collect()}
+    base = dt.datetime(2024, 1, 1, 3)
+    assert got["A_x"] == (-7.0, base, dt.datetime(2023, 12, 31, 20))
+    assert got["B_y"] == (5.5, base, dt.datetime(2024, 1, 1, 8, 30))
+    assert got["C_z"] == (None, base, base)

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.functions import json as J
-from unifeed.functions.columns import (date_start_millis, datetime_add_millis,
-                                       epoch_ms_to_timestamp, shift_hours_millis,
-                                       utc_date_of_millis, MS_PER_HOUR)
+from unifeed.functions.columns import (MS_PER_HOUR, date_start_millis, datetime_add_millis,
+                                       epoch_ms_to_timestamp, utc_date_of_millis)
 from unifeed.operators.currency import ambiguous_rates, load_rates
 from unifeed.operators.flatten import unnest_child_json, unnest_json
 from unifeed.operators.joins import bounded_broadcast
 from unifeed.operators.quarantine import malformed_cells
+from unifeed.operators.timezones import shift_to_local
 from unifeed.plans.inputs import flat_rows, per_feed, report_rows
 from unifeed.plans.reports import BuildOptions, family_feed, full_load
 from unifeed.session import new_work_dir
@@ -226,17 +226,11 @@ def local_batch_times(spark: SparkSession, data_dir: str,
                       namespace: str = "adwarehouse.raw_feeds") -> DataFrame:
     """Each native batch's load time shifted by its raw table's configured hour offset."""
     wh = Warehouse(spark, data_dir)
-    batches = _batches(wh, CAMPAIGN).unionByName(_batches(wh, SHOPPING)).distinct()
-    offsets = bounded_broadcast(
-        wh.timezones().groupBy(F.lower("table_name").alias("_tz_name"))
-        .agg(F.max("offset_hours").alias("offset_hours")))
-    qualified = F.lower(F.concat(F.lit(namespace + "."), F.col("source_table")))
-    joined = batches.join(offsets, qualified == F.col("_tz_name"), "left")
-    return joined.select("source_table", "_feed_batch_id", "_feed_batch_runtime",
-                         epoch_ms_to_timestamp("_feed_batch_runtime").alias("batch_time"),
-                         F.col("offset_hours").cast("double").alias("offset_hours"),
-                         shift_hours_millis("_feed_batch_runtime", "offset_hours")
-                         .alias("local_time"))
+    batches = (_batches(wh, CAMPAIGN).unionByName(_batches(wh, SHOPPING)).distinct()
+               .withColumn("batch_time", epoch_ms_to_timestamp("_feed_batch_runtime")))
+    local = shift_to_local(batches, wh.timezones(), ["batch_time"], namespace, suffix="_local")
+    return local.select("source_table", "_feed_batch_id", "_feed_batch_runtime", "batch_time",
+                        "offset_hours", F.col("batch_time_local").alias("local_time"))
 
 
 def quarantine_malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
