@@ -79,3 +79,42 @@ def test_keep_one_is_a_subset_with_one_row_per_key(spark, rows):
     assert len(keys) == len(set(keys))
     assert all(r in every for r in one)
     assert {(r[0], r[3], r[1], r[2]) for r in every} == set(keys)
+
+
+merge_rows = st.lists(
+    st.tuples(
+        st.sampled_from(TABLES),
+        st.sampled_from([1, 2, None]),
+        st.sampled_from(["x", None]),
+        st.sampled_from(["2024-01-01", "2024-01-02"]),
+        st.lists(st.integers(0, 3), min_size=1, max_size=1),
+        st.sampled_from([DAY0 + 10, DAY0 + 20, DAY0 + 30]),   # all within the look-back
+    ),
+    min_size=1, max_size=10)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=merge_rows, snapshot=st.sampled_from([DAY0 + 15, DAY0 + 25]))
+def test_incremental_over_the_look_back_equals_full_build(spark, rows, snapshot):
+    import os
+    import tempfile
+
+    from fixtures import catalog, rates
+    from unifeed.plans.reports import BuildOptions, full_load, incremental_load, read_target
+    from unifeed.sources.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="unifeed-prop-")
+    _feed(spark, rows).write.parquet(os.path.join(folder, "campaign_feed.parquet"))
+    catalog(spark, TABLES).write.parquet(os.path.join(folder, "feed_catalog.parquet"))
+    rates(spark).write.parquet(os.path.join(folder, "currency_rates.parquet"))
+    wh = Warehouse(spark, folder)
+    stepped, whole = (os.path.join(tempfile.mkdtemp(prefix="unifeed-t-"), n) for n in "ab")
+    full_load(wh, CAMPAIGN, stepped, BuildOptions(), before=snapshot)
+    incremental_load(wh, CAMPAIGN, stepped, BuildOptions())
+    full_load(wh, CAMPAIGN, whole, BuildOptions())
+
+    def canon(path):
+        df = read_target(spark, path, CAMPAIGN, NATIVE).drop("_last_updated")
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    assert canon(stepped) == canon(whole)
