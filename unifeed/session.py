@@ -18,13 +18,19 @@ def shared_root(spark: SparkSession) -> str:
     A local-mode session (one machine) that names none gets a fresh scratch folder; on a
     cluster an unset folder is an error, since a machine-local folder would not be shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a Spark Connect session: only the configured folder can be used
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: name a folder shared by all executors")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="unifeed-"))
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="unifeed-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

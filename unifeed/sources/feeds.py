@@ -67,10 +67,12 @@ def spread(df: DataFrame) -> DataFrame:
     A small feed stored in few Parquet row groups would otherwise be parsed on a few cores.
     Large inputs already have far more splits than slots and are left as they are.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the plan as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_feed(spark: SparkSession, path: str, spec: ReportSpec, encoding: str) -> DataFrame:
