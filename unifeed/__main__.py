@@ -38,12 +38,16 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--encoding", choices=ENCODINGS, default=NATIVE)
         c.add_argument("--no-rates", action="store_true", help="switch currency conversion off")
         c.add_argument("--run-id", default="manual")
+        c.add_argument("--log-level", default="ERROR",
+                       help="Spark log level (probing a missing target logs a warning)")
     return p
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> list[dict]:
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName("unifeed").getOrCreate()
+    if spark is None:
+        spark = SparkSession.builder.appName("unifeed").getOrCreate()
+        spark.sparkContext.setLogLevel(args.log_level)
     wh = Warehouse(spark, args.data)
     options = BuildOptions(encoding=args.encoding, rates=not args.no_rates, run_id=args.run_id)
     if args.command == "refresh":
