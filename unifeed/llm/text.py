@@ -49,24 +49,56 @@ def map_rows(df: DataFrame, make: Callable[[dict[str, list]], Iterator[tuple]],
     ``make`` gets {column: values} with ``texts`` as bytes. Small slices bound the memory a
     task needs by its longest texts, not by the size of an Arrow batch.
     """
-    names = [part.split()[0] for part in schema.split(", ")]
-    target = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
+    target = arrow_schema(df.sparkSession, schema)
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                columns = {n: text_bytes(c) if n == texts else c.to_pylist()
-                           for n, c in zip(part.schema.names, part.columns)}
-                rows = list(make(columns))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values, type=target.field(n).type)
-                         for n, values in zip(names, zip(*rows))], schema=target)
+                yield from made(make, batch.slice(start, 512), texts, target)
 
     return df.mapInArrow(run, schema)
 
 
+def map_groups(df: DataFrame, key: str, make: Callable[[dict[str, list]], Iterator[tuple]],
+               schema: str, texts: str, rows: int) -> DataFrame:
+    """Apply ``make`` to runs of whole groups, at least ``rows`` rows long where there are more.
+
+    ``df`` must hold each group in one partition, sorted by ``key``.
+    """
+    target = arrow_schema(df.sparkSession, schema)
+
+    def run(batches):
+        held = pa.table({})
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, new]) if held.num_rows else new
+            if held.num_rows >= rows:
+                keys = held.column(key).to_numpy()
+                cut = int(np.searchsorted(keys, keys[-1]))
+                if cut:
+                    yield from made(make, held.slice(0, cut), texts, target)
+                    held = held.slice(cut)
+        if held.num_rows:
+            yield from made(make, held, texts, target)
+
+    return df.mapInArrow(run, schema)
+
+
+def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
+    return to_arrow_schema(spark.createDataFrame([], schema).schema)
+
+
+def made(make, part: pa.RecordBatch | pa.Table, texts: str, target: pa.Schema):
+    """The rows that ``make`` gives for one part, as a record batch of the target schema."""
+    columns = {n: text_bytes(c) if n == texts else c.to_pylist()
+               for n, c in zip(part.schema.names, part.columns)}
+    rows = list(make(columns))
+    if rows:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values, type=field.type) for field, values in zip(target, zip(*rows))],
+            schema=target)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all input bits."""
     h = (h ^ (h >> np.uint64(30))) * _MIX[0]
@@ -82,13 +114,21 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """One 64-bit hash per window of ``width`` consecutive words, in text order."""
-    n = max(0, len(hashes) - width + 1)
-    factors = mixed(np.arange(1, width + 1, dtype=np.uint64) * _ODD) | np.uint64(1)
-    total = np.zeros(n, np.uint64)
-    for i in range(width):
-        total += hashes[i:i + n] * factors[i]
-    return mixed(total)
+    """One 64-bit hash per window of ``width`` consecutive words, in text order.
+
+    Windows of 1, 2, 4, ... words are built from pairs of the size before; those that add up to
+    ``width`` are joined.
+    """
+    if len(hashes) < width:
+        return np.zeros(0, np.uint64)
+    joined = lambda left, right: mixed(left[:len(right)] * _ODD + right)
+    level, size, out, done = hashes, 1, None, 0
+    while size <= width:
+        if width & size:
+            out = level if out is None else joined(out, level[done:])
+            done += size
+        level, size = joined(level, level[size:]), 2 * size
+    return out[:len(hashes) - width + 1]
 
 
 def signed(h: np.ndarray) -> np.ndarray:
