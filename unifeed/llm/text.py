@@ -43,8 +43,8 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 
 def map_rows(df: DataFrame, make: Callable[[dict[str, list]], Iterator[tuple]], schema: str,
-             texts: str = "text") -> DataFrame:
-    """Apply ``make`` to column lists of a few hundred rows at a time and yield its rows.
+             texts: str = "text", step: int = 512) -> DataFrame:
+    """Apply ``make`` to column lists of at most ``step`` rows at a time and yield its rows.
 
     ``make`` gets {column: values} with ``texts`` as bytes. Small slices bound the memory a
     task needs by its longest texts, not by the size of an Arrow batch.
@@ -53,8 +53,8 @@ def map_rows(df: DataFrame, make: Callable[[dict[str, list]], Iterator[tuple]],
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                yield from made(make, batch.slice(start, 512), texts, target)
+            for start in range(0, batch.num_rows, step):
+                yield from made(make, batch.slice(start, step), texts, target)
 
     return df.mapInArrow(run, schema)
 
