@@ -53,7 +53,10 @@ def piece_keys(items: np.ndarray, common: np.ndarray) -> np.ndarray:
     n = len(items)
     needed, keys = n // 4 + 1, []
     band = n.bit_length()
-    uncommon = items[~np.isin(items, common)] if len(common) else items
+    uncommon = items
+    if len(common):
+        near = common[np.minimum(np.searchsorted(common, items), len(common) - 1)]
+        uncommon = items[near != items]
     # a similar set may be a quarter larger and so belong to the next band
     for top in {band, (n + n // 4).bit_length()}:
         pieces = np.uint64(max(1, int(0.35 * 2**top)))
