@@ -224,11 +224,21 @@ def encode_documents(docs: DataFrame, specification: bytes, columns: str, make)
 
 
 def tokenize(docs: DataFrame, specification: bytes) -> DataFrame:
-    """doc_id, its token ids in order, and the text they decode to."""
-    return encode_documents(
-        docs, specification, "doc_id bigint, ids array<bigint>, decoded string",
-        lambda doc_id, ids, own: (doc_id, np.frombuffer(ids, "<u4").tolist(),
-                                  own.decode(ids).decode()))
+    """doc_id and its token ids in order, one row per input row."""
+    return encode_documents(docs, specification, "doc_id bigint, ids array<int>",
+                            lambda doc_id, ids, own: (doc_id, np.frombuffer(ids, "<i4")))
+
+
+def detokenize(tokens: DataFrame, specification: bytes) -> DataFrame:
+    """doc_id and text of what :func:`tokenize` gave; null ids decode to an empty text."""
+    shared = tokens.sparkSession.sparkContext.broadcast(specification)
+
+    def run(rows):
+        own = encoder(shared.value)
+        for doc_id, ids in zip(rows["doc_id"], rows["ids"]):
+            yield doc_id, own.decode(array("I", ids or []).tobytes()).decode()
+
+    return map_rows(tokens.select("doc_id", "ids"), run, "doc_id bigint, text string")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

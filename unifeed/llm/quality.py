@@ -133,6 +133,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             .withColumn("kept", ~failed & (F.col("quality") >= 0.5)))
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that :func:`judge_quality` rejects."""
+    kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics and the keep-or-drop verdict of every document in the folder."""
     return judge_quality(documents(spark, data_dir)).select(
