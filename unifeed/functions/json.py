@@ -42,5 +42,11 @@ def element_count(variant) -> Column:
 
 
 def field(element, path: str, type_: str) -> Column:
-    """A case-sensitive field of an element cast to ``type_``; NULL when missing or not castable."""
+    """A case-sensitive field of an element cast to ``type_``; NULL when missing or not castable.
+
+    Whole numbers may be written with decimals, quoted or not (``"12.0"``); halves round up.
+    """
+    if type_ == "bigint":
+        number = F.try_variant_get(_col(element), f"$.{path}", "decimal(38,9)")
+        return F.round(number).try_cast("bigint")
     return F.try_variant_get(_col(element), f"$.{path}", type_)

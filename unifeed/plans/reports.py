@@ -20,8 +20,9 @@ from unifeed.operators.dedup import keep_one, latest_batch
 from unifeed.operators.flatten import flatten, flatten_keys
 from unifeed.operators.quarantine import malformed_cells
 from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
-from unifeed.sources.feeds import read_feed, spread
-from unifeed.sources.sinks import (Layout, finish_pending, high_water_mark, merge_into,
+from unifeed.sources.feeds import read_feed
+from unifeed.sources.sinks import (Layout, finish_pending, fully_loaded, high_water_mark,
+                                   log_full_load, merge_into,
                                    read_target, target_exists, write_target)
 from unifeed.session import shared_root
 from unifeed.sources.warehouse import Warehouse
@@ -66,8 +67,7 @@ def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | No
         raw = raw.where(runtime >= F.lit(cutoff))
     if before is not None:
         raw = raw.where(runtime < F.lit(before))
-    # JSON parsing is CPU-bound: spread a feed stored in few row groups over all task slots.
-    return spread(raw) if encoding == JSON else raw
+    return raw
 
 
 def default_nulls(df: DataFrame, defaults: dict) -> DataFrame:
@@ -133,9 +133,15 @@ def quarantine_path(target_path: str) -> str:
 
 def write_quarantine(wh: Warehouse, spec: ReportSpec, target_path: str, cutoff=None,
                      before=None, mode: str = "overwrite") -> None:
-    """Set aside the unparseable JSON cells of the rows a JSON build reads."""
+    """Set aside the unparseable JSON cells of the rows a JSON build reads.
+
+    Appending skips cells that an earlier run over the same loads has set aside already.
+    """
     raw = family_feed(wh, spec, JSON, cutoff, before)
     cells = malformed_cells(raw, spec.arrays, wh.feed_name(spec, JSON))
+    if mode == "append" and target_exists(wh.spark, quarantine_path(target_path)):
+        known = wh.spark.read.schema(cells.schema).parquet(quarantine_path(target_path))
+        cells = cells.exceptAll(known.select(*cells.columns))
     cells.write.mode(mode).parquet(quarantine_path(target_path))
 
 
@@ -145,6 +151,7 @@ def full_load(wh: Warehouse, spec: ReportSpec, target_path: str,
     write_target(build_report(wh, spec, options, before=before), target_path, spec)
     if options.encoding == JSON:
         write_quarantine(wh, spec, target_path, before=before)
+    log_full_load(wh.spark, target_path)
     return read_target(wh.spark, target_path, spec, options.encoding)
 
 
@@ -169,20 +176,20 @@ def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
         return RefreshResult("incremental", pending["cutoff"], target_path)
     _, cutoff = high_water_mark(read_target(wh.spark, target_path, spec, options.encoding),
                                 lookback_ms)
+    if options.encoding == JSON:  # first, since a stopped merge is finished without a new build
+        write_quarantine(wh, spec, target_path, cutoff=cutoff, before=before, mode="append")
     new_rows = build_report(wh, spec, options, cutoff=cutoff, before=before)
     merge_into(wh.spark, new_rows, target_path, spec, options.encoding, cutoff=cutoff,
                null_safe=null_safe, groups=groups, stop_after=stop_after,
                on_duplicate=on_duplicate)
-    if options.encoding == JSON:
-        write_quarantine(wh, spec, target_path, cutoff=cutoff, before=before, mode="append")
     return RefreshResult("incremental", cutoff, target_path)
 
 
 def refresh(wh: Warehouse, spec: ReportSpec, target_path: str,
             options: BuildOptions = BuildOptions(), full_refresh: bool = False,
             **incremental) -> RefreshResult:
-    """Full load when the target is missing or a full refresh is asked for, else incremental."""
-    if full_refresh or not target_exists(wh.spark, target_path):
+    """Full load when no full load of the target has finished or one is asked for, else incremental."""
+    if full_refresh or not fully_loaded(wh.spark, target_path):
         full_load(wh, spec, target_path, options)
         return RefreshResult("full", None, target_path)
     return incremental_load(wh, spec, target_path, options, **incremental)

@@ -20,10 +20,6 @@ RAW_NAMESPACES = {
     JSON: ("adwarehouse_json", "raw_feeds"),
 }
 
-# A family is a list of table names that becomes a pushed-down IN filter on the feed scan.
-# Larger families are applied as a semi-join instead.
-MAX_LISTED_TABLES = 10_000
-
 
 def family_tables(catalog: DataFrame, spec: ReportSpec, namespace: tuple[str, str]) -> DataFrame:
     """Catalog rows of the report's raw tables, with their lower-cased name and name tags."""
@@ -42,19 +38,16 @@ def family_tables(catalog: DataFrame, spec: ReportSpec, namespace: tuple[str, st
     )
 
 
-def family_names(catalog: DataFrame, spec: ReportSpec, namespace: tuple[str, str]) -> list[str] | None:
-    """Names of the family's tables, or None when the family is too large to list.
+def family_names(catalog: DataFrame, spec: ReportSpec, namespace: tuple[str, str]) -> list[str]:
+    """Names of all the family's tables.
 
     The list is catalog metadata (one entry per table), not feed data. Raises when no table
     matches, naming the pattern and namespace.
     """
-    rows = (family_tables(catalog, spec, namespace).select("table_name")
-            .limit(MAX_LISTED_TABLES + 1).collect())
+    rows = family_tables(catalog, spec, namespace).select("table_name").collect()
     if not rows:
         raise LookupError(
             f"no table in {'.'.join(namespace)} matches {spec.pattern!r} for report {spec.name}")
-    if len(rows) > MAX_LISTED_TABLES:
-        return None
     return sorted(r["table_name"] for r in rows)
 
 
@@ -62,14 +55,9 @@ def restrict_to_family(feed: DataFrame, catalog: DataFrame, spec: ReportSpec,
                        namespace: tuple[str, str], source: str = "source_table") -> DataFrame:
     """Feed rows whose source table belongs to the report's family.
 
-    A listed family becomes an ``IN`` filter that reaches the Parquet scan; an unusually large
-    family is applied as a left-semi join on the table name.
+    The family becomes an ``IN`` filter that reaches the Parquet scan.
     """
-    names = family_names(catalog, spec, namespace)
-    if names is not None:
-        return feed.where(F.col(source).isin(names))
-    fam = family_tables(catalog, spec, namespace).select(F.col("table_name").alias(source))
-    return feed.join(fam, on=source, how="left_semi")
+    return feed.where(F.col(source).isin(family_names(catalog, spec, namespace)))
 
 
 def consolidate(tables: dict[str, DataFrame], source: str = "source_table") -> DataFrame:

@@ -61,20 +61,6 @@ def check_schema(actual: T.StructType, spec: ReportSpec, encoding: str, table: s
             f"{table} lacks fields the {spec.name} report needs: {', '.join(missing)}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all task slots when its scan yields fewer splits than there are slots.
-
-    A small feed stored in few Parquet row groups would otherwise be parsed on a few cores.
-    Large inputs already have far more splits than slots and are left as they are.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a Spark Connect session exposes neither; leave the plan as it is
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
 def read_feed(spark: SparkSession, path: str, spec: ReportSpec, encoding: str) -> DataFrame:
     """A raw feed table with the columns and element fields the report reads.
 

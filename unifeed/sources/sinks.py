@@ -126,6 +126,17 @@ def _append_log(spark: SparkSession, path: str, run_id: str, state: str, cutoff,
      .write.mode("append").json(f"{path}/{MERGE_LOG}"))
 
 
+def log_full_load(spark: SparkSession, path: str) -> None:
+    """Record that the target holds a complete full load. Replacing the target drops the record."""
+    _append_log(spark, path, "full", "full", None, [])
+
+
+def fully_loaded(spark: SparkSession, path: str) -> bool:
+    """Whether a full load of this target has finished; a stopped one leaves a partial target."""
+    log = _read_log(spark, path)
+    return log is not None and not log.where(F.col("state") == "full").isEmpty()
+
+
 def pending_merge(spark: SparkSession, path: str):
     """The staged run of this target that has not finished its swap, if any.
 
