@@ -14,6 +14,7 @@ the texts are compared, and only pairs whose texts pass the exact test count.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.llm.graphs import components
-from unifeed.llm.text import (arrow_schema, documents, map_rows, mixed, signed, text_bytes,
+from unifeed.llm.text import (arrow_schema, documents, map_groups, map_rows, mixed, signed, text_bytes,
                               window_hashes, word_hashes, written)
 
 WORDS = 5
 PERCENT = 80
-SKETCH_LONGS = 8
+SKETCH_LONGS = 32
 COMMON_SHARE = 0.001  # a shingle in more documents than this is left out while others remain
 CROWDED = 16  # documents in one bucket beyond which only pairs with its first are tried at once
+BLOCK = 2000  # documents of one bucket that are compared with each other in one task
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -37,10 +39,25 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(WORDS, len(hashes)) or 1))
 
 
-def bit_sketch(items: np.ndarray) -> list[int]:
-    """Parity of the items that fall on each of 512 bits."""
-    bits = np.bincount((items >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+def bit_sketch(items: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """Parity of the items that fall on each of ``64 * longs`` bits."""
+    bits = np.bincount((items % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def fine_sketch(items: np.ndarray) -> np.ndarray:
+    """A sketch of about one bit per item for sets that would fill the common one; else empty."""
+    if len(items) <= 64 * SKETCH_LONGS:
+        return np.zeros(0, np.int64)
+    return bit_sketch(items, 1 << (len(items) // 64).bit_length())
+
+
+def differing_bits(one: list[int], two: list[int]) -> int:
+    """Bits in which two fine sketches differ, the larger folded to the size of the smaller."""
+    one, two = sorted((np.array(one, np.int64), np.array(two, np.int64)), key=len)
+    while len(two) > len(one):
+        two = two[:len(two) // 2] ^ two[len(two) // 2:]
+    return int(np.bitwise_count(one ^ two).sum(dtype=np.int64))
 
 
 def piece_keys(items: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -84,11 +101,11 @@ def set_profiles(docs: DataFrame) -> DataFrame:
                   zip(signed(values[often]).tolist(), counts[often].tolist())]
         for doc_id, items in zip(columns["doc_id"], sets):
             yield (doc_id, len(items), hashlib.blake2b(items.tobytes(), digest_size=16).hexdigest(),
-                   bit_sketch(items), common)
+                   bit_sketch(items), fine_sketch(items), common)
             common = []
 
     return written(map_rows(docs, profile, "doc_id bigint, n_shingles bigint, digest string, "
-                            "sketch array<bigint>, common array<struct<shingle:bigint,n:bigint>>"),
+                            "sketch array<bigint>, fine array<bigint>, common array<struct<shingle:bigint,n:bigint>>"),
                    "shingle-profiles")
 
 
@@ -167,18 +184,42 @@ def bucket_pairs(rows: DataFrame, crowd: int = CROWDED) -> DataFrame:
         run, "a bigint, b bigint, key bigint")
 
 
+# Similar sets differ in at most a ninth of their joint size, and their sketches in no more bits
+# than the sets differ in shingles.
+PLAUSIBLE = (f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb) and 9 * ("
+             + " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_LONGS))
+             + ") <= na + nb")
+
+
+def sketched(profiles: DataFrame, side: str, *more: str) -> DataFrame:
+    """Size and sketch of each document under the names of one side of a pair."""
+    return (profiles.select(F.col("doc_id").alias(side), F.col("n_shingles").alias("n" + side),
+                            F.col("sketch").alias("s" + side), *more).dropDuplicates([side]))
+
+
 def plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs whose sizes and bit sketches allow a similarity of 0.8.
+    """Distinct pairs whose sizes and bit sketches allow a similarity of 0.8, with their count.
 
-    Sets that similar differ in at most a ninth of their joint size, and their sketches in no
-    more bits than the sets differ in shingles.
+    Sizes are compared first, so that the wide sketches travel with few pairs.
     """
-    side = lambda s: profiles.select(F.col("doc_id").alias(s), F.col("n_shingles").alias("n" + s),
-                                     F.col("sketch").alias("s" + s))
-    apart = "aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)"
-    return (pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-            .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb) and 9 * {apart} <= na + nb")
-            .select("a", "b").distinct())
+    size = lambda s: sketched(profiles, s).select(s, "n" + s)
+    alike = (pairs.groupBy("a", "b").agg(F.count("*").alias("met"))
+             .join(size("a"), "a").join(size("b"), "b")
+             .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)").select("a", "b", "met"))
+    alike = (alike.join(sketched(profiles, "a"), "a").join(sketched(profiles, "b"), "b")
+             .where(PLAUSIBLE).select("a", "b", "met"))
+    long = profiles.where(F.size("fine") > 0)
+    fine = lambda s: (long.select(F.col("doc_id").alias(s), F.col("n_shingles").alias("n" + s),
+                                  F.col("fine").alias("f" + s)).dropDuplicates([s]))
+
+    def closer(columns):
+        for a, b, met, na, nb, fa, fb in zip(*(columns[c] for c in (
+                "a", "b", "met", "na", "nb", "fa", "fb"))):
+            if fa is None or fb is None or 9 * differing_bits(fa, fb) <= na + nb:
+                yield a, b, met
+
+    return map_rows(alike.join(fine("a"), "a", "left").join(fine("b"), "b", "left"), closer,
+                    "a bigint, b bigint, met bigint", texts="")
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -186,45 +227,95 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     side = lambda s: docs.select(F.col("doc_id").alias(s), F.col("text").alias("t" + s))
 
     def compare(columns):
+        items = lru_cache(64)(shingles)  # a document often meets several others in a row
         for a, b, one, two in zip(*(columns[c] for c in ("a", "b", "ta", "tb"))):
-            one, two = shingles(one), shingles(two.encode())
+            one, two = items(one), items(two.encode())
             both = len(np.intersect1d(one, two, assume_unique=True))
             if 100 * both >= PERCENT * (len(one) + len(two) - both):
                 yield a, b
 
-    return map_rows(pairs.join(side("a"), "a").join(side("b"), "b"), compare,
+    return map_rows(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b"), compare,
                     "a bigint, b bigint", texts="ta")
 
 
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that are not in the same group yet."""
+    side = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias("g" + s))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where("coalesce(ga, a) != coalesce(gb, b)").select("a", "b"))
+
+
+def _bucket_matches(columns: dict[str, list]):
+    """Plausible pairs of different groups within each bucket."""
+    bucket, node, group, size = (np.array(columns[c]) for c in ("bucket", "node", "component", "na"))
+    sketch = np.array(columns["sa"], np.int64).reshape(len(node), -1)
+    ends = np.searchsorted(bucket, bucket, side="right")
+    for i, end in enumerate(ends.tolist()):
+        j = np.arange(i + 1, end)
+        j = j[(group[j] != group[i]) & (100 * np.minimum(size[j], size[i])
+                                        >= PERCENT * np.maximum(size[j], size[i]))]
+        if len(j):
+            bits = np.bitwise_count(sketch[j] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            for k in j[9 * bits <= size[j] + size[i]].tolist():
+                if 9 * differing_bits(columns["fine"][i], columns["fine"][k]) <= size[i] + size[k]:
+                    yield min(int(node[i]), int(node[k])), max(int(node[i]), int(node[k]))
+
+
+def crowded_pairs(pairs: DataFrame, groups: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Plausible pairs of documents that share a crowded bucket but no group.
+
+    A bucket of more than BLOCK documents is dealt to blocks, and every two blocks are compared
+    in a task of their own. Pairs that fail the sketch test are never rows.
+    """
+    held = pairs.where("key != 0")
+    member = (held.select("key", F.col("b").alias("node"))
+              .unionByName(held.select("key", F.col("a").alias("node"))).distinct()
+              .join(groups, "node", "left")
+              .select("key", "node", F.coalesce("component", "node").alias("component")))
+    split = (member.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                       F.ceil(F.count("*") / BLOCK).alias("blocks"))
+             .where("x != y").select("key", "blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    dealt = (member.join(split, "key").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+                     .alias("bucket"), F.col("node").alias("a"), "component")
+             .join(sketched(profiles, "a", "fine"), "a").withColumnRenamed("a", "node"))
+    return map_groups(dealt.repartition("bucket").sortWithinPartitions("bucket"), "bucket",
+                      _bucket_matches, "a bigint, b bigint", "", BLOCK).distinct()
+
+
 def near_duplicates(docs: DataFrame, crowd: int = CROWDED) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links).
 
     One row per input row. An empty or null text has no shingles and is linked with nothing.
     Rows that repeat a doc_id are one document: a link of either holds for both. Rows without a
     doc_id get no component.
+
+    Each document is first compared with the one it shares most buckets with. That brings most
+    groups together; of the other candidates only those still apart are compared.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = set_profiles(docs)
     known = docs.where("doc_id is not null")
-    pairs = written(bucket_pairs(bucket_rows(known, common_shingles(profiles)), crowd), "pairs")
     filled = profiles.where("n_shingles > 0 and doc_id is not null")
+    pairs = written(bucket_pairs(bucket_rows(known, common_shingles(profiles)), crowd), "pairs")
+    likely = written(plausible(pairs, filled), "likely-pairs")
+    held = pairs.where("key != 0")
+    needed = (likely.select("a").union(likely.select("b")).union(held.select("a")).union(held.select("b"))
+              .distinct().withColumnRenamed("a", "doc_id"))
+    texts = written(known.join(needed, "doc_id", "left_semi"), "candidate-texts")
+
     first = filled.groupBy("digest").agg(F.min("doc_id").alias("a"))
     copies = filled.join(first, "digest").where("a != doc_id").select("a", F.col("doc_id").alias("b"))
-    links = written(similar(plausible(pairs, filled), known).unionByName(copies), "links")
+    closest = likely.groupBy("b").agg(F.max(F.struct("met", -F.col("a"))).alias("best"))
+    links = written(similar(closest.select((-F.col("best.col2")).alias("a"), "b"), texts)
+                    .unionByName(copies), "links")
     groups = written(components(links), "groups")
 
-    # Crowded buckets: documents that the first one did not bring together are still to be compared.
-    member = (pairs.where("key != 0").select("key", F.col("b").alias("doc_id"))
-              .unionByName(pairs.where("key != 0").select("key", F.col("a").alias("doc_id")).distinct())
-              .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed_keys = (member.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .where("x != y").select("key"))
-    open_ = written(member.join(mixed_keys, "key"), "open-buckets")
-    other = open_.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    rest = (open_.withColumnRenamed("doc_id", "a").join(other, "key")
-            .where("a < b and component != other").select("a", "b"))
-    late = written(similar(plausible(rest, filled), known), "late-links")
+    rest = likely.select("a", "b").unionByName(
+        crowded_pairs(pairs, groups, filled)).distinct()
+    late = written(similar(apart(rest, groups), texts), "late-links")
     if not late.isEmpty():
         groups = components(links.unionByName(late))
     return (profiles.select("doc_id", "n_shingles")

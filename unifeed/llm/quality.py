@@ -92,6 +92,8 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[fl
     The start assumes that a text with any junk vote is probably junk. Prior counts keep rules
     that rarely vote near their expected behaviour, so tiny tables give stable answers too.
     """
+    if not len(patterns):
+        return 0.0, np.zeros((patterns.shape[1], 3))
     one_hot = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
     prior = {True: np.array([12.0, 4.0, 4.0]), False: np.array([18.0, 1.8, 0.2])}
     junk = np.where((patterns == 1).any(axis=1), 0.9, 0.02)
@@ -100,7 +102,7 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[fl
         for is_junk, weight in ((True, counts * junk), (False, counts * (1 - junk))):
             seen = np.tensordot(weight, one_hot, axes=1) + prior[is_junk]
             rates[is_junk] = seen / seen.sum(axis=1, keepdims=True)
-        share = (np.dot(counts, junk) + 1) / (counts.sum() + 10)
+        share = (np.dot(counts, junk) + 10) / (counts.sum() + 100)
         odds = float(np.log(share / (1 - share)))
         ratio = np.log(rates[True] / rates[False])
         after = 1 / (1 + np.exp(-(odds + (one_hot * ratio).sum(axis=(1, 2)))))
