@@ -95,7 +95,7 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[fl
     if not len(patterns):
         return 0.0, np.zeros((patterns.shape[1], 3))
     one_hot = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    prior = {True: np.array([12.0, 4.0, 4.0]), False: np.array([18.0, 1.8, 0.2])}
+    prior = {True: np.array([120.0, 40.0, 40.0]), False: np.array([180.0, 18.0, 2.0])}
     junk = np.where((patterns == 1).any(axis=1), 0.9, 0.02)
     for _ in range(rounds):
         rates = {}
