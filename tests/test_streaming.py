@@ -63,6 +63,21 @@ def test_stream_rounds_equal_batch_rule(spark):
     assert _canon(read_stream_target(spark, paths, CAMPAIGN, NATIVE)) == _canon(got)
 
 
+def test_table_listed_after_its_rows_landed_is_loaded(spark):
+    feed = campaign_feed(spark, _rows())
+    root = tempfile.mkdtemp(prefix="unifeed-listed-")
+    paths = StreamPaths(os.path.join(root, "landing"), os.path.join(root, "SearchAdsCampaign"))
+    options = BuildOptions(run_time=RUN_TIME)
+    _land(feed, paths.landing, "a")
+    one = catalog(spark, ["Acme_US_SearchAdsBQ_campaign"])
+    both = catalog(spark, ["Acme_US_SearchAdsBQ_campaign", OTHER])
+    refresh_round(spark, paths, CAMPAIGN, NATIVE, one, rates(spark), options)
+    listed = feed.where(f"source_table != '{OTHER}'")
+    assert _canon(read_stream_target(spark, paths, CAMPAIGN, NATIVE)) == _canon(_expected(spark, listed))
+    refresh_round(spark, paths, CAMPAIGN, NATIVE, both, rates(spark), options)
+    assert _canon(read_stream_target(spark, paths, CAMPAIGN, NATIVE)) == _canon(_expected(spark, feed))
+
+
 def test_late_rows_go_to_side_table(spark):
     feed = campaign_feed(spark, _rows())
     root = tempfile.mkdtemp(prefix="unifeed-late-")
@@ -81,7 +96,7 @@ def test_batch_upserter_merges_batches_idempotently(spark):
     cat = catalog(spark, ["Acme_US_SearchAdsBQ_campaign", OTHER])
     root = tempfile.mkdtemp(prefix="unifeed-batches-")
     paths = StreamPaths(os.path.join(root, "landing"), os.path.join(root, "SearchAdsCampaign"))
-    upsert = batch_upserter(paths, CAMPAIGN, NATIVE, cat, rates(spark),
+    upsert = batch_upserter(paths, CAMPAIGN, NATIVE, lambda: cat, rates(spark),
                             BuildOptions(run_time=RUN_TIME))
     first, second = feed.randomSplit([1.0, 1.0], seed=5)
     upsert(second, 0)

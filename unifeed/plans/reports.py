@@ -38,7 +38,8 @@ class BuildOptions:
     ``store_position``: 0-based table-name tokens, or None to use the defaults instead.
     ``ties``: ``"keep"`` keeps every row of the newest batch; ``"one"`` keeps one row per key
     by a total order. ``check_unique_rates``: fail when a day and currency have several rate
-    rows. ``run_time``: the ``_last_updated`` stamp, fixed for the whole run.
+    rows. ``run_time``: the ``_last_updated`` stamp, fixed for the whole run. ``namespace``:
+    catalog and schema whose raw tables are read, unless it is the encoding's usual one.
     """
 
     encoding: str = NATIVE
@@ -51,17 +52,22 @@ class BuildOptions:
     ties: str = "keep"
     check_unique_rates: bool = False
     run_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
+    namespace: tuple[str, str] | None = None
+
+    @property
+    def raw_namespace(self) -> tuple[str, str]:
+        return self.namespace or RAW_NAMESPACES[self.encoding]
 
 
 def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | None = None,
-                before: int | None = None) -> DataFrame:
+                before: int | None = None, namespace: tuple[str, str] | None = None) -> DataFrame:
     """Raw rows of the report's family tables, optionally limited by load time.
 
     ``cutoff`` keeps runtimes at or after it (an incremental run), ``before`` keeps runtimes
     below it (the feed as it stood at that time); either one drops NULL runtimes.
     """
     raw = read_feed(wh.spark, wh.feed_path(spec, encoding), spec, encoding)
-    raw = restrict_to_family(raw, wh.catalog(), spec, RAW_NAMESPACES[encoding])
+    raw = restrict_to_family(raw, wh.catalog(), spec, namespace or RAW_NAMESPACES[encoding])
     runtime = F.col(LOAD_INPUT[encoding][RUNTIME])
     if cutoff is not None:
         raw = raw.where(runtime >= F.lit(cutoff))
@@ -121,7 +127,7 @@ def finish_rows(rows: DataFrame, spec: ReportSpec, rates: DataFrame | None,
 def build_report(wh: Warehouse, spec: ReportSpec, options: BuildOptions = BuildOptions(),
                  cutoff: int | None = None, before: int | None = None) -> DataFrame:
     """The report's rows (lazy), from the family tables of ``options.encoding``."""
-    raw = family_feed(wh, spec, options.encoding, cutoff, before)
+    raw = family_feed(wh, spec, options.encoding, cutoff, before, options.namespace)
     rows = newest_rows(raw, spec, options.encoding, options.ties)
     rates = wh.rates() if options.rates else None
     return finish_rows(rows, spec, rates, options)
@@ -132,12 +138,13 @@ def quarantine_path(target_path: str) -> str:
 
 
 def write_quarantine(wh: Warehouse, spec: ReportSpec, target_path: str, cutoff=None,
-                     before=None, mode: str = "overwrite") -> None:
+                     before=None, mode: str = "overwrite",
+                     namespace: tuple[str, str] | None = None) -> None:
     """Set aside the unparseable JSON cells of the rows a JSON build reads.
 
     Appending skips cells that an earlier run over the same loads has set aside already.
     """
-    raw = family_feed(wh, spec, JSON, cutoff, before)
+    raw = family_feed(wh, spec, JSON, cutoff, before, namespace)
     cells = malformed_cells(raw, spec.arrays, wh.feed_name(spec, JSON))
     if mode == "append" and target_exists(wh.spark, quarantine_path(target_path)):
         known = wh.spark.read.schema(cells.schema).parquet(quarantine_path(target_path))
@@ -150,7 +157,7 @@ def full_load(wh: Warehouse, spec: ReportSpec, target_path: str,
     """Build the report from all history and replace the target; returns the stored rows."""
     write_target(build_report(wh, spec, options, before=before), target_path, spec)
     if options.encoding == JSON:
-        write_quarantine(wh, spec, target_path, before=before)
+        write_quarantine(wh, spec, target_path, before=before, namespace=options.namespace)
     log_full_load(wh.spark, target_path)
     return read_target(wh.spark, target_path, spec, options.encoding)
 
@@ -177,7 +184,8 @@ def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
     _, cutoff = high_water_mark(read_target(wh.spark, target_path, spec, options.encoding),
                                 lookback_ms)
     if options.encoding == JSON:  # first, since a stopped merge is finished without a new build
-        write_quarantine(wh, spec, target_path, cutoff=cutoff, before=before, mode="append")
+        write_quarantine(wh, spec, target_path, cutoff=cutoff, before=before, mode="append",
+                         namespace=options.namespace)
     new_rows = build_report(wh, spec, options, cutoff=cutoff, before=before)
     merge_into(wh.spark, new_rows, target_path, spec, options.encoding, cutoff=cutoff,
                null_safe=null_safe, groups=groups, stop_after=stop_after,
@@ -230,7 +238,7 @@ def backfill_by_month(wh: Warehouse, spec: ReportSpec, target_path: str, first_b
     """Replay history month by month: a full load of loads before ``first_bound``, then one
     incremental run per following month over the loads before that month's end."""
     rt = LOAD_INPUT[options.encoding][RUNTIME]
-    last = family_feed(wh, spec, options.encoding).agg(F.max(rt)).first()[0]
+    last = family_feed(wh, spec, options.encoding, namespace=options.namespace).agg(F.max(rt)).first()[0]
     bounds = month_starts_after(first_bound, last if last is not None else 0)
     full_load(wh, spec, target_path, options, before=bounds[0])
     results = [RefreshResult("full", None, target_path)]

@@ -8,7 +8,7 @@ views included, except the report's own output table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unifeed.functions.columns import tag_columns
@@ -21,19 +21,23 @@ RAW_NAMESPACES = {
 }
 
 
+def named_for(spec: ReportSpec, table_name: str) -> Column:
+    """Whether the table named in a column belongs to the report as soon as a catalog lists it."""
+    lower = F.lower(F.col(table_name))
+    return lower.like(spec.pattern) & (lower != spec.output_table.lower())
+
+
 def family_tables(catalog: DataFrame, spec: ReportSpec, namespace: tuple[str, str]) -> DataFrame:
     """Catalog rows of the report's raw tables, with their lower-cased name and name tags."""
     table_catalog, table_schema = namespace
-    lower = F.lower(F.col("table_name"))
     return (
         catalog
         .where((F.col("table_catalog") == table_catalog)
                & (F.col("table_schema") == table_schema)
-               & lower.like(spec.pattern)
-               & (lower != spec.output_table.lower()))
+               & named_for(spec, "table_name"))
         .select("table_catalog", "table_schema", "table_name")
         .dropDuplicates(["table_catalog", "table_schema", "table_name"])
-        .withColumn("table_name_lower", lower)
+        .withColumn("table_name_lower", F.lower("table_name"))
         .withColumns(tag_columns("table_name"))
     )
 

@@ -3,11 +3,12 @@
 Each refresh round has two steps:
 
 1. **Ingest** (Structured Streaming): a file stream over the landing folder reads only files it
-   has not seen (its checkpoint records them), keeps family tables, flattens and applies the
-   report's NULL defaults. Rows are appended to a staging table through the Parquet file sink,
-   which commits each micro-batch exactly once; every row carries the id of its round. The
-   stream runs with ``availableNow``, so a round processes what has landed and stops.
-2. **Upsert** (batch): the rows of rounds not yet merged are combined with the **state** table
+   has not seen (its checkpoint records them), keeps tables named for the report, flattens and
+   applies the report's NULL defaults. Rows are appended to a staging table through the Parquet
+   file sink, which commits each micro-batch exactly once; every row carries the id of its
+   round. The stream runs with ``availableNow``, so a round processes what has landed and stops.
+2. **Upsert** (batch): the rows of rounds not yet merged, and earlier rows of tables that the
+   catalog has listed since, are combined with the **state** table
    (exactly one chosen row per merge key, before rates) for the dates they touch, and one row
    per key is kept by a total order: newest runtime, then batch id, then source table, then the
    output columns. Because the choice is a maximum, replayed or reordered files and repeated
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,7 +40,7 @@ from unifeed.operators.dedup import keep_one
 from unifeed.operators.flatten import flatten
 from unifeed.operators.quarantine import malformed_cells
 from unifeed.plans.reports import BuildOptions, default_nulls, finish_rows, ranked_order
-from unifeed.sources.catalog import RAW_NAMESPACES, family_names
+from unifeed.sources.catalog import family_names, named_for
 from unifeed.sources.feeds import json_read_columns, native_read_schema
 from unifeed.sources.sinks import (Layout, finish_pending, overwrite_partitions, read_partitions,
                                    replace_partitions, target_exists, touched_dates)
@@ -62,6 +64,15 @@ class StreamPaths:
     def staging(self) -> str:
         return f"{self.work}/staging"
 
+    @property
+    def batches(self) -> str:
+        """Rows staged by single batches, apart from the folder whose files the stream tracks."""
+        return f"{self.work}/batches"
+
+    @property
+    def families(self) -> str:
+        return f"{self.work}/families"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.work}/checkpoint"
@@ -114,9 +125,12 @@ def state_layout(spec: ReportSpec, encoding: str) -> Layout:
     return Layout(T.StructType(fields), spec.partition_by, spec.cluster_by)
 
 
-def stream_rows(raw: DataFrame, spec: ReportSpec, encoding: str, tables: list[str]) -> DataFrame:
-    """Flat, defaulted report rows of the family tables (stateless, so valid on a stream)."""
-    rows = flatten(raw.where(F.col(SOURCE).isin(tables)), spec, encoding)
+def stream_rows(raw: DataFrame, spec: ReportSpec, encoding: str) -> DataFrame:
+    """Flat, defaulted rows of tables named for the report (stateless, so valid on a stream).
+
+    Tables that no catalog lists yet are included: their rows wait in staging.
+    """
+    rows = flatten(raw.where(named_for(spec, SOURCE)), spec, encoding)
     return default_nulls(rows, spec.null_defaults(encoding))
 
 
@@ -136,10 +150,9 @@ def _await(query, stop_after_batches: int | None) -> bool:
 
 
 def ingest(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
-           catalog: DataFrame, max_files_per_trigger: int | None = None,
+           max_files_per_trigger: int | None = None,
            stop_after_batches: int | None = None) -> bool:
     """Run the ingest stream over what has landed; False when stopped before finishing."""
-    tables = family_names(catalog, spec, RAW_NAMESPACES[encoding])
     raw = read_landing(spark, paths.landing, spec, encoding, max_files_per_trigger)
     if encoding == JSON:
         bad = malformed_cells(raw, spec.arrays, FEED_TABLES[(spec.name, JSON)])
@@ -149,7 +162,7 @@ def ingest(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding:
     round_id = uuid.uuid4().hex
     # Register the round before it writes anything, so a stopped round is still merged later.
     _append_rounds(spark, paths.rounds, [round_id])
-    rows = stream_rows(raw, spec, encoding, tables).withColumn(ROUND, F.lit(round_id))
+    rows = stream_rows(raw, spec, encoding).withColumn(ROUND, F.lit(round_id))
     query = (rows.writeStream.format("parquet")
              .option("checkpointLocation", paths.checkpoint)
              .partitionBy(ROUND)
@@ -205,40 +218,70 @@ def upsert_rows(spark: SparkSession, new: DataFrame, paths: StreamPaths, spec: R
     return dates
 
 
+def _last_family(spark: SparkSession, path: str) -> tuple[int, set[str]]:
+    """Number and tables of the family that the latest merge used (catalog metadata only)."""
+    try:
+        log = spark.read.schema(f"merge bigint, {SOURCE} string").json(path)
+    except AnalysisException:
+        return 0, set()
+    last = log.agg(F.max("merge")).first()[0] or 0
+    return last, {r[SOURCE] for r in log.where(F.col("merge") == last).collect()}
+
+
+def _staged_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+    """Every staged row; None when nothing has been staged."""
+    found = [spark.read.parquet(p) for p in (paths.staging, paths.batches) if target_exists(spark, p)]
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
 def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
-                  rates: DataFrame | None, options: BuildOptions,
+                  catalog: DataFrame, rates: DataFrame | None, options: BuildOptions,
                   on_state_change=None) -> list[str]:
     """Merge every staged round not yet merged into the state and the target.
 
+    Only tables that ``catalog`` lists now are merged. A table that the latest merge did not know
+    brings all its staged rows with it, whichever round they came in.
     ``on_state_change(state_path, dates)`` may maintain further tables derived from the state.
     Returns the merged round ids.
     """
     pending = _pending_rounds(spark, paths)
-    if not pending:
-        return []
-    if target_exists(spark, paths.staging):
-        new = spark.read.parquet(paths.staging).where(F.col(ROUND).isin(pending))
+    tables = set(family_names(catalog, spec, options.raw_namespace))
+    merge, known = _last_family(spark, paths.families)
+    staged = _staged_rows(spark, paths) if pending or tables - known else None
+    if staged is not None:
+        wanted = F.col(ROUND).isin(pending)
+        if tables - known:
+            wanted = wanted | F.col(SOURCE).isin(sorted(tables - known))
+        new = staged.where(F.col(SOURCE).isin(sorted(tables)) & wanted)
         upsert_rows(spark, new, paths, spec, encoding, rates, options, on_state_change)
-    _append_rounds(spark, paths.progress, pending)
+    # The family comes first: rounds count as merged only for the tables it names.
+    if tables != known:
+        (spark.createDataFrame([(merge + 1, t) for t in sorted(tables)], f"merge bigint, {SOURCE} string")
+         .coalesce(1).write.mode("append").json(paths.families))
+    if pending:
+        _append_rounds(spark, paths.progress, pending)
     return pending
 
 
-def batch_upserter(paths: StreamPaths, spec: ReportSpec, encoding: str, catalog: DataFrame,
-                   rates: DataFrame | None, options: BuildOptions | None = None,
-                   on_state_change=None):
+def batch_upserter(paths: StreamPaths, spec: ReportSpec, encoding: str,
+                   catalog: Callable[[], DataFrame], rates: DataFrame | None,
+                   options: BuildOptions | None = None, on_state_change=None):
     """A ``(batch_df, batch_id)`` function that upserts one micro-batch of raw feed rows.
 
     Suited to ``writeStream.foreachBatch`` where running Python callbacks is allowed: the
-    stream then upserts every micro-batch itself. Replayed batches are harmless, because the
-    merge is idempotent.
+    stream then upserts every micro-batch itself. ``catalog`` is called for each batch, so that
+    tables listed since the stream started are found. Replayed batches are harmless, because
+    the merge is idempotent.
     """
     options = options or BuildOptions(encoding=encoding)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tables = family_names(catalog, spec, RAW_NAMESPACES[encoding])
-        upsert_rows(spark, stream_rows(batch, spec, encoding, tables), paths, spec, encoding,
-                    rates, options, on_state_change)
+        round_id = uuid.uuid4().hex
+        _append_rounds(spark, paths.rounds, [round_id])
+        (stream_rows(batch, spec, encoding).withColumn(ROUND, F.lit(round_id))
+         .write.mode("append").partitionBy(ROUND).parquet(paths.batches))
+        upsert_rounds(spark, paths, spec, encoding, catalog(), rates, options, on_state_change)
 
     return upsert
 
@@ -249,10 +292,9 @@ def refresh_round(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, enc
                   stop_after_batches: int | None = None, on_state_change=None) -> bool:
     """One round: ingest what has landed, then upsert it. False when stopped on purpose."""
     options = options or BuildOptions(encoding=encoding)
-    finished = ingest(spark, paths, spec, encoding, catalog, max_files_per_trigger,
-                      stop_after_batches)
+    finished = ingest(spark, paths, spec, encoding, max_files_per_trigger, stop_after_batches)
     if finished:
-        upsert_rounds(spark, paths, spec, encoding, rates, options, on_state_change)
+        upsert_rounds(spark, paths, spec, encoding, catalog, rates, options, on_state_change)
     return finished
 
 
