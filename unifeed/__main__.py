@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from unifeed.plans.reports import BuildOptions, full_load, incremental_load, refresh_reports
+from unifeed.sources.catalog import RAW_NAMESPACES
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import ENCODINGS, NATIVE, REPORTS
 
@@ -37,6 +38,13 @@ def _parser() -> argparse.ArgumentParser:
     for c in (sub.choices["full"], sub.choices["incremental"], r):
         c.add_argument("--encoding", choices=ENCODINGS, default=NATIVE)
         c.add_argument("--no-rates", action="store_true", help="switch currency conversion off")
+        c.add_argument("--raw-tables", help="folder holding each raw table in a folder of its own")
+        c.add_argument("--raw-database", help="catalog name of the raw tables' database")
+        c.add_argument("--raw-schema", help="catalog name of the raw tables' schema")
+        for tag, position in (("brand", 0), ("store", 1)):
+            c.add_argument(f"--{tag}-position", type=int, default=position,
+                           help=f"which part of a table's name, from 0, is the {tag}")
+            c.add_argument(f"--default-{tag}", help=f"the {tag} of all rows, whatever the table's name")
         c.add_argument("--run-id", default="manual")
         c.add_argument("--log-level", default="ERROR",
                        help="Spark log level (probing a missing target logs a warning)")
@@ -48,8 +56,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
     if spark is None:
         spark = SparkSession.builder.appName("unifeed").getOrCreate()
         spark.sparkContext.setLogLevel(args.log_level)
-    wh = Warehouse(spark, args.data)
-    options = BuildOptions(encoding=args.encoding, rates=not args.no_rates, run_id=args.run_id)
+    wh = Warehouse(spark, args.data, args.raw_tables)
+    database, schema = RAW_NAMESPACES[args.encoding]
+    options = BuildOptions(
+        encoding=args.encoding, rates=not args.no_rates, run_id=args.run_id,
+        brand_position=args.brand_position if args.default_brand is None else None,
+        store_position=args.store_position if args.default_store is None else None,
+        default_brand=args.default_brand or "", default_store=args.default_store or "",
+        namespace=(args.raw_database or database, args.raw_schema or schema))
     if args.command == "refresh":
         out = refresh_reports(wh, args.targets, tuple(args.reports), options, args.full_refresh)
     elif args.command == "full":

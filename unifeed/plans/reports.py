@@ -19,8 +19,8 @@ from unifeed.operators.currency import attach_rates
 from unifeed.operators.dedup import keep_one, latest_batch
 from unifeed.operators.flatten import flatten, flatten_keys
 from unifeed.operators.quarantine import malformed_cells
-from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
-from unifeed.sources.feeds import read_feed
+from unifeed.sources.catalog import RAW_NAMESPACES, family_names, restrict_to_family
+from unifeed.sources.feeds import read_feed, read_tables
 from unifeed.sources.sinks import (Layout, finish_pending, fully_loaded, high_water_mark,
                                    log_full_load, merge_into,
                                    read_target, target_exists, write_target)
@@ -66,8 +66,13 @@ def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | No
     ``cutoff`` keeps runtimes at or after it (an incremental run), ``before`` keeps runtimes
     below it (the feed as it stood at that time); either one drops NULL runtimes.
     """
-    raw = read_feed(wh.spark, wh.feed_path(spec, encoding), spec, encoding)
-    raw = restrict_to_family(raw, wh.catalog(), spec, namespace or RAW_NAMESPACES[encoding])
+    namespace = namespace or RAW_NAMESPACES[encoding]
+    if wh.raw_tables:
+        names = family_names(wh.catalog(), spec, namespace)
+        raw = read_tables(wh.spark, wh.raw_tables, names, spec, encoding)
+    else:
+        raw = read_feed(wh.spark, wh.feed_path(spec, encoding), spec, encoding)
+        raw = restrict_to_family(raw, wh.catalog(), spec, namespace)
     runtime = F.col(LOAD_INPUT[encoding][RUNTIME])
     if cutoff is not None:
         raw = raw.where(runtime >= F.lit(cutoff))

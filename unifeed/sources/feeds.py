@@ -72,6 +72,24 @@ def read_feed(spark: SparkSession, path: str, spec: ReportSpec, encoding: str) -
     return spark.read.parquet(path).select(*json_read_columns(spec))
 
 
+def read_tables(spark: SparkSession, folder: str, names: list[str], spec: ReportSpec,
+                encoding: str) -> DataFrame:
+    """The named raw tables, each a folder of Parquet files in ``folder``, as one feed.
+
+    One scan reads them all, and only their folders are listed. Rows are tagged with the name of
+    their table; a table without a folder has no rows. Tables of one family share a layout, so
+    the required fields are checked once.
+    """
+    path = f"{folder.rstrip('/')}/{{{','.join(names)}}}"
+    name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    check_schema(spark.read.parquet(path).withColumn(SOURCE, name).schema, spec, encoding, path)
+    if encoding == NATIVE:
+        schema = native_read_schema(spec)
+        stored = T.StructType([f for f in schema.fields if f.name != SOURCE])
+        return spark.read.schema(stored).parquet(path).withColumn(SOURCE, name).select(*schema.names)
+    return spark.read.parquet(path).withColumn(SOURCE, name).select(*json_read_columns(spec))
+
+
 def unified_load_columns(df: DataFrame, encoding: str) -> DataFrame:
     """Rename the load columns to the ``_feed_*`` spelling and type them as bigint."""
     mapping = LOAD_INPUT[encoding]

@@ -12,10 +12,15 @@ from unifeed.specs import FEED_TABLES, ReportSpec
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Raw feeds, the table catalog, rates and time-zone settings, one Parquet table each."""
+    """Raw feeds, the table catalog, rates and time-zone settings, one Parquet table each.
+
+    ``raw_tables``: a folder that holds every raw table in a folder of its own name. Reports are
+    then built from these tables instead of a feed that already combines them.
+    """
 
     spark: SparkSession
     data_dir: str
+    raw_tables: str | None = None
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
