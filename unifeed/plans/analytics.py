@@ -1,6 +1,8 @@
 """Analytics over the unified report tables: totals, rankings, mixes, trends and sketches.
 
-Every job aggregates before it ranks or windows, so windows only ever see one row per
+The jobs take report rows as a DataFrame: a stored table (``sinks.read_target``), of which a date
+filter reads only its partitions, or a lazy build from raw feeds, as the functions that take a
+folder do. Every job aggregates before it ranks or windows, so windows only ever see one row per
 (store, day) or (campaign, day) and never a raw group. Sums combine on the map side.
 """
 
@@ -24,6 +26,7 @@ def campaign_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals(rows: DataFrame) -> DataFrame:
+    """Per brand, store and date: distinct campaigns and summed metrics."""
     return (rows.groupBy("brand", "store", "date")
             .agg(F.countDistinct("campaign_id").alias("campaigns"),
                  F.sum("clicks").alias("clicks"),
@@ -33,9 +36,8 @@ def daily_totals(rows: DataFrame) -> DataFrame:
                  F.sum("conversions_value").alias("conversions_value")))
 
 
-def store_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend(rows: DataFrame) -> DataFrame:
     """Monthly spend (account currency units), clicks and conversions per store and currency."""
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN)
     return (rows.withColumn("month", month_of("date"))
             .groupBy("brand", "store", "currency_code", "month")
             .agg((F.sum("cost_micros") / F.lit(1_000_000.0)).alias("spend"),
@@ -44,13 +46,18 @@ def store_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("conversions_value").alias("conversions_value")))
 
 
-def top_campaigns_by_cost(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def store_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`monthly_spend` of the campaign table built from a folder's feeds."""
+    return monthly_spend(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def costliest_campaigns(rows: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` campaigns by total cost per brand and store, with their latest name.
 
     The name comes from the rows of the campaign's greatest date: the greatest one there by
     code-point order, NULL only when those rows have no name.
     """
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN).where(F.col("campaign_id") != 0)
+    rows = rows.where(F.col("campaign_id") != 0)
     per_campaign = (rows.groupBy("brand", "store", "campaign_id")
                     .agg(F.sum(zero_if_null("cost_micros")).alias("cost_micros"),
                          F.sum(zero_if_null("clicks")).alias("clicks"),
@@ -64,9 +71,14 @@ def top_campaigns_by_cost(spark: SparkSession, data_dir: str, top: int = 10) ->
                     "clicks"))
 
 
-def top_products_by_clicks(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def top_campaigns_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`costliest_campaigns` of the campaign table built from a folder's feeds."""
+    return costliest_campaigns(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def most_clicked_products(rows: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products by clicks per brand, store and month."""
-    rows = (report_rows(Warehouse(spark, data_dir), SHOPPING)
+    rows = (rows
             .where((F.col("product_item_id") != "") & F.col("date").isNotNull()))
     per_product = (rows.withColumn("month", month_of("date"))
                    .groupBy("brand", "store", "month", "product_item_id")
@@ -79,9 +91,13 @@ def top_products_by_clicks(spark: SparkSession, data_dir: str, top: int = 5) ->
                     "product_item_id", "clicks"))
 
 
-def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`most_clicked_products` of the shopping table built from a folder's feeds."""
+    return most_clicked_products(report_rows(Warehouse(spark, data_dir), SHOPPING))
+
+
+def channel_shares(rows: DataFrame) -> DataFrame:
     """Share of each advertising channel in a store's monthly cost."""
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN)
     per_channel = (rows.withColumn("month", month_of("date"))
                    .groupBy("brand", "store", "month", "campaign_advertising_channel_type")
                    .agg(F.sum(zero_if_null("cost_micros")).alias("cost_micros")))
@@ -91,9 +107,14 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(total != 0, F.col("cost_micros").cast("double") / total.cast("double")))
 
 
-def campaign_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`channel_shares` of the campaign table built from a folder's feeds."""
+    return channel_shares(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def running_costs(rows: DataFrame) -> DataFrame:
     """Daily cost per campaign with the cumulative cost to date."""
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN).where(F.col("date").isNotNull())
+    rows = rows.where(F.col("date").isNotNull())
     daily = (rows.groupBy("brand", "store", "campaign_id", "date")
              .agg(F.sum(zero_if_null("cost_micros")).alias("day_cost_micros")))
     w = (Window.partitionBy("brand", "store", "campaign_id").orderBy("date")
@@ -101,9 +122,14 @@ def campaign_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("running_cost_micros", F.sum("day_cost_micros").over(w))
 
 
-def campaign_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`running_costs` of the campaign table built from a folder's feeds."""
+    return running_costs(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def weekly_clicks(rows: DataFrame) -> DataFrame:
     """Weekly clicks per campaign (weeks start Monday) and the change from the week before."""
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN).where(F.col("date").isNotNull())
+    rows = rows.where(F.col("date").isNotNull())
     weekly = (rows.withColumn("week_start", F.trunc("date", "week"))
               .groupBy("brand", "store", "campaign_id", "week_start")
               .agg(F.sum(zero_if_null("clicks")).alias("clicks")))
@@ -117,9 +143,13 @@ def campaign_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
                                / F.col("prev_clicks").cast("double"))))
 
 
-def ad_group_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`weekly_clicks` of the campaign table built from a folder's feeds."""
+    return weekly_clicks(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def ad_group_totals(rows: DataFrame) -> DataFrame:
     """Daily ad group totals with the number of distinct products."""
-    rows = report_rows(Warehouse(spark, data_dir), SHOPPING)
     return (rows.groupBy("brand", "store", "campaign_id", "ad_group_id", "date")
             .agg(F.countDistinct("product_item_id").alias("products"),
                  F.sum("clicks").alias("clicks"),
@@ -129,29 +159,39 @@ def ad_group_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("conversions_value").alias("conversions_value")))
 
 
-def campaign_shopping_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_group_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`ad_group_totals` of the shopping table built from a folder's feeds."""
+    return ad_group_totals(report_rows(Warehouse(spark, data_dir), SHOPPING))
+
+
+def reconcile(campaign_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
     """Campaign-level clicks and cost beside the sums over the campaign's product rows."""
-    wh = Warehouse(spark, data_dir)
     keys = ["brand", "store", "campaign_id", "date"]
 
-    def side(spec, prefix):
-        rows = report_rows(wh, spec).where(
+    def side(rows, prefix):
+        rows = rows.where(
             F.col("campaign_id").isNotNull() & (F.col("campaign_id") != 0)
             & F.col("date").isNotNull())
         return (rows.groupBy(*keys)
                 .agg(F.coalesce(F.sum("clicks"), F.lit(0)).alias(f"{prefix}_clicks"),
                      F.coalesce(F.sum("cost_micros"), F.lit(0)).alias(f"{prefix}_cost_micros")))
 
-    both = side(CAMPAIGN, "campaign").join(side(SHOPPING, "product"), on=keys, how="full")
+    both = side(campaign_rows, "campaign").join(side(product_rows, "product"), on=keys, how="full")
     return both.select(*keys, "campaign_clicks", "product_clicks", "campaign_cost_micros",
                        "product_cost_micros",
                        (F.col("campaign_clicks") - F.col("product_clicks")).alias("click_gap"))
 
 
-def spend_anomaly_flags(spark: SparkSession, data_dir: str, sigma: float = 3.0,
+def campaign_shopping_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`reconcile` of both tables built from a folder's feeds."""
+    wh = Warehouse(spark, data_dir)
+    return reconcile(report_rows(wh, CAMPAIGN), report_rows(wh, SHOPPING))
+
+
+def unusual_spend_days(rows: DataFrame, sigma: float = 3.0,
                         window_days: int = 28, min_days: int = 14) -> DataFrame:
     """Store days whose cost is more than ``sigma`` standard deviations from the prior weeks."""
-    totals = daily_totals(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+    totals = daily_totals(rows)
     days = (totals.where(F.col("date").isNotNull())
             .select("brand", "store", "date",
                     F.coalesce(F.col("cost_micros"), F.lit(0)).alias("cost_micros"))
@@ -171,14 +211,23 @@ def spend_anomaly_flags(spark: SparkSession, data_dir: str, sigma: float = 3.0,
                     "window_std", "z", "is_anomaly"))
 
 
-def store_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`unusual_spend_days` of the campaign table built from a folder's feeds."""
+    return unusual_spend_days(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def countries_of_stores(rows: DataFrame) -> DataFrame:
     """Country names for the store tags and account currencies of the campaign table."""
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN)
     return (rows.select("brand", "store", "currency_code").distinct()
             .withColumn("store_name", store_country("store"))
             .withColumn("currency_country", store_country("currency_code")))
 
 
+def store_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`countries_of_stores` of the campaign table built from a folder's feeds."""
+    return countries_of_stores(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
 def campaign_merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge keys the deduplicated campaign batch holds more than once, and why."""
     wh = Warehouse(spark, data_dir)
@@ -287,9 +336,9 @@ def label_performance(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("cost_micros"), F.lit(0)).alias("cost_micros")))
 
 
-def approx_distinct_products(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_products(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products per brand, store and month (HyperLogLog++)."""
-    rows = (report_rows(Warehouse(spark, data_dir), SHOPPING)
+    rows = (rows
             .where((F.col("product_item_id") != "") & F.col("date").isNotNull()))
     return (rows.withColumn("month", month_of("date"))
             .groupBy("brand", "store", "month")
@@ -297,9 +346,14 @@ def approx_distinct_products(spark: SparkSession, data_dir: str, rsd: float = 0.
                  .alias("products_estimate")))
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`distinct_products` of the shopping table built from a folder's feeds."""
+    return distinct_products(report_rows(Warehouse(spark, data_dir), SHOPPING))
+
+
+def cost_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily campaign cost per channel."""
-    rows = report_rows(Warehouse(spark, data_dir), CAMPAIGN).where(F.col("date").isNotNull())
+    rows = rows.where(F.col("date").isNotNull())
     daily = (rows.groupBy("brand", "store", "campaign_id", "date")
              .agg(F.sum(zero_if_null("cost_micros")).alias("cost"),
                   F.max("campaign_advertising_channel_type")
@@ -312,7 +366,12 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_heavy_hitter_products(spark: SparkSession, data_dir: str,
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`cost_quantiles` of the campaign table built from a folder's feeds."""
+    return cost_quantiles(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
+
+
+def heavy_hitter_products(rows: DataFrame,
                                  share: float = 0.01) -> DataFrame:
     """Products taking at least ``share`` of their store's clicks.
 
@@ -321,7 +380,7 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str,
     are joined back rather than computed by a window, so no store is gathered into one task;
     adaptive execution broadcasts them once their real size is known.
     """
-    rows = (report_rows(Warehouse(spark, data_dir), SHOPPING)
+    rows = (rows
             .where(F.col("product_item_id") != ""))
     per_product = (rows.groupBy("brand", "store", "product_item_id")
                    .agg(F.sum(zero_if_null("clicks")).alias("clicks")))
@@ -332,3 +391,8 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str,
                     F.col("clicks").cast("double").alias("clicks_estimate"),
                     F.try_divide(F.col("clicks").cast("double"), F.col("_total").cast("double"))
                     .alias("share_estimate")))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`heavy_hitter_products` of the shopping table built from a folder's feeds."""
+    return heavy_hitter_products(report_rows(Warehouse(spark, data_dir), SHOPPING))

@@ -1,16 +1,16 @@
 """Forecasting the final conversions of recent report days from their early loads.
 
-Conversions of a report row keep growing over later loads (restatement). Report rows whose
-latest load came at least ``settle_days`` after their date are treated as settled: their latest
-figure is final. From them the job fits, per raw table and load lag (whole days), a least-squares
-line from the figure reported at that lag to the final figure, and keeps it only where it beats
-the naive guess (latest figure is final) on those rows: early lags, where conversions are still
-growing, keep their lines; later lags, where restatements are noise, fall back to the latest
-figure. A recent (unsettled) row's forecast applies the choice of its table and latest lag; the
-all-table choice stands in when its table has too few settled rows at that lag.
-
-Everything is grouped aggregates and equi-joins on (table, lag) or the row key: the learned
-curve has one row per table and lag, so it is small and bounded by the look-back.
+A loader fetches each report day again until it leaves the table's look-back, and conversions
+keep growing over these loads. A report row is settled once its day is a look-back older than the
+table's newest report day, or was loaded that late: no later load will restate it. Settled rows
+teach how conversions change after a load of a given lag (days between report date and load) and
+level (the power of two below its conversions): the median ratio of final to early conversions.
+Levels matter since unusually low early figures mostly rise and unusually high ones mostly fall.
+A table's own ratio is averaged with that of all tables, which counts as ``PRIOR_ROWS`` rows, so
+thin tables lean on the others.
+
+Everything is grouped aggregates and equi-joins on (table, lag, level) or the row key. The
+learned ratios are few: lags are bounded by the look-back, levels by the logarithm.
 """
 
 from __future__ import annotations
@@ -27,136 +27,94 @@ from unifeed.specs import CAMPAIGN
 
 KEY = ["source_table", "date", "campaign_id", "campaign_name"]
 RUNTIME = "_feed_batch_runtime"
+PRIOR_ROWS = 20
 
 
 def conversion_versions(flat: DataFrame) -> DataFrame:
-    """Per report row and load: summed conversions and the load lag in days."""
-    return (flat.where(F.col(RUNTIME).isNotNull() & F.col("date").isNotNull())
+    """Per report row and load: summed conversions and the lag in days. Exact repeats count once."""
+    return (flat.where(F.col(RUNTIME).isNotNull() & F.col("date").isNotNull()).distinct()
             .groupBy(*KEY, RUNTIME)
             .agg(F.sum("conversions").alias("conversions"))
             .withColumn("lag_days",
                         F.datediff(utc_date_of_millis(RUNTIME), F.col("date")).cast("int")))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per report row: its latest load's lag and conversions."""
+def latest_versions(versions: DataFrame, settle_days: int) -> DataFrame:
+    """Per report row: its latest load's lag and conversions, and whether they are final.
+
+    A table's look-back is the longest lag it was loaded at, ``settle_days`` at most.
+    """
     latest = F.max_by(F.struct("lag_days", "conversions"), RUNTIME)
-    return (versions.groupBy(*KEY).agg(latest.alias("_l"))
+    tables = versions.groupBy("source_table").agg(
+        F.max("date").alias("_newest"),
+        F.least(F.lit(settle_days), F.max("lag_days")).alias("_lookback"))
+    return (versions.groupBy(*KEY).agg(latest.alias("_l")).join(tables, "source_table")
             .select(*KEY, F.col("_l.lag_days").alias("latest_lag"),
-                    F.col("_l.conversions").alias("latest_conversions")))
+                    F.col("_l.conversions").alias("latest_conversions"),
+                    (F.greatest(F.datediff("_newest", "date"), F.col("_l.lag_days"))
+                     >= F.col("_lookback")).alias("settled")))
 
 
-def _join_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in KEY],
-                     *[c for c in right.columns if c not in KEY])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in KEY])
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in KEY])
+def early_loads(versions: DataFrame, latest: DataFrame) -> DataFrame:
+    """The loads before the last one of every settled row, beside its final conversions."""
+    final = (latest.where(F.col("settled") & F.col("latest_conversions").isNotNull())
+             .select(*[F.col(k).alias(f"_r_{k}") for k in KEY], "latest_lag", "latest_conversions"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in KEY])
+    return (versions.where(F.col("conversions").isNotNull()).join(final, same)
+            .where(F.col("lag_days") < F.col("latest_lag")).drop(*[f"_r_{k}" for k in KEY]))
 
 
-def settlement_curve(versions: DataFrame, latest: DataFrame, settle_days: int,
-                     min_support: int = 10) -> DataFrame:
-    """Per table and lag, the least-squares line from early to final conversions.
+def with_forecast(rows: DataFrame, early: DataFrame) -> DataFrame:
+    """``rows`` (source_table, lag_days, conversions) with growth and forecast learned from ``early``.
 
-    Fitted on settled rows only, from sums that combine on the map side (count, sums of x,
-    y, x*x and x*y). ``share`` is total early over total final, for reading the curve.
+    Where nothing was learned, as for rows without conversions, the latest figure stands.
     """
-    settled = latest.where((F.col("latest_lag") >= settle_days)
-                           & F.col("latest_conversions").isNotNull())
-    early = _join_key(versions.where(F.col("conversions").isNotNull()
-                                     & (F.col("lag_days") < settle_days)), settled, "inner")
-    return _select(_fit(early.groupBy("source_table", "lag_days"), min_support), early,
-                   ["source_table", "lag_days"])
-
-
-def _select(fitted: DataFrame, early: DataFrame, by: list) -> DataFrame:
-    """Keep a line only where its error on the rows it was fitted on beats the naive guess
-    (the latest figure is final); elsewhere the slope is NULL and the forecast is naive."""
-    x, y = F.col("conversions"), F.col("latest_conversions")
-    scored = early.join(fitted.select(*by, "slope", "intercept"), on=by, how="inner")
-    errors = (scored.groupBy(*by)
-              .agg(F.avg(F.abs(_predict(x, F.col("slope"), F.col("intercept")) - y))
-                   .alias("model_error"),
-                   F.avg(F.abs(x - y)).alias("naive_error")))
-    better = F.col("model_error") < F.col("naive_error")
-    return (fitted.join(errors, on=by, how="left")
-            .withColumn("slope", F.when(better, F.col("slope")))
-            .withColumn("intercept", F.when(better, F.col("intercept"))))
-
-
-def _fit(grouped, min_support: int) -> DataFrame:
-    x, y = F.col("conversions"), F.col("latest_conversions")
-    fitted = grouped.agg(F.count(F.lit(1)).alias("support"), F.sum(x).alias("sx"),
-                         F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-                         F.sum(x * y).alias("sxy"))
-    n = F.col("support").cast("double")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((denom > 0) & (F.col("support") >= min_support),
-                   (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    return (fitted.withColumn("slope", slope)
-            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / n)
-            .withColumn("share", F.try_divide(F.col("sx"), F.col("sy"))))
-
-
-def _predict(x, slope, intercept) -> F.Column:
-    return F.when(slope.isNotNull(), intercept + slope * x).otherwise(x)
+    level = F.when(F.col("conversions") > 0, F.floor(F.log2("conversions")))
+    seen = (early.where(F.col("conversions") > 0).withColumn("level", level)
+            .withColumn("ratio", F.col("latest_conversions") / F.col("conversions")))
+    middle = F.percentile_approx("ratio", 0.5)
+    of_table = seen.groupBy("source_table", "lag_days", "level").agg(
+        middle.alias("_own"), F.count(F.lit(1)).alias("_n"))
+    of_all = seen.groupBy("lag_days", "level").agg(middle.alias("_all"))
+    blended = ((F.col("_n") * F.col("_own") + PRIOR_ROWS * F.col("_all"))
+               / (F.col("_n") + PRIOR_ROWS))
+    return (rows.withColumn("level", level)
+            .join(of_table, ["source_table", "lag_days", "level"], "left")
+            .join(of_all, ["lag_days", "level"], "left")
+            .withColumn("growth", F.coalesce(blended, F.col("_all"), F.lit(1.0)))
+            .withColumn("forecast_conversions", F.col("conversions") * F.col("growth"))
+            .drop("level", "_own", "_n", "_all"))
 
 
 def forecast_final_conversions(flat: DataFrame, settle_days: int = 30) -> DataFrame:
-    """Forecast of the final conversions of every unsettled report row."""
+    """Forecast of the final conversions of every report row that later loads may still restate.
+
+    ``settled_share`` is the share of the final conversions expected to be in already.
+    """
     versions = conversion_versions(flat)
-    latest = latest_versions(versions)
-    curve = settlement_curve(versions, latest, settle_days)
-    settled = latest.where((F.col("latest_lag") >= settle_days)
-                           & F.col("latest_conversions").isNotNull())
-    early = _join_key(versions.where(F.col("conversions").isNotNull()
-                                     & (F.col("lag_days") < settle_days)), settled, "inner")
-    overall = (_select(_fit(early.groupBy("lag_days"), 10), early, ["lag_days"])
-               .select(F.col("lag_days").alias("_all_lag"), F.col("slope").alias("_all_slope"),
-                       F.col("intercept").alias("_all_intercept")))
-    recent = latest.where(F.col("latest_lag") < settle_days)
-    table_fit = curve.select(F.col("source_table").alias("_c_table"),
-                             F.col("lag_days").alias("_c_lag"), "slope", "intercept", "share",
-                             "model_error")
-    out = (recent.join(table_fit, (F.col("source_table") == F.col("_c_table"))
-                       & (F.col("latest_lag") == F.col("_c_lag")), "left")
-           .join(overall, F.col("latest_lag") == F.col("_all_lag"), "left"))
-    use_table = F.col("model_error").isNotNull()
-    slope = F.when(use_table, F.col("slope")).otherwise(F.col("_all_slope"))
-    intercept = F.when(use_table, F.col("intercept")).otherwise(F.col("_all_intercept"))
-    return out.select(
-        *KEY, F.col("latest_lag").alias("lag_days"),
-        F.col("latest_conversions").alias("observed_conversions"),
-        F.col("share").alias("settled_share"),
-        _predict(F.col("latest_conversions"), slope, intercept).alias("forecast_conversions"))
+    latest = latest_versions(versions, settle_days)
+    recent = latest.where(~F.col("settled")).select(
+        *KEY, F.col("latest_lag").alias("lag_days"), F.col("latest_conversions").alias("conversions"))
+    return with_forecast(recent, early_loads(versions, latest)).select(
+        *KEY, "lag_days", F.col("conversions").alias("observed_conversions"),
+        F.try_divide(F.lit(1.0), F.col("growth")).alias("settled_share"), "forecast_conversions")
 
 
 def backtest(flat: DataFrame, settle_days: int = 30, holdout_buckets: int = 5) -> DataFrame:
-    """Held-out error of the forecast against settled truth.
+    """Held-out error of the served forecast against settled truth.
 
-    Settled rows are split by a hash of their key: one bucket is held out, the lines are fitted
-    on the others, and each held-out row's early loads are forecast. Returns the mean absolute
+    Settled rows are split by a hash of their key. One bucket is held out, the growth is learned
+    from the others, and each held-out row's early loads are forecast. Returns the mean absolute
     error of the forecast and of the naive "latest figure is final" guess.
     """
     versions = conversion_versions(flat)
-    latest = latest_versions(versions)
-    bucket = F.pmod(F.xxhash64(*KEY), F.lit(holdout_buckets))
-    held = latest.withColumn("_held", bucket == 0)
-    train_latest = held.where(~F.col("_held")).drop("_held")
-    test_latest = held.where(F.col("_held") & (F.col("latest_lag") >= settle_days)
-                             & F.col("latest_conversions").isNotNull()).drop("_held")
-    curve = settlement_curve(_join_key(versions, train_latest.select(*KEY), "left_semi"),
-                             train_latest, settle_days)
-    early = _join_key(versions.where(F.col("conversions").isNotNull()
-                                     & (F.col("lag_days") < settle_days)), test_latest, "inner")
-    scored = early.join(curve.select(F.col("source_table").alias("_t"), F.col("lag_days").alias("_g"),
-                                     "slope", "intercept"),
-                        (F.col("source_table") == F.col("_t")) & (F.col("lag_days") == F.col("_g")),
-                        "left")
-    forecast = _predict(F.col("conversions"), F.col("slope"), F.col("intercept"))
-    return scored.agg(
+    early = early_loads(versions, latest_versions(versions, settle_days))
+    held = F.pmod(F.xxhash64(*KEY), F.lit(holdout_buckets)) == 0
+    final = F.col("latest_conversions")
+    return with_forecast(early.where(held), early.where(~held)).agg(
         F.count(F.lit(1)).alias("cases"),
-        F.avg(F.abs(forecast - F.col("latest_conversions"))).alias("forecast_mae"),
-        F.avg(F.abs(F.col("conversions") - F.col("latest_conversions"))).alias("naive_mae"))
+        F.avg(F.abs(F.col("forecast_conversions") - final)).alias("forecast_mae"),
+        F.avg(F.abs(F.col("conversions") - final)).alias("naive_mae"))
 
 
 def conversion_settlement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ merged content of every touched date, records the staged run in a log, and only
 staged partitions into the target with a dynamic partition overwrite. If the swap stops midway,
 the next run finds the staged run in the log and finishes the swap from the staged files, so
 the cutoff is not recomputed from a half-merged target and the result equals one
-uninterrupted run. Staging folders and the log start with ``_`` and are ignored by readers.
+uninterrupted run. Staging folders and the log start with ``_`` and are ignored by readers. A run
+removes its staging once it is done; that of a stopped run stays, also after the next run
+finished it.
 """
 
 from __future__ import annotations
@@ -200,6 +202,12 @@ def finish_pending(spark: SparkSession, path: str, layout: Layout, groups: int =
     return {"run_id": run["run_id"], "cutoff": run["cutoff"], "dates": dates}
 
 
+def _drop_staging(spark: SparkSession, path: str, run_id: str) -> None:
+    """Remove the staging folder of a finished run; only for runs that the caller started itself."""
+    staging = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{MERGE_DIR}/{run_id}")
+    staging.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staging, True)
+
+
 def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layout: Layout,
                        dates: list, cutoff=None, groups: int = 1,
                        stop_after: int | None = None, run_id: str | None = None) -> dict:
@@ -209,6 +217,7 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
     staging folder and logged before any partition of the table changes; see
     :func:`finish_pending` for the restart.
     """
+    started_here = run_id is None
     run_id = run_id or uuid.uuid4().hex[:16]
     if dates:
         (_clustered_by(content.select(*layout.columns), layout.cluster_by, layout.partition_by)
@@ -218,6 +227,8 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
     if dates:
         _swap(spark, path, layout, run_id, dates, groups, stop_after)
     _append_log(spark, path, run_id, "done", cutoff, dates)
+    if started_here:
+        _drop_staging(spark, path, run_id)
     return {"run_id": run_id, "cutoff": cutoff, "dates": dates}
 
 
@@ -276,5 +287,7 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, spec: Report
     dates = touched_dates(staged_new)
     touched = read_target(spark, path, spec, encoding).where(_date_filter(dates))
     merged = merged_partitions(touched, staged_new, spec.merge_key, null_safe)
-    return replace_partitions(spark, merged, path, layout, dates, cutoff, groups, stop_after,
+    done = replace_partitions(spark, merged, path, layout, dates, cutoff, groups, stop_after,
                               run_id=run_id)
+    _drop_staging(spark, path, run_id)
+    return done
