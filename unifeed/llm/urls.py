@@ -5,7 +5,9 @@ and whose path starts the URL's path. Every other URL takes its host's verdict.
 hosts with allowed pages and follows links; distrust starts at hosts with blocked pages and
 follows links backwards, since a site that links to bad sites is suspect. Both are personalised
 PageRank over host edges: hyperlinks between pages, and a tie between a host and its parent
-domain, which the same owner runs. Everything is DataFrame expressions.
+domain, which the same owner runs. Scores fall with every link, but a host is judged by the ratio of
+its two scores, so they are worked out until they stand still for the farthest hosts as well.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 1e-6  # share of its score by which no host may still change
+ROUNDS = 8  # between two writes of the scores
+LEAST = 1e-300  # below this, doubles lose their precision
 BLOCK_ABOVE = 0.75
 
 
@@ -70,19 +74,28 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return pairs.join(total, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, source: str, target: str) -> DataFrame:
-    """Personalised PageRank (host, score) from ``seeds`` (host, seed) along the edges.
+def spread(flows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Personalised PageRank (kind, host, score) from ``seeds`` (kind, host, seed).
 
-    ``source`` and ``target`` name the edge ends, so the same edges serve both directions.
+    ``flows`` (kind, host, target, weight) say where each kind of score goes. Scores only grow from
+    round to round; the last round is the one after which none grows by more than TOLERANCE.
     """
-    rank = seeds.select("host", F.col("seed").alias("score"))
-    for _ in range(ROUNDS):
-        moved = (edges.join(rank, edges[source] == rank["host"])
-                 .select(F.col(target).alias("host"),
-                         (F.col("score") * F.col("weight") * DAMPING).alias("score")))
-        rank = (moved.unionByName(seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("score")))
-                .groupBy("host").agg(F.sum("score").alias("score")))
-    return rank
+    start = seeds.where("seed > 0").select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
+    rank = start = written(start, "seeds")
+    while True:
+        new = rank
+        for _ in range(ROUNDS):
+            moved = flows.join(new, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"),
+                (F.col("score") * F.col("weight") * DAMPING).alias("score"))
+            new = (moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+                   .where(F.col("score") > LEAST))
+        new = written(new, "host-scores")
+        before = rank.select("kind", "host", F.col("score").alias("before"))
+        grown = F.col("score") - F.coalesce("before", F.lit(0.0)) > TOLERANCE * F.col("score")
+        if new.join(before, ["kind", "host"], "left").where(grown).isEmpty():
+            return new
+        rank = new
 
 
 def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -99,15 +112,16 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         F.avg(F.when(F.col("match.verdict") == "allow", 1.0).otherwise(0.0)).alias("allowed"),
         F.avg(F.when(F.col("match.verdict") == "block", 1.0).otherwise(0.0)).alias("blocked")),
         "hosts")
-    backwards = edges.groupBy("dst").agg(F.sum("weight").alias("total")).join(edges, "dst").select(
-        "src", "dst", (F.col("weight") / F.col("total")).alias("weight"))
-    trust = spread(edges, hosts.select("host", F.col("allowed").alias("seed")), "src", "dst")
-    distrust = spread(backwards, hosts.select("host", F.col("blocked").alias("seed")), "dst", "src")
-    scores = (trust.withColumnRenamed("score", "trust")
-              .join(distrust.withColumnRenamed("score", "distrust"), "host", "full")
-              .select("host", (F.coalesce("distrust", F.lit(0.0))
-                               / (F.coalesce("trust", F.lit(0.0)) + F.coalesce("distrust", F.lit(0.0))
-                                  + F.lit(1e-9))).alias("distrust")))
+    backwards = edges.groupBy("dst").agg(F.sum("weight").alias("total")).join(edges, "dst")
+    flows = written(
+        edges.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("target"), "weight")
+        .unionByName(backwards.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"),
+                                      F.col("src").alias("target"), (F.col("weight") / F.col("total")).alias("weight"))),
+        "flows")
+    seeds = (hosts.select(F.lit("trust").alias("kind"), "host", F.col("allowed").alias("seed"))
+             .unionByName(hosts.select(F.lit("distrust").alias("kind"), "host", F.col("blocked").alias("seed"))))
+    distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0))
+    scores = spread(flows, seeds).groupBy("host").agg((distrust / F.sum("score")).alias("distrust"))
     return (judged.drop("html").join(scores, "host", "left")
             .select("page_id", "host", "path", F.col("match.rule").alias("rule"),
                     F.coalesce("match.verdict", F.when(F.col("distrust") > BLOCK_ABOVE, "block")
