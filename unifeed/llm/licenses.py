@@ -1,9 +1,9 @@
 """Licence notices in documents, found through their rarest words.
 
-A notice template is indexed by word and position. For each document the template's words that
-are rarest in the corpus are looked up first; the places where they stand must agree on where
-the notice would begin, and a mandatory key phrase must stand in its place before the notice
-counts. Three plain phrases are counted besides, wherever they stand.
+A notice template is indexed by word and position, and has a key phrase that must stand in its
+place. For each document the key phrase's word that is rarest in the corpus is looked up. Every
+place where it stands proposes where the notice would begin; the key phrase and the share of the
+notice found there decide. Three plain phrases are counted besides, wherever they stand.
 """
 
 from __future__ import annotations
@@ -41,7 +41,6 @@ NOTICES = (
      "mozilla public license"),
     ("reserved", "all rights reserved", "all rights reserved"),
 )
-RARE_WORDS = 3
 MIN_SCORE = 0.6
 
 _WORD = bytes(c if 48 <= c < 58 or 97 <= c < 123 or c > 127 else c + 32 if 65 <= c < 91 else 32
@@ -66,14 +65,14 @@ def places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 class NoticeIndex:
-    """Notice templates with the weight of each word and the order to look the words up."""
+    """Notice templates with the weight of each word and the word to look up."""
 
     def __init__(self, notices, documents_with: dict[bytes, int], n_docs: int):
         self.templates = []
         for label, notice, key in notices:
             words, key_words = notice.encode().split(), key.encode().split()
             idf = {w: math.log((n_docs + 1) / (documents_with.get(w, 0) + 0.5)) for w in words}
-            rarest = sorted(set(words), key=lambda w: (-idf[w], w))
+            rarest = min(key_words, key=lambda w: (-idf[w], w))
             self.templates.append((label, words, key_words, places(words, key_words)[0], idf,
                                    rarest))
 
@@ -83,16 +82,12 @@ class NoticeIndex:
         for label, notice, key, key_at, idf, rarest in self.templates:
             if not present.issuperset(key):
                 continue
-            starts: Counter[int] = Counter()
-            lookup = [w for w in rarest if w in present][:RARE_WORDS]
-            for word in lookup:
-                offsets = [i for i, w in enumerate(notice) if w == word]
-                starts.update({p - o for p in places(words, [word]) for o in offsets})
             total = sum(idf[w] for w in notice)
-            for start, agreeing in starts.items():
-                at = start + key_at
-                if agreeing < len(lookup) or at < 0 or words[at:at + len(key)] != key:
+            for place in places(words, [rarest]):
+                at = place - key.index(rarest)
+                if at < 0 or words[at:at + len(key)] != key:
                     continue
+                start = at - key_at
                 here = sum(idf[w] for i, w in enumerate(notice)
                            if 0 <= start + i < len(words) and words[start + i] == w)
                 score = min(1.0, here / total) if total > 0 else 1.0
