@@ -192,25 +192,29 @@ PLAUSIBLE = (f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb) and 9 * ("
 
 
 def sketched(profiles: DataFrame, side: str, *more: str) -> DataFrame:
-    """Size and sketch of each document under the names of one side of a pair."""
-    return (profiles.select(F.col("doc_id").alias(side), F.col("n_shingles").alias("n" + side),
-                            F.col("sketch").alias("s" + side), *more).dropDuplicates([side]))
+    """Size and sketch of each document under the names of one side of a pair.
+
+    A doc_id that repeats with different texts has a row for each of them, told apart by ``d``.
+    """
+    return (profiles.select(F.col("doc_id").alias(side), F.xxhash64("digest").alias("d" + side),
+                            F.col("n_shingles").alias("n" + side), F.col("sketch").alias("s" + side), *more)
+            .dropDuplicates([side, "d" + side]))
 
 
 def plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Distinct pairs whose sizes and bit sketches allow a similarity of 0.8, with their count.
+    """Pairs whose sizes and bit sketches allow a similarity of 0.8, with their count.
 
-    Sizes are compared first, so that the wide sketches travel with few pairs.
+    Sizes are compared first, so that the wide sketches travel with few pairs. A pair comes once for
+    each two texts of its documents that may be similar.
     """
-    size = lambda s: sketched(profiles, s).select(s, "n" + s)
+    size = lambda s: sketched(profiles, s).select(s, "d" + s, "n" + s)
     alike = (pairs.groupBy("a", "b").agg(F.count("*").alias("met"))
              .join(size("a"), "a").join(size("b"), "b")
-             .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)").select("a", "b", "met"))
-    alike = (alike.join(sketched(profiles, "a"), "a").join(sketched(profiles, "b"), "b")
-             .where(PLAUSIBLE).select("a", "b", "met"))
+             .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)").select("a", "b", "da", "db", "met"))
+    alike = (alike.join(sketched(profiles, "a"), ["a", "da"]).join(sketched(profiles, "b"), ["b", "db"])
+             .where(PLAUSIBLE).select("a", "b", "da", "db", "met"))
     long = profiles.where(F.size("fine") > 0)
-    fine = lambda s: (long.select(F.col("doc_id").alias(s), F.col("n_shingles").alias("n" + s),
-                                  F.col("fine").alias("f" + s)).dropDuplicates([s]))
+    fine = lambda s: sketched(long, s, F.col("fine").alias("f" + s)).drop("s" + s)
 
     def closer(columns):
         for a, b, met, na, nb, fa, fb in zip(*(columns[c] for c in (
@@ -218,7 +222,7 @@ def plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
             if fa is None or fb is None or 9 * differing_bits(fa, fb) <= na + nb:
                 yield a, b, met
 
-    return map_rows(alike.join(fine("a"), "a", "left").join(fine("b"), "b", "left"), closer,
+    return map_rows(alike.join(fine("a"), ["a", "da"], "left").join(fine("b"), ["b", "db"], "left"), closer,
                     "a bigint, b bigint, met bigint", texts="")
 
 
@@ -231,7 +235,7 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         for a, b, one, two in zip(*(columns[c] for c in ("a", "b", "ta", "tb"))):
             one, two = items(one), items(two.encode())
             both = len(np.intersect1d(one, two, assume_unique=True))
-            if 100 * both >= PERCENT * (len(one) + len(two) - both):
+            if both and 100 * both >= PERCENT * (len(one) + len(two) - both):
                 yield a, b
 
     return map_rows(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b"), compare,
@@ -297,7 +301,7 @@ def near_duplicates(docs: DataFrame, crowd: int = CROWDED) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = set_profiles(docs)
-    known = docs.where("doc_id is not null")
+    known = docs.where("doc_id is not null and text is not null")
     filled = profiles.where("n_shingles > 0 and doc_id is not null")
     pairs = written(bucket_pairs(bucket_rows(known, common_shingles(profiles)), crowd), "pairs")
     likely = written(plausible(pairs, filled), "likely-pairs")
