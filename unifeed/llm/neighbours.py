@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by largest inner product, with one graph per shard.
 
-Vectors are dealt to shards of bounded size. In each shard greedy searches propose neighbours
+Vectors are dealt by length to shards of bounded size. In each shard greedy searches propose neighbours
 for every vector, and pruning with a relaxed distance keeps the few that point in different
 directions. A query walks each shard's graph with a beam, and the shards' best are merged. An
-added coordinate makes the largest inner product the smallest distance. Equal vectors are
+added coordinate makes the largest inner product the smallest distance; it is as large as the
+longest vector of the shard, which would drown the others if it were much longer. Equal vectors are
 indexed once, with the smallest ids that carry them, so a vector that a third of all rows
 repeat neither crowds the graph nor hides ties.
 """
@@ -19,6 +20,7 @@ from unifeed.llm.text import arrow_schema, documents, written
 
 SHARDS = 8  # at least; more once a shard would exceed SHARD_ROWS
 SHARD_ROWS = 200_000
+BAND = 4  # vectors of one shard have largest numbers less than 2**BAND times apart
 QUERY_ROWS = 50_000  # queries that one task answers at a time
 DEGREE = 24
 BUILD_BEAM = 40
@@ -137,29 +139,47 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (sizes["n"] if sizes else 0))
 
 
+def lifted(points: np.ndarray) -> np.ndarray:
+    """A shard's vectors, scaled alike, with the coordinate that makes them equally long."""
+    points = points / np.abs(points).max()
+    square = np.einsum("nd,nd->n", points, points)
+    return np.c_[points, np.sqrt(square.max() - square)]
+
+
+def dealt(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with their shard: bands of like length, each cut into as many shards as it needs.
+
+    One row per band reaches the driver; doubles have room for a few hundred bands.
+    """
+    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x)))
+    vectors = written(vectors.withColumn("band", F.floor(F.log2(largest) / BAND).cast("int")), "vectors")
+    bands, first = vectors.groupBy("band").agg(F.count("*").alias("n")).orderBy("band").collect(), 0
+    rows, n = [], sum(b["n"] for b in bands)
+    for b in bands:
+        shards = max(-(-SHARDS * b["n"] // n), -(-b["n"] // SHARD_ROWS))
+        rows.append((b["band"], first, shards))
+        first += shards
+    bands = vectors.sparkSession.createDataFrame(rows, "band int, first int, shards int")
+    shard = F.col("first") + F.pmod(F.xxhash64(F.col("ids")[0]), "shards")
+    return (vectors.join(F.broadcast(bands), "band").withColumn("shard", shard.cast("int"))
+            .drop("band", "first", "shards"))
+
+
 def build_graphs(vectors: DataFrame, k: int) -> DataFrame:
     """One row per distinct vector: shard, place, embedding, its smallest ids, neighbours' places."""
     rank = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = (vectors.distinct().withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k + 1)
                 .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    distinct = written(distinct, "vectors")
-    square = F.aggregate("embedding", F.lit(0.0), lambda t, x: t + x * x)
-    n, most = distinct.agg(F.count("*"), F.max(square)).first()
-    shards = max(SHARDS, -(-n // SHARD_ROWS))
     schema = ("shard int, place int, embedding array<double>, ids array<bigint>, edges array<int>")
     target = arrow_schema(vectors.sparkSession, schema)
 
     def build(table: pa.Table) -> pa.Table:
-        points = matrix(table.column("embedding"), float)
-        lift = np.sqrt(np.maximum(0, most - np.einsum("nd,nd->n", points, points)))
-        graph = Graph(np.c_[points, lift].astype(np.float32))
-        return pa.table([table.column("shard"), pa.array(np.arange(len(points), dtype=np.int32)),
+        graph = Graph(lifted(matrix(table.column("embedding"), float)))
+        return pa.table([table.column("shard"), pa.array(np.arange(table.num_rows, dtype=np.int32)),
                          table.column("embedding"), table.column("ids"),
                          pa.array(list(graph.edges.astype(np.int32)))], names=target.names).cast(target)
 
-    shard = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int")
-    return written(distinct.withColumn("shard", shard).groupBy("shard").applyInArrow(build, schema),
-                   "graphs")
+    return written(dealt(distinct).groupBy("shard").applyInArrow(build, schema), "graphs")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -184,13 +204,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
             return target.empty_table()
         shard = shard.sort_by("place")
         points, wanted = matrix(shard.column("embedding"), float), matrix(asked.column("query"), float)
-        square = np.einsum("nd,nd->n", points, points)
-        lift = np.sqrt(np.maximum(0, square.max() - square))
-        graph = Graph(np.c_[points, lift].astype(np.float32), matrix(shard.column("edges"), int))
+        graph = Graph(lifted(points), matrix(shard.column("edges"), int))
         rows, places, scores = [], [], []
         for start in range(0, len(wanted), STEP):
             part = wanted[start:start + STEP]
-            found = graph.search(np.c_[part, np.zeros(len(part))].astype(np.float32), QUERY_BEAM)
+            scaled = part / np.abs(part).max(axis=1, keepdims=True)
+            found = graph.search(np.c_[scaled, np.zeros(len(part))], QUERY_BEAM)
             score = np.matmul(points[found], part[:, :, None])[:, :, 0]
             score[found < 0] = -np.inf
             best = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
