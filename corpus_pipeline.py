@@ -28,13 +28,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them, in its order."""
     return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.tokenize(docs, bpe.read_vocabulary())
+    """Token ids of every document, with its slot in the mix."""
+    return bpe.tokenize(docs, bpe.read_vocabulary(), keep=("slot",))
 
 
 STAGES = [

@@ -207,26 +207,29 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, specification: bytes, columns: str, make) -> DataFrame:
+def encode_documents(docs: DataFrame, specification: bytes, columns: str, make,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows ``make(doc_id, ids, encoder)`` for every document; a null text encodes as empty.
 
-    ``ids`` are little-endian uint32. The tokenizer file, a few megabytes whatever the corpus,
+    ``ids`` are little-endian uint32. Columns named in ``keep`` follow unchanged. The tokenizer file, a few megabytes whatever the corpus,
     is broadcast, so executors need no copy of their own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(specification)
 
     def run(rows):
         own = encoder(shared.value)
-        for doc_id, text in zip(rows["doc_id"], rows["text"]):
-            yield make(doc_id, own.encode(text), own)
+        for doc_id, text, *kept in zip(rows["doc_id"], rows["text"], *(rows[c] for c in keep)):
+            yield *make(doc_id, own.encode(text), own), *kept
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), run, columns)
+    types = dict(docs.dtypes)
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text", *keep), run,
+                    ", ".join([columns, *(f"{c} {types[c]}" for c in keep)]))
 
 
-def tokenize(docs: DataFrame, specification: bytes) -> DataFrame:
-    """doc_id and its token ids in order, one row per input row."""
+def tokenize(docs: DataFrame, specification: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, its token ids in order and the columns to ``keep``, one row per input row."""
     return encode_documents(docs, specification, "doc_id bigint, ids array<int>",
-                            lambda doc_id, ids, own: (doc_id, np.frombuffer(ids, "<i4")))
+                            lambda doc_id, ids, own: (doc_id, np.frombuffer(ids, "<i4")), keep)
 
 
 def detokenize(tokens: DataFrame, specification: bytes) -> DataFrame:

@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unifeed.llm.text import documents, written
@@ -94,11 +94,12 @@ def schedule(sources: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     return ranked.unionByName(late)
 
 
-def sized(docs: DataFrame) -> DataFrame:
+def sized(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """row, doc_id, source and size in words of every document; a null text has none."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    return written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
-                               words.cast("long").alias("size")), "sizes")
+    row = F.monotonically_increasing_id() if row is None else row
+    return written(docs.select(row.alias("row"), "doc_id", "source", words.cast("long").alias("size")),
+                   "sizes")
 
 
 def on_lines(sizes: DataFrame, sources: DataFrame) -> DataFrame:
@@ -117,15 +118,19 @@ def on_lines(sizes: DataFrame, sources: DataFrame) -> DataFrame:
             .withColumn("start", F.col("inside") + F.col("before")).drop("inside", "before"))
 
 
+def copies(placed: DataFrame) -> DataFrame:
+    """Each time a document is taken: its round, and the words [first, last) of its source's line."""
+    first = F.col("start") + F.col("round") * F.col("source_size")
+    return (placed.where("size > 0")
+            .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
+            .withColumn("first", first).withColumn("last", F.least(first + F.col("size"), "words"))
+            .where("first < last"))
+
+
 def mix(placed: DataFrame, slots: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself: slot, row, round, and the document's words [from_word, to_word) it takes."""
-    first = F.col("start") + F.col("round") * F.col("source_size")
-    pieces = (placed.where("size > 0")
-              .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
-              .withColumn("first", first).withColumn("last", F.least(first + F.col("size"), "words"))
-              .where("first < last")
-              .withColumn("block", F.explode(F.sequence(
-                  F.floor(F.col("first") / block), F.floor((F.col("last") - 1) / block)))))
+    pieces = copies(placed).withColumn("block", F.explode(F.sequence(
+        F.floor(F.col("first") / block), F.floor((F.col("last") - 1) / block))))
     return (pieces.join(slots, ["part", "block"])
             .select("slot", "row", "round",
                     (F.greatest("first", F.col("block") * block) - F.col("first")).alias("from_word"),
@@ -150,15 +155,24 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix holds them: each row as often as the mix takes its first word."""
-    sizes = sized(docs.select("doc_id", "source", "text"))
-    placed = on_lines(sizes, source_targets(sizes))
-    copies = placed.select("doc_id", F.expr(
-        f"size(filter(sequence(0, {MOST_REPEATS - 1}), r -> start + r * source_size < words))")
-        .alias("copies")).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies.where("copies > 0"), docs["doc_id"].eqNullSafe(F.col("mixed_id")))
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*(docs[c] for c in docs.columns)))
+    """``docs`` as the mix holds them, in its order, with the ``slot`` each copy starts in.
+
+    A copy stands whole where the mix takes its first word, so that texts are not torn apart. Only
+    the last copy of a source ends early, where the source's target is reached. Documents without
+    words take no part.
+    """
+    held = written(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
+    sizes = sized(held, F.col("row"))
+    sources = source_targets(sizes)
+    taken = (copies(on_lines(sizes, sources)).withColumn("block", F.floor(F.col("first") / BLOCK_WORDS))
+             .join(schedule(sources), ["part", "block"])
+             .select("row", "slot", "part", "first", (F.col("last") - F.col("first")).alias("taken"), "size"))
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    start = F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), "")
+    return (held.join(taken, "row")
+            .withColumn("text", F.when(F.col("taken") < F.col("size"), start).otherwise(F.col("text")))
+            .repartitionByRange("slot", "part", "first").sortWithinPartitions("slot", "part", "first")
+            .select(*docs.columns, "slot"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
