@@ -117,7 +117,7 @@ def common_shingles(profiles: DataFrame) -> np.ndarray:
     least = COMMON_SHARE * profiles.count()
     rows = (profiles.select(F.explode("common").alias("c")).groupBy("c.shingle")
             .agg(F.sum("c.n").alias("n")).where(F.col("n") > max(least, 10)).collect())
-    return np.sort(np.array([r["shingle"] for r in rows], np.int64)).view(np.uint64)
+    return np.sort(np.array([r["shingle"] for r in rows], np.int64).view(np.uint64))
 
 
 def bucket_rows(docs: DataFrame, common: np.ndarray) -> DataFrame:
