@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with its slot in the mix."""
-    return bpe.tokenize(docs, bpe.read_vocabulary(), keep=("slot",))
+    """Token ids of every document and the text they decode to, with its slot in the mix."""
+    return bpe.round_trip(docs, bpe.read_vocabulary(), keep=("slot",))
 
 
 STAGES = [

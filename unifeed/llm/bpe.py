@@ -232,6 +232,13 @@ def tokenize(docs: DataFrame, specification: bytes, keep: tuple[str, ...] = ())
                             lambda doc_id, ids, own: (doc_id, np.frombuffer(ids, "<i4")), keep)
 
 
+def round_trip(docs: DataFrame, specification: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What :func:`tokenize` gives, with the text that the ids decode to."""
+    return encode_documents(
+        docs, specification, "doc_id bigint, ids array<int>, text string",
+        lambda doc_id, ids, own: (doc_id, np.frombuffer(ids, "<i4"), own.decode(ids).decode()), keep)
+
+
 def detokenize(tokens: DataFrame, specification: bytes) -> DataFrame:
     """doc_id and text of what :func:`tokenize` gave; null ids decode to an empty text."""
     shared = tokens.sparkSession.sparkContext.broadcast(specification)
