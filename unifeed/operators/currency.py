@@ -76,3 +76,47 @@ def attach_rates(rows: DataFrame, rates: DataFrame | None, check_unique: bool =
                 "exchange_currency_code": F.coalesce(F.col("_rate_from"), F.col("currency_code")),
             })
             .drop("_rate_date", "_rate_from", "_rate_to", "_rate_value"))
+
+
+def usable_rates(rates: DataFrame, base: str = "USD") -> DataFrame:
+    """One rate per day and quoted currency: the greatest finite one above 0 from ``base``."""
+    value = F.col("value")
+    return (load_rates(rates)
+            .where((F.col("from_currency_code") == base) & (value > 0) & ~F.isnan(value)
+                   & (value < float("inf")))
+            .groupBy("date", "to_currency_code").agg(F.max("value").alias("value")))
+
+
+def last_known_rates(rates: DataFrame, days: int, base: str = "USD") -> DataFrame:
+    """(date, to_currency_code, value, rate_date): every day's newest usable rate of that day or the
+    ``days`` before it.
+
+    Each rate is laid out over the days it may serve, so finding the newest one is a grouped
+    maximum and using it an ordinary equality join.
+    """
+    newest = F.max(F.struct(F.col("date").alias("rate_date"), "value")).alias("newest")
+    return (usable_rates(rates, base)
+            .withColumn("for_date", F.explode(F.sequence("date", F.date_add("date", days))))
+            .groupBy(F.col("for_date").alias("date"), "to_currency_code").agg(newest)
+            .select("date", "to_currency_code", "newest.value", "newest.rate_date"))
+
+
+def attach_last_rates(rows: DataFrame, rates: DataFrame | None, days: int,
+                      base: str = "USD") -> DataFrame:
+    """As :func:`attach_rates`, but a day without a rate takes the last known one.
+
+    ``rate_date`` is the day the rate comes from. There is one output row per input row: without a
+    usable rate it is 1.0, the row's own currency and NULL.
+    """
+    if rates is None:
+        return attach_rates(rows, None).withColumn("rate_date", F.lit(None).cast("date"))
+    known = last_known_rates(rates, days, base).select(
+        F.col("date").alias("_on"), F.col("to_currency_code").alias("_to"), "value", "rate_date")
+    return (rows.join(known, (F.col("date") == F.col("_on")) & (F.col("currency_code") == F.col("_to")),
+                      "left")
+            .withColumns({
+                "exchange_currency_rate": F.coalesce("value", F.lit(1.0)),
+                "exchange_currency_code": F.when(F.col("value").isNotNull(), base)
+                                           .otherwise(F.col("currency_code")),
+            })
+            .drop("_on", "_to", "value"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from unifeed.operators.currency import usable_rates
 from unifeed.operators.flatten import unnest_child_outer, unnest_outer
 from unifeed.plans.inputs import flat_rows, month_of, report_rows, zero_if_null
 from unifeed.functions.columns import store_country, tag_columns
-from unifeed.plans.reports import family_feed, newest_rows
+from unifeed.plans.reports import BuildOptions, build_report, family_feed, newest_rows
 from unifeed.sources.catalog import RAW_NAMESPACES, restrict_to_family
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import CAMPAIGN, NATIVE, SHOPPING
@@ -51,6 +52,35 @@ def store_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_spend(report_rows(Warehouse(spark, data_dir), CAMPAIGN))
 
 
+def spend_in_base_currency(rows: DataFrame, rates: DataFrame, base: str = "USD") -> DataFrame:
+    """Monthly spend and conversion value per brand and store, converted to ``base`` by daily rates.
+
+    A rate says how many units of the account currency one unit of ``base`` buys. Days without a
+    usable rate keep their amounts in the account currency, as rows of their own.
+    """
+    daily = (rows.groupBy("brand", "store", "date", "currency_code")
+             .agg(F.sum("cost_micros").alias("cost_micros"),
+                  F.sum("conversions_value").alias("conversions_value")))
+    value = F.when(F.col("currency_code") == base, F.lit(1.0)).otherwise(F.col("value"))
+    per_unit = F.coalesce(value, F.lit(1.0))
+    return (daily.join(usable_rates(rates, base).withColumnRenamed("to_currency_code", "currency_code"),
+                       ["date", "currency_code"], "left")
+            .groupBy("brand", "store", month_of("date").alias("month"),
+                     F.when(value.isNotNull(), base).otherwise(F.col("currency_code")).alias("currency"))
+            .agg(F.sum(F.col("cost_micros") / 1_000_000 / per_unit).alias("spend"),
+                 F.sum(F.col("conversions_value") / per_unit).alias("conversions_value")))
+
+
+def spend_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`spend_in_base_currency` in US dollars, from the newest load of each campaign row.
+
+    Exactly one row per table and raw key is taken, so rows that a feed repeats count once.
+    """
+    wh = Warehouse(spark, data_dir)
+    return spend_in_base_currency(build_report(wh, CAMPAIGN, BuildOptions(rates=False, ties="one")),
+                                  wh.rates())
+
+
 def costliest_campaigns(rows: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` campaigns by total cost per brand and store, with their latest name.
 

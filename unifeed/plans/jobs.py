@@ -8,6 +8,7 @@ folder, and returns the stored result as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from unifeed.plans.reports import (BuildOptions, full_load, incremental_load, re
                                    refresh)
 from unifeed.plans.reports import backfill_by_month as backfill_months
 from unifeed.plans.reports import refresh_reports as refresh_reports_into
-from unifeed.sources.sinks import MergeStopped
+from unifeed.sources.sinks import MergeStopped, read_changes
 from unifeed.session import new_work_dir
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import CAMPAIGN, JSON, NATIVE, SHOPPING, ReportSpec
@@ -23,6 +24,8 @@ from unifeed.specs import CAMPAIGN, JSON, NATIVE, SHOPPING, ReportSpec
 # Load time (2025-07-01 00:00 UTC) at which the example incremental jobs take their first
 # snapshot of the feeds before refreshing with everything loaded since.
 FIRST_SNAPSHOT_MS = 1_751_328_000_000
+# Tables created from this day on are unknown to the first snapshot of the onboarding job.
+FIRST_CATALOG = dt.datetime(2024, 11, 5, tzinfo=dt.timezone.utc)
 
 
 def _full(spark: SparkSession, data_dir: str, spec: ReportSpec, **opts) -> DataFrame:
@@ -158,3 +161,29 @@ def shopping_merge_null_keys_unmatched(spark: SparkSession, data_dir: str) -> Da
 def shopping_report_keep_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping table keeping exactly one row per table and raw product key (total order)."""
     return _full(spark, data_dir, SHOPPING, ties="one")
+
+
+def onboard_new_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot load from the tables listed at first, then one refresh that meets new stores' tables.
+
+    The refresh reads recent loads of the known tables and the whole history of the new ones.
+    """
+    path = new_work_dir(spark, CAMPAIGN.output_table)
+    full_load(Warehouse(spark, data_dir, listed_before=FIRST_CATALOG), CAMPAIGN, path,
+              before=FIRST_SNAPSHOT_MS)
+    incremental_load(Warehouse(spark, data_dir), CAMPAIGN, path)
+    return read_target(spark, path, CAMPAIGN, NATIVE)
+
+
+def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign keys that one incremental refresh inserted or changed, with sums before and after."""
+    wh, options = Warehouse(spark, data_dir), BuildOptions(rates=False)
+    path = new_work_dir(spark, CAMPAIGN.output_table)
+    full_load(wh, CAMPAIGN, path, options, before=FIRST_SNAPSHOT_MS)
+    incremental_load(wh, CAMPAIGN, path, options, track_changes=True)
+    return read_changes(spark, path, CAMPAIGN, NATIVE).drop("run_id")
+
+
+def campaign_report_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign table in which days without an exchange rate take that of up to a week before."""
+    return _full(spark, data_dir, replace(CAMPAIGN, last_rate_days=7))

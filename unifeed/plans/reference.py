@@ -45,6 +45,8 @@ STATEMENTS = {
     "quarantine_malformed_json": R.QUARANTINE_MALFORMED_JSON_SQL,
     "campaign_labels_json": R.CAMPAIGN_LABELS_JSON_SQL,
     "label_performance": R.LABEL_PERFORMANCE_SQL,
+    "spend_in_one_currency": R.SPEND_IN_ONE_CURRENCY_SQL,
+    "refresh_change_log": R.REFRESH_CHANGE_LOG_SQL,
 }
 
 # Report jobs whose result a statement states except for the run's ``_last_updated`` stamp.
@@ -66,6 +68,8 @@ REPORT_STATEMENTS = {
     "refresh_rerun_after_stop": R.REFRESH_RERUN_AFTER_STOP_SQL,
     "full_refresh_rebuild": R.FULL_REFRESH_REBUILD_SQL,
     "backfill_by_month": R.BACKFILL_BY_MONTH_SQL,
+    "campaign_report_last_known_rate": R.CAMPAIGN_REPORT_LAST_KNOWN_RATE_SQL,
+    "onboard_new_raw_tables": R.ONBOARD_NEW_RAW_TABLES_SQL,
 }
 
 # Jobs whose floating-point results a statement states up to rounding (rolling deviations,

@@ -961,3 +961,73 @@ FROM ({_NATIVE_FLAT_DATED}) WHERE _feed_batch_runtime IS NOT NULL AND date IS NO
 # Campaign build with the constant brand 'Larkspur Group' and the store from the table name.
 CAMPAIGN_REPORT_DEFAULT_TAGS_SQL = CAMPAIGN_REPORT_FULL_SQL.replace(
     "split_part(k.source_table, '_', 1) AS brand", "'Larkspur Group' AS brand", 1)
+
+
+# ---------------------------------------------------------------------------------------------
+# Exchange rates beyond the exact day, conversion of amounts, and what a refresh changes.
+
+_USABLE_RATES = """
+SELECT date, to_currency_code, max(value) AS value FROM currency_rates
+WHERE from_currency_code = 'USD' AND value > 0 AND isfinite(value) GROUP BY ALL
+"""
+
+_CAMPAIGN_ONE_ROW = f"""
+SELECT * EXCLUDE (campaign_id), coalesce(campaign_id, 0) AS campaign_id FROM ({keep_one_rows(
+    _CAMPAIGN_FAMILY_FLAT, ["source_table", "date", "campaign_id", "campaign_name"], _CAMPAIGN_ORDER)})
+"""
+
+# Monthly spend in US dollars, or in the account currency on days without a rate.
+SPEND_IN_ONE_CURRENCY_SQL = f"""
+SELECT brand, store, month, currency, sum(cost_micros / 1000000 / rate) AS spend,
+       sum(conversions_value / rate) AS conversions_value
+FROM (SELECT split_part(k.source_table, '_', 1) AS brand, split_part(k.source_table, '_', 2) AS store,
+             date_trunc('month', k.date)::DATE AS month, k.cost_micros, k.conversions_value,
+             CASE WHEN k.currency_code = 'USD' OR r.value IS NULL THEN 1.0 ELSE r.value END AS rate,
+             CASE WHEN r.value IS NOT NULL THEN 'USD' ELSE k.currency_code END AS currency
+      FROM ({_CAMPAIGN_ONE_ROW}) k
+      LEFT JOIN ({_USABLE_RATES}) r ON k.date = r.date AND k.currency_code = r.to_currency_code)
+GROUP BY ALL
+"""
+
+# Campaign build in which a day without a rate takes the newest one of the seven days before.
+CAMPAIGN_REPORT_LAST_KNOWN_RATE_SQL = f"""
+SELECT split_part(k.source_table, '_', 1) AS brand, split_part(k.source_table, '_', 2) AS store,
+       CASE WHEN r.date >= k.date - 7 THEN r.value ELSE 1.0 END AS exchange_currency_rate,
+       CASE WHEN r.date >= k.date - 7 THEN 'USD' ELSE k.currency_code END AS exchange_currency_code,
+       CASE WHEN r.date >= k.date - 7 THEN r.date END AS rate_date, {_columns(_CAMPAIGN_OUT)}
+FROM ({CAMPAIGN_KEPT_SQL}) k
+ASOF LEFT JOIN ({_USABLE_RATES}) r ON k.currency_code = r.to_currency_code AND k.date >= r.date
+"""
+
+_KNOWN_AT_FIRST = """(SELECT table_name FROM feed_catalog WHERE created < '2024-11-05'
+    AND table_catalog = 'adwarehouse' AND table_schema = 'raw_feeds')"""
+_CUTOFF = "(SELECT coalesce(max(_feed_batch_runtime) - 2592000000, 0) FROM first_run)"
+_SAME_KEY = " AND ".join(f"n.{k} IS NOT DISTINCT FROM t.{k}" for k in ("date", "campaign_id", "campaign_name"))
+
+# A refresh that meets raw tables listed since the snapshot and loads their whole history.
+ONBOARD_NEW_RAW_TABLES_SQL = f"""
+WITH first_run AS ({_with_rates(_campaign_kept_where(
+    f"f._feed_batch_runtime < 1751328000000 AND f.source_table IN {_KNOWN_AT_FIRST}"), _CAMPAIGN_OUT)}),
+     new_rows AS ({_with_rates(_campaign_kept_where(
+    f"(f._feed_batch_runtime >= {_CUTOFF} OR f.source_table NOT IN {_KNOWN_AT_FIRST})"), _CAMPAIGN_OUT)})
+SELECT * FROM first_run t WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE {_SAME_KEY})
+UNION ALL SELECT * FROM new_rows
+"""
+
+_COMPARED = ", ".join(c for c in ["brand", "store", *_CAMPAIGN_OUT] if not c.startswith("_"))
+_PER_KEY = f"""
+SELECT date, campaign_id, campaign_name, list(row({_COMPARED}) ORDER BY row({_COMPARED})) AS content,
+       sum(clicks)::BIGINT AS clicks, sum(cost_micros)::BIGINT AS cost_micros, sum(conversions) AS conversions
+"""
+
+# Keys whose reported values one incremental refresh changed, with sums before and after.
+REFRESH_CHANGE_LOG_SQL = f"""
+WITH first_run AS ({_no_rates(_campaign_kept_where("f._feed_batch_runtime < 1751328000000"), _CAMPAIGN_OUT)}),
+     new_rows AS ({_no_rates(_campaign_kept_where(f"f._feed_batch_runtime >= {_CUTOFF}"), _CAMPAIGN_OUT)}),
+     t AS ({_PER_KEY} FROM first_run GROUP BY 1, 2, 3), n AS ({_PER_KEY} FROM new_rows GROUP BY 1, 2, 3)
+SELECT n.date, n.campaign_id, n.campaign_name,
+       CASE WHEN t.content IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       t.clicks AS old_clicks, n.clicks AS new_clicks, t.cost_micros AS old_cost_micros,
+       n.cost_micros AS new_cost_micros, t.conversions AS old_conversions, n.conversions AS new_conversions
+FROM n LEFT JOIN t ON {_SAME_KEY} WHERE t.content IS DISTINCT FROM n.content
+"""

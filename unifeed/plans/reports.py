@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unifeed.functions.columns import tag_columns
-from unifeed.operators.currency import attach_rates
+from unifeed.operators.currency import attach_last_rates, attach_rates
 from unifeed.operators.dedup import keep_one, latest_batch
 from unifeed.operators.flatten import flatten, flatten_keys
 from unifeed.operators.quarantine import malformed_cells
 from unifeed.sources.catalog import RAW_NAMESPACES, family_names, restrict_to_family
 from unifeed.sources.feeds import read_feed, read_tables
 from unifeed.sources.sinks import (Layout, finish_pending, fully_loaded, high_water_mark,
-                                   log_full_load, merge_into,
-                                   read_target, target_exists, write_target)
+                                   known_tables, log_full_load, merge_into, read_target,
+                                   target_exists, write_target)
 from unifeed.session import shared_root
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import (BATCH_ID, JSON, LOAD_INPUT, LOOKBACK_MS, NATIVE, RUNTIME, SOURCE,
@@ -60,11 +60,13 @@ class BuildOptions:
 
 
 def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | None = None,
-                before: int | None = None, namespace: tuple[str, str] | None = None) -> DataFrame:
+                before: int | None = None, namespace: tuple[str, str] | None = None,
+                whole: list[str] | None = None) -> DataFrame:
     """Raw rows of the report's family tables, optionally limited by load time.
 
     ``cutoff`` keeps runtimes at or after it (an incremental run), ``before`` keeps runtimes
-    below it (the feed as it stood at that time); either one drops NULL runtimes.
+    below it (the feed as it stood at that time); either one drops NULL runtimes. The cutoff does
+    not apply to the tables named in ``whole``, which one scan reads along with the others.
     """
     namespace = namespace or RAW_NAMESPACES[encoding]
     if wh.raw_tables:
@@ -75,7 +77,8 @@ def family_feed(wh: Warehouse, spec: ReportSpec, encoding: str, cutoff: int | No
         raw = restrict_to_family(raw, wh.catalog(), spec, namespace)
     runtime = F.col(LOAD_INPUT[encoding][RUNTIME])
     if cutoff is not None:
-        raw = raw.where(runtime >= F.lit(cutoff))
+        recent = runtime >= F.lit(cutoff)
+        raw = raw.where(recent | F.col(SOURCE).isin(whole) if whole else recent)
     if before is not None:
         raw = raw.where(runtime < F.lit(before))
     return raw
@@ -119,7 +122,10 @@ def newest_rows(raw: DataFrame, spec: ReportSpec, encoding: str, ties: str = "ke
 def finish_rows(rows: DataFrame, spec: ReportSpec, rates: DataFrame | None,
                 options: BuildOptions) -> DataFrame:
     """Attach rates, name tags and audit columns, in output column order."""
-    out = attach_rates(rows, rates, options.check_unique_rates)
+    if spec.last_rate_days is None:
+        out = attach_rates(rows, rates, options.check_unique_rates)
+    else:
+        out = attach_last_rates(rows, rates, spec.last_rate_days)
     out = out.withColumns(tag_columns(SOURCE, options.brand_position, options.store_position,
                                       options.default_brand, options.default_store))
     out = out.withColumns({
@@ -130,9 +136,13 @@ def finish_rows(rows: DataFrame, spec: ReportSpec, rates: DataFrame | None,
 
 
 def build_report(wh: Warehouse, spec: ReportSpec, options: BuildOptions = BuildOptions(),
-                 cutoff: int | None = None, before: int | None = None) -> DataFrame:
-    """The report's rows (lazy), from the family tables of ``options.encoding``."""
-    raw = family_feed(wh, spec, options.encoding, cutoff, before, options.namespace)
+                 cutoff: int | None = None, before: int | None = None,
+                 whole: list[str] | None = None) -> DataFrame:
+    """The report's rows (lazy), from the family tables of ``options.encoding``.
+
+    See :func:`family_feed` for ``cutoff``, ``before`` and ``whole``.
+    """
+    raw = family_feed(wh, spec, options.encoding, cutoff, before, options.namespace, whole)
     rows = newest_rows(raw, spec, options.encoding, options.ties)
     rates = wh.rates() if options.rates else None
     return finish_rows(rows, spec, rates, options)
@@ -144,12 +154,13 @@ def quarantine_path(target_path: str) -> str:
 
 def write_quarantine(wh: Warehouse, spec: ReportSpec, target_path: str, cutoff=None,
                      before=None, mode: str = "overwrite",
-                     namespace: tuple[str, str] | None = None) -> None:
+                     namespace: tuple[str, str] | None = None,
+                     whole: list[str] | None = None) -> None:
     """Set aside the unparseable JSON cells of the rows a JSON build reads.
 
     Appending skips cells that an earlier run over the same loads has set aside already.
     """
-    raw = family_feed(wh, spec, JSON, cutoff, before, namespace)
+    raw = family_feed(wh, spec, JSON, cutoff, before, namespace, whole)
     cells = malformed_cells(raw, spec.arrays, wh.feed_name(spec, JSON))
     if mode == "append" and target_exists(wh.spark, quarantine_path(target_path)):
         known = wh.spark.read.schema(cells.schema).parquet(quarantine_path(target_path))
@@ -163,7 +174,7 @@ def full_load(wh: Warehouse, spec: ReportSpec, target_path: str,
     write_target(build_report(wh, spec, options, before=before), target_path, spec)
     if options.encoding == JSON:
         write_quarantine(wh, spec, target_path, before=before, namespace=options.namespace)
-    log_full_load(wh.spark, target_path)
+    log_full_load(wh.spark, target_path, family_names(wh.catalog(), spec, options.raw_namespace))
     return read_target(wh.spark, target_path, spec, options.encoding)
 
 
@@ -177,9 +188,13 @@ class RefreshResult:
 def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
                      options: BuildOptions = BuildOptions(), before: int | None = None,
                      lookback_ms: int = LOOKBACK_MS, null_safe: bool = True, groups: int = 1,
-                     stop_after: int | None = None, on_duplicate: str = "replace") -> RefreshResult:
+                     stop_after: int | None = None, on_duplicate: str = "replace",
+                     track_changes: bool = False) -> RefreshResult:
     """One incremental run: cutoff from the target, rebuild of recent loads, key upsert.
 
+    Raw tables that the catalog has listed since the target's last run bring their whole history,
+    not just recent loads. With ``track_changes`` the run also lists the keys it changed.
+
     A run that stopped after staging is finished first, with the cutoff it recorded, instead
     of starting a new one.
     """
@@ -188,13 +203,16 @@ def incremental_load(wh: Warehouse, spec: ReportSpec, target_path: str,
         return RefreshResult("incremental", pending["cutoff"], target_path)
     _, cutoff = high_water_mark(read_target(wh.spark, target_path, spec, options.encoding),
                                 lookback_ms)
+    known = known_tables(wh.spark, target_path)
+    names = family_names(wh.catalog(), spec, options.raw_namespace)
+    added = [] if known is None else sorted(set(names) - known)
     if options.encoding == JSON:  # first, since a stopped merge is finished without a new build
         write_quarantine(wh, spec, target_path, cutoff=cutoff, before=before, mode="append",
-                         namespace=options.namespace)
-    new_rows = build_report(wh, spec, options, cutoff=cutoff, before=before)
+                         namespace=options.namespace, whole=added)
+    new_rows = build_report(wh, spec, options, cutoff=cutoff, before=before, whole=added)
     merge_into(wh.spark, new_rows, target_path, spec, options.encoding, cutoff=cutoff,
                null_safe=null_safe, groups=groups, stop_after=stop_after,
-               on_duplicate=on_duplicate)
+               on_duplicate=on_duplicate, tables=added or None, track_changes=track_changes)
     return RefreshResult("incremental", cutoff, target_path)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from unifeed.specs import RUNTIME, ReportSpec
+from unifeed.specs import LOAD_COLUMNS, RUNTIME, ReportSpec
 
 MERGE_DIR = "_merge"
 MERGE_LOG = "_merge_log"
@@ -37,7 +37,11 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
     T.StructField("cutoff", T.LongType()),
     T.StructField("dates", T.StringType()),
+    T.StructField("tables", T.StringType()),
 ])
+# Columns that say when and by which load or run a row was written, not what it reports.
+_LOAD_FACTS = (*LOAD_COLUMNS, "_last_updated", "_run_id")
+_CHANGE_MEASURES = ("clicks", "cost_micros", "conversions")
 
 
 def _clustered_by(df: DataFrame, cluster_by, partition_by: str = "date") -> DataFrame:
@@ -122,15 +126,32 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _append_log(spark: SparkSession, path: str, run_id: str, state: str, cutoff, dates) -> None:
-    row = (run_id, state, cutoff, json.dumps([None if d is None else d.isoformat() for d in dates]))
+def _append_log(spark: SparkSession, path: str, run_id: str, state: str, cutoff, dates,
+                tables: list[str] | None = None) -> None:
+    row = (run_id, state, cutoff, json.dumps([None if d is None else d.isoformat() for d in dates]),
+           None if tables is None else json.dumps(tables))
     (spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{path}/{MERGE_LOG}"))
 
 
-def log_full_load(spark: SparkSession, path: str) -> None:
-    """Record that the target holds a complete full load. Replacing the target drops the record."""
-    _append_log(spark, path, "full", "full", None, [])
+def log_full_load(spark: SparkSession, path: str, tables: list[str] | None = None) -> None:
+    """Record that the target holds a complete full load, and of which raw tables.
+
+    Replacing the target drops the record.
+    """
+    _append_log(spark, path, "full", "full", None, [], tables)
+
+
+def known_tables(spark: SparkSession, path: str) -> set[str] | None:
+    """Raw tables whose history the target holds; None when no run has recorded its tables.
+
+    Runs record only tables that were new to them, so the log has one entry per raw table.
+    """
+    log = _read_log(spark, path)
+    rows = [] if log is None else (
+        log.where(F.col("state").isin("full", "done") & F.col("tables").isNotNull())
+        .select("tables").collect())
+    return {name for r in rows for name in json.loads(r["tables"])} if rows else None
 
 
 def fully_loaded(spark: SparkSession, path: str) -> bool:
@@ -198,7 +219,10 @@ def finish_pending(spark: SparkSession, path: str, layout: Layout, groups: int =
         return None
     dates = [None if d is None else dt.date.fromisoformat(d) for d in json.loads(run["dates"])]
     _swap(spark, path, layout, run["run_id"], dates, groups, None)
-    _append_log(spark, path, run["run_id"], "done", run["cutoff"], dates)
+    if target_exists(spark, _staged_changes(path, run["run_id"])):
+        _publish_changes(spark, path, run["run_id"])
+    _append_log(spark, path, run["run_id"], "done", run["cutoff"], dates,
+                None if run["tables"] is None else json.loads(run["tables"]))
     return {"run_id": run["run_id"], "cutoff": run["cutoff"], "dates": dates}
 
 
@@ -208,11 +232,64 @@ def _drop_staging(spark: SparkSession, path: str, run_id: str) -> None:
     staging.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staging, True)
 
 
+def changes_path(path: str) -> str:
+    """Table of the changes that tracked upserts made to a target, one partition per run."""
+    return f"{path.rstrip('/')}_changes"
+
+
+def _staged_changes(path: str, run_id: str) -> str:
+    return f"{path}/{MERGE_DIR}/{run_id}/changes"
+
+
+def _publish_changes(spark: SparkSession, path: str, run_id: str) -> None:
+    """Copy a run's staged changes to the change table; copying them again changes nothing."""
+    (spark.read.parquet(_staged_changes(path, run_id))
+     .write.mode("overwrite").parquet(f"{changes_path(path)}/run_id={run_id}"))
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Merge keys of ``new`` whose rows differ from those in ``old``, with sums before and after.
+
+    The rows of a key are compared as bags: each distinct row counts as often as it occurs. Load and
+    audit columns are left out, so a key that was only loaded again is not listed. Equal rows are
+    counted before keys are grouped, so many copies of one row are no burden to a task.
+    """
+    compared = [c for c in new.columns if c not in _LOAD_FACTS]
+    sides = [df.select(*compared, F.lit(before).alias("n_old"), F.lit(1 - before).alias("n_new"))
+             for df, before in ((old, 1), (new, 0))]
+    rows = (sides[0].unionByName(sides[1]).groupBy(*compared)
+            .agg(F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new")))
+    sums = [F.sum(F.when(F.col(f"n_{side}") > 0, F.col(m) * F.col(f"n_{side}"))).alias(f"{side}_{m}")
+            for m in _CHANGE_MEASURES for side in ("old", "new")]
+    return (rows.groupBy(*key)
+            .agg(F.bool_or(F.col("n_old") != F.col("n_new")).alias("differs"),
+                 F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"), *sums)
+            .where("differs and n_new > 0")
+            .select(*key, F.when(F.col("n_old") == 0, "inserted").otherwise("updated").alias("change"),
+                    *[f"{side}_{m}" for m in _CHANGE_MEASURES for side in ("old", "new")]))
+
+
+def read_changes(spark: SparkSession, path: str, spec: ReportSpec, encoding: str) -> DataFrame:
+    """The changes of every tracked upsert of a target, with the ``run_id`` that made them."""
+    types = {f.name: f.dataType.simpleString() for f in spec.output_schema(encoding)}
+    columns = [*[f"{k} {types[k]}" for k in spec.merge_key], "change string",
+               *[f"{side}_{m} {types[m]}" for m in _CHANGE_MEASURES for side in ("old", "new")],
+               "run_id string"]
+    schema = ", ".join(columns)
+    if not target_exists(spark, changes_path(path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(changes_path(path))
+
+
 def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layout: Layout,
                        dates: list, cutoff=None, groups: int = 1,
-                       stop_after: int | None = None, run_id: str | None = None) -> dict:
+                       stop_after: int | None = None, run_id: str | None = None,
+                       tables: list[str] | None = None, changes: DataFrame | None = None) -> dict:
     """Replace the given date partitions of a table with ``content``, restartably.
 
+    ``tables`` are recorded as held by the table once the run is done, and ``changes`` are added to
+    its change table.
+
     ``content`` must hold the complete new rows of exactly those dates. It is written to a
     staging folder and logged before any partition of the table changes; see
     :func:`finish_pending` for the restart.
@@ -223,10 +300,14 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
         (_clustered_by(content.select(*layout.columns), layout.cluster_by, layout.partition_by)
          .write.mode("overwrite")
          .partitionBy(layout.partition_by).parquet(f"{path}/{MERGE_DIR}/{run_id}/merged"))
-    _append_log(spark, path, run_id, "staged", cutoff, dates)
+    if changes is not None:
+        changes.write.mode("overwrite").parquet(_staged_changes(path, run_id))
+    _append_log(spark, path, run_id, "staged", cutoff, dates, tables)
     if dates:
         _swap(spark, path, layout, run_id, dates, groups, stop_after)
-    _append_log(spark, path, run_id, "done", cutoff, dates)
+    if changes is not None:
+        _publish_changes(spark, path, run_id)
+    _append_log(spark, path, run_id, "done", cutoff, dates, tables)
     if started_here:
         _drop_staging(spark, path, run_id)
     return {"run_id": run_id, "cutoff": cutoff, "dates": dates}
@@ -262,14 +343,19 @@ class DuplicateKeyError(ValueError):
 
 def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, spec: ReportSpec,
                encoding: str, cutoff=None, null_safe: bool = True, groups: int = 1,
-               stop_after: int | None = None, on_duplicate: str = "replace") -> dict:
+               stop_after: int | None = None, on_duplicate: str = "replace",
+               tables: list[str] | None = None, track_changes: bool = False) -> dict:
     """Upsert ``new_rows`` into the target on the report's merge key.
 
     Every target row whose key occurs in the new rows is replaced by all new rows of that key;
     other new rows are inserted; dates without new rows keep their files untouched. With
     ``on_duplicate="error"`` the upsert stops before changing anything when the new rows hold
-    a merge key more than once (ties, or several tables sharing a key).
+    a merge key more than once (ties, or several tables sharing a key). ``tables`` names raw tables
+    that the target holds from now on. With ``track_changes`` the keys whose rows changed are added
+    to the table that :func:`read_changes` reads.
     """
+    if track_changes and not null_safe:
+        raise ValueError("changes can only be tracked where NULL key values match")
     if on_duplicate not in ("replace", "error"):
         raise ValueError(f"on_duplicate must be 'replace' or 'error', not {on_duplicate!r}")
     layout = Layout.of(spec, encoding)
@@ -287,7 +373,8 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, spec: Report
     dates = touched_dates(staged_new)
     touched = read_target(spark, path, spec, encoding).where(_date_filter(dates))
     merged = merged_partitions(touched, staged_new, spec.merge_key, null_safe)
+    changes = changed_keys(touched, staged_new, spec.merge_key) if track_changes else None
     done = replace_partitions(spark, merged, path, layout, dates, cutoff, groups, stop_after,
-                              run_id=run_id)
+                              run_id=run_id, tables=tables, changes=changes)
     _drop_staging(spark, path, run_id)
     return done

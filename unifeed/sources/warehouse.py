@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unifeed.session import table_path
 from unifeed.specs import FEED_TABLES, ReportSpec
@@ -16,11 +18,13 @@ class Warehouse:
 
     ``raw_tables``: a folder that holds every raw table in a folder of its own name. Reports are
     then built from these tables instead of a feed that already combines them.
+    ``listed_before``: the catalog as it stood at that time, without tables created later.
     """
 
     spark: SparkSession
     data_dir: str
     raw_tables: str | None = None
+    listed_before: dt.datetime | None = None
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -35,7 +39,8 @@ class Warehouse:
         return self.path(self.feed_name(spec, encoding))
 
     def catalog(self) -> DataFrame:
-        return self.table("feed_catalog")
+        tables = self.table("feed_catalog")
+        return tables.where(F.col("created") < self.listed_before) if self.listed_before else tables
 
     def rates(self) -> DataFrame:
         return self.table("currency_rates")

@@ -74,6 +74,8 @@ class ReportSpec:
     cluster_by: tuple[str, ...]
     defaults: dict = field(default_factory=dict)
     partition_by: str = "date"
+    # Days for which the last known exchange rate counts; None: only rates of the row's own day.
+    last_rate_days: int | None = None
 
     @property
     def report_columns(self) -> tuple[str, ...]:
@@ -81,7 +83,8 @@ class ReportSpec:
 
     @property
     def output_columns(self) -> tuple[str, ...]:
-        return LEADING + self.report_columns + TRAILING
+        rate_date = () if self.last_rate_days is None else ("rate_date",)
+        return LEADING + rate_date + self.report_columns + TRAILING
 
     def field(self, name: str) -> Field:
         for f in self.fields:
@@ -109,6 +112,8 @@ class ReportSpec:
             T.StructField("exchange_currency_rate", T.DoubleType()),
             T.StructField("exchange_currency_code", T.StringType()),
         ]
+        if self.last_rate_days is not None:
+            cols.append(T.StructField("rate_date", T.DateType()))
         cols += [T.StructField(f.name, _TYPES[f.type_for(encoding)]) for f in self.fields]
         cols += [T.StructField(c, T.LongType()) for c in LOAD_COLUMNS]
         cols += [T.StructField("_last_updated", T.TimestampType()),

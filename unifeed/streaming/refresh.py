@@ -15,6 +15,7 @@ Each refresh round has two steps:
    rounds leave the result unchanged. The touched date partitions of the state are swapped in
    through a staged, logged replacement; the target's partitions for those dates are then
    derived from the state (rates, tags and audit columns attached) and overwritten directly.
+   Dates whose exchange rates differ from those last used are derived again as well.
    The round ids merged are recorded last, so a stop at any point is finished by the next
    round.
 
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unifeed.functions.columns import tag_columns, utc_date_of_millis
+from unifeed.operators.currency import load_rates
 from unifeed.operators.dedup import keep_one
 from unifeed.operators.flatten import flatten
 from unifeed.operators.quarantine import malformed_cells
@@ -73,6 +75,11 @@ class StreamPaths:
     def families(self) -> str:
         return f"{self.work}/families"
 
+    @property
+    def rates(self) -> str:
+        """Digests of the rates last used, by date."""
+        return f"{self.work}/rates"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.work}/checkpoint"
@@ -234,13 +241,55 @@ def _staged_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
     return reduce(DataFrame.unionByName, found) if found else None
 
 
+_RATES_USED = "merge bigint, date date, digest string"
+
+
+def changed_rates(spark: SparkSession, path: str, rates: DataFrame) -> DataFrame:
+    """(date, digest) of the days whose rate rows are not those recorded as used in ``path``.
+
+    Rows are compared as bags, so a second row for a day and currency counts. A day that has lost all
+    its rates has a NULL digest.
+    """
+    row = F.xxhash64("from_currency_code", "to_currency_code", "value").cast("decimal(38,0)")
+    now = (load_rates(rates).where("date is not null").groupBy("date")
+           .agg(F.concat_ws(":", F.count("*"), F.sum(row)).alias("digest")))
+    try:
+        log = spark.read.schema(_RATES_USED).json(path)
+    except AnalysisException:
+        log = spark.createDataFrame([], _RATES_USED)
+    used = (log.groupBy("date").agg(F.max(F.struct("merge", "digest")).alias("last"))
+            .select("date", F.col("last.digest").alias("used")))
+    return now.join(used, "date", "full").where(~F.col("digest").eqNullSafe(F.col("used"))).drop("used")
+
+
+def follow_rates(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
+                 rates: DataFrame, options: BuildOptions, derived: list) -> list:
+    """Derive the target again for dates whose rates have changed since they were last used.
+
+    ``derived`` are dates that have just been derived from these rates. The rates count as used once
+    the target is written, so a stopped run is repeated. Returns the dates with changed rates.
+    """
+    changes = changed_rates(spark, paths.rates, rates).collect()  # one short row a day at most
+    dates = [r["date"] for r in changes]
+    late = sorted(set(dates) - set(derived))
+    state = read_partitions(spark, paths.state, state_layout(spec, encoding), late)
+    if late and not state.isEmpty():
+        overwrite_partitions(finish_rows(state, spec, rates, options), paths.target,
+                             Layout.of(spec, encoding))
+    if changes:
+        (spark.createDataFrame([(time.time_ns(), r["date"], r["digest"]) for r in changes], _RATES_USED)
+         .coalesce(1).write.mode("append").json(paths.rates))
+    return dates
+
+
 def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, encoding: str,
                   catalog: DataFrame, rates: DataFrame | None, options: BuildOptions,
                   on_state_change=None) -> list[str]:
     """Merge every staged round not yet merged into the state and the target.
 
     Only tables that ``catalog`` lists now are merged. A table that the latest merge did not know
-    brings all its staged rows with it, whichever round they came in.
+    brings all its staged rows with it, whichever round they came in. Rates that have arrived or
+    changed since the latest merge also reach the rows that are in the target already.
     ``on_state_change(state_path, dates)`` may maintain further tables derived from the state.
     Returns the merged round ids.
     """
@@ -248,12 +297,15 @@ def upsert_rounds(spark: SparkSession, paths: StreamPaths, spec: ReportSpec, enc
     tables = set(family_names(catalog, spec, options.raw_namespace))
     merge, known = _last_family(spark, paths.families)
     staged = _staged_rows(spark, paths) if pending or tables - known else None
+    derived = []
     if staged is not None:
         wanted = F.col(ROUND).isin(pending)
         if tables - known:
             wanted = wanted | F.col(SOURCE).isin(sorted(tables - known))
         new = staged.where(F.col(SOURCE).isin(sorted(tables)) & wanted)
-        upsert_rows(spark, new, paths, spec, encoding, rates, options, on_state_change)
+        derived = upsert_rows(spark, new, paths, spec, encoding, rates, options, on_state_change)
+    if rates is not None:
+        follow_rates(spark, paths, spec, encoding, rates, options, derived)
     # The family comes first: rounds count as merged only for the tables it names.
     if tables != known:
         (spark.createDataFrame([(merge + 1, t) for t in sorted(tables)], f"merge bigint, {SOURCE} string")
