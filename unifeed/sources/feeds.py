@@ -8,7 +8,11 @@ missing required field fails the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,22 +76,124 @@ def read_feed(spark: SparkSession, path: str, spec: ReportSpec, encoding: str) -
     return spark.read.parquet(path).select(*json_read_columns(spec))
 
 
+class FieldTypeError(ValueError):
+    """A raw table holds a needed field in a type that can't be turned into the report's."""
+
+
+# Stored types that every value of a report type can be read from without loss.
+_READABLE = {
+    "bigint": r"bigint|int|smallint|tinyint|string|decimal\(\d+,0\)",
+    "double": r"double|float|bigint|int|smallint|tinyint|string|decimal\(\d+,\d+\)",
+    "string": r"string|(var)?char\(\d+\)",
+    "date": r"date|string",
+}
+
+
+def stored_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, T.StructType]:
+    """Schema of each named raw table that has files in its own folder below ``folder``.
+
+    Only names and file footers are read. Tables may be partitioned themselves.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    present = {s.getPath().getName() for s in files.listStatus(root)}
+    found = {}
+    for name in sorted(present.intersection(names)):
+        try:
+            found[name] = _scan(spark, folder, [name]).schema
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a table without files has no rows
+                raise
+    return found
+
+
+def _scan(spark: SparkSession, folder: str, names: list[str], schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = reader.schema(schema) if schema else reader
+    return reader.parquet(*[f"{folder.rstrip('/')}/" + re.sub(r"([{}\[\]*?\\])", r"\\\1", name)
+                            for name in names])
+
+
+def _table_name(spark: SparkSession, folder: str) -> Column:
+    """Name of the folder right below ``folder`` that a row's file lies in.
+
+    File paths come percent-encoded; a plus sign in them is a plus sign.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    depth = len(files.makeQualified(root).toUri().getPath().rstrip("/").split("/"))
+    path = F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), depth + 1), F.lit("+"), F.lit("%2B")))
+
+
+def _needed(stored: T.StructType, spec: ReportSpec, table: str) -> tuple[T.StructType, bool]:
+    """The part of a native table's schema that the report reads, and whether its types differ."""
+    wanted = native_read_schema(spec)
+    columns, differs = [], False
+
+    def stored_as(field: T.StructField, have: T.DataType, path: str) -> T.StructField:
+        nonlocal differs
+        want, kind = field.dataType.simpleString(), have.simpleString()
+        if not re.fullmatch(_READABLE[want], kind):
+            raise FieldTypeError(f"{table} stores {path} as {kind}, which can't be read as {want}")
+        differs |= want != kind
+        return T.StructField(field.name, have)
+
+    for field in wanted.fields:
+        if field.name == SOURCE:
+            continue
+        have = stored[field.name].dataType
+        if isinstance(field.dataType, T.ArrayType):
+            parts = [stored_as(f, have.elementType[f.name].dataType, f"{field.name}.{f.name}")
+                     for f in field.dataType.elementType.fields]
+            columns.append(T.StructField(field.name, T.ArrayType(T.StructType(parts))))
+        else:
+            columns.append(stored_as(field, have, field.name))
+    return T.StructType(columns), differs
+
+
+def _typed(df: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Native rows with every needed field in the type the report expects."""
+    def typed(field: T.StructField) -> Column:
+        if not isinstance(field.dataType, T.ArrayType):
+            return F.col(field.name).cast(field.dataType).alias(field.name)
+        parts = field.dataType.elementType.fields
+        return F.transform(field.name, lambda e: F.when(e.isNotNull(), F.struct(
+            *[e[f.name].cast(f.dataType).alias(f.name) for f in parts]))).alias(field.name)
+
+    return df.select(*[typed(f) for f in native_read_schema(spec).fields])
+
+
 def read_tables(spark: SparkSession, folder: str, names: list[str], spec: ReportSpec,
                 encoding: str) -> DataFrame:
     """The named raw tables, each a folder of Parquet files in ``folder``, as one feed.
 
-    One scan reads them all, and only their folders are listed. Rows are tagged with the name of
-    their table; a table without a folder has no rows. Tables of one family share a layout, so
-    the required fields are checked once.
+    Rows are tagged with the name of their table; a table without files has no rows. Tables of the
+    same layout are read by one scan. Column order and unused columns don't matter, and differing
+    types are converted without loss. A table that lacks a needed field, or holds it in a type that
+    can't be converted, fails the load by name, whatever the other tables hold.
     """
-    path = f"{folder.rstrip('/')}/{{{','.join(names)}}}"
-    name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    check_schema(spark.read.parquet(path).withColumn(SOURCE, name).schema, spec, encoding, path)
-    if encoding == NATIVE:
-        schema = native_read_schema(spec)
-        stored = T.StructType([f for f in schema.fields if f.name != SOURCE])
-        return spark.read.schema(stored).parquet(path).withColumn(SOURCE, name).select(*schema.names)
-    return spark.read.parquet(path).withColumn(SOURCE, name).select(*json_read_columns(spec))
+    layouts: dict[str, tuple[T.StructType, bool, list[str]]] = {}
+    for name, stored in stored_tables(spark, folder, names).items():
+        check_schema(stored.add(SOURCE, "string"), spec, encoding, name)
+        if encoding == NATIVE:
+            needed, differs = _needed(stored, spec, name)
+        else:
+            needed = T.StructType([stored[c] for c in json_read_columns(spec) if c != SOURCE])
+            differs = False
+        layouts.setdefault(needed.json(), (needed, differs, []))[2].append(name)
+    schema = native_read_schema(spec)
+    columns = schema.names if encoding == NATIVE else json_read_columns(spec)
+    tables = []
+    for needed, differs, members in layouts.values():
+        rows = _scan(spark, folder, members, needed).withColumn(SOURCE, _table_name(spark, folder))
+        tables.append(_typed(rows, spec) if differs else rows.select(*columns))
+    if not tables:
+        empty = schema if encoding == NATIVE else T.StructType(
+            [T.StructField(c, T.LongType() if c in LOAD_INPUT[encoding].values() else T.StringType())
+             for c in columns])
+        return spark.createDataFrame([], empty)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def unified_load_columns(df: DataFrame, encoding: str) -> DataFrame:
