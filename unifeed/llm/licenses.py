@@ -1,14 +1,15 @@
-"""Licence notices in documents, found through their rarest words.
-
-A notice template is indexed by word and position, and has a key phrase that must stand in its
-place. For each document the key phrase's word that is rarest in the corpus is looked up. Every
-place where it stands proposes where the notice would begin; the key phrase and the share of the
-notice found there decide. Three plain phrases are counted besides, wherever they stand.
+"""Licence notices in documents, found through an index of their rarest words.
+
+Each notice has a key phrase that must stand in its place. The index lists, for every word of a key
+phrase, the notices that hold it and where. Of each document, the licence words that are rarest in
+the corpus are looked up first: every place of such a word proposes where a notice would begin, and
+the proposals of two words are intersected. The key phrase and the share of the notice that stands
+there decide. Rarity only saves work: a document's labels don't depend on other documents. Three
+plain phrases are counted besides, wherever they stand.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,18 @@ NOTICES = (
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0",
      "mozilla public license"),
     ("reserved", "all rights reserved", "all rights reserved"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the software", "this permission notice shall be included in all copies"),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under "
+                   "the license is distributed on an as is basis without warranties or conditions of any kind",
+     "software distributed under the license is distributed on an as is basis"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the "
+            "gnu general public license as published by the free software foundation",
+     "under the terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without "
+            "fee is hereby granted", "distribute this software for any purpose with or without fee"),
+    ("unlicense", "this is free and unencumbered software released into the public domain",
+     "free and unencumbered software"),
 )
 MIN_SCORE = 0.6
 
@@ -65,52 +78,62 @@ def places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 class NoticeIndex:
-    """Notice templates with the weight of each word and the word to look up."""
+    """Postings from each word of a key phrase to the notices that hold it and its places there."""
 
-    def __init__(self, notices, documents_with: dict[bytes, int], n_docs: int):
-        self.templates = []
-        for label, notice, key in notices:
+    def __init__(self, notices, documents_with: dict[bytes, int]):
+        self.notices, self.postings = [], {}
+        for number, (label, notice, key) in enumerate(notices):
             words, key_words = notice.encode().split(), key.encode().split()
-            idf = {w: math.log((n_docs + 1) / (documents_with.get(w, 0) + 0.5)) for w in words}
-            rarest = min(key_words, key=lambda w: (-idf[w], w))
-            self.templates.append((label, words, key_words, places(words, key_words)[0], idf,
-                                   rarest))
+            key_at = places(words, key_words)[0]
+            self.notices.append((label, words, key_words, key_at))
+            for at, word in enumerate(key_words, key_at):
+                self.postings.setdefault(word, {}).setdefault(number, []).append(at)
+        # Rarest first, as documents with the word tell; equal ones in the order of the words.
+        self.by_rarity = sorted(self.postings, key=lambda w: (documents_with.get(w, 0), w))
+
+    def starts(self, words: list[bytes], present: set[bytes]) -> dict[int, set[int]]:
+        """Where each notice may begin: the places on which its two rarest key words agree."""
+        open_ = {n: 2 for n, (_, _, key, _) in enumerate(self.notices) if present.issuperset(key)}
+        found: dict[int, set[int]] = {}
+        for word in self.by_rarity if open_ else ():
+            wanted = [n for n in self.postings[word] if open_.get(n)]
+            at = places(words, [word]) if wanted else []
+            for n in wanted:
+                proposed = {place - offset for place in at for offset in self.postings[word][n]}
+                found[n] = found[n] & proposed if n in found else proposed
+                open_[n] -= 1
+        return found
 
     def find(self, words: list[bytes], present: set[bytes]) -> dict[str, float]:
-        """{label: best share of a notice's word weight found in place} of verified notices."""
+        """{label: greatest share of a notice's words found in place} of verified notices."""
         found: dict[str, float] = {}
-        for label, notice, key, key_at, idf, rarest in self.templates:
-            if not present.issuperset(key):
-                continue
-            total = sum(idf[w] for w in notice)
-            for place in places(words, [rarest]):
-                at = place - key.index(rarest)
+        for number, starts in self.starts(words, present).items():
+            label, notice, key, key_at = self.notices[number]
+            for start in starts:
+                at = start + key_at
                 if at < 0 or words[at:at + len(key)] != key:
                     continue
-                start = at - key_at
-                here = sum(idf[w] for i, w in enumerate(notice)
-                           if 0 <= start + i < len(words) and words[start + i] == w)
-                score = min(1.0, here / total) if total > 0 else 1.0
-                if score >= MIN_SCORE:
-                    found[label] = max(found.get(label, 0.0), score)
+                here = sum(word == words[start + i] for i, word in enumerate(notice)
+                           if 0 <= start + i < len(words))
+                if here >= MIN_SCORE * len(notice):
+                    found[label] = max(found.get(label, 0.0), here / len(notice))
         return found
 
 
-def documents_with_words(docs: DataFrame, vocabulary: set[bytes]) -> tuple[dict[bytes, int], int]:
-    """In how many documents each vocabulary word occurs, and the number of documents.
+def documents_with_words(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
+    """In how many documents each vocabulary word occurs.
 
     Counted over all documents; only one row per vocabulary word reaches the driver.
     """
     def count(columns):
-        seen = Counter({b"": len(columns["text"])})
+        seen = Counter()
         for text in columns["text"]:
             seen.update(vocabulary.intersection(license_words(text)))
         yield from ((w.decode(), n) for w, n in seen.items())
 
     rows = (map_rows(docs.select("text"), count, "word string, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n")).collect())
-    counts = {r["word"].encode(): r["n"] for r in rows}
-    return counts, counts.pop(b"", 0)
+    return {r["word"].encode(): r["n"] for r in rows}
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
@@ -118,11 +141,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """Licence phrases and notices of every document, one row per input row.
 
     A null text counts as empty: no words, no labels (empty strings), score 0. The score is
-    the best-matching notice's share of word weight found in place, or 0.5 where only a plain
+    the best-matching notice's share of words found in place, or 0.5 where only a plain
     phrase was found.
     """
-    vocabulary = {w for _, notice, _ in notices for w in notice.encode().split()}
-    index = NoticeIndex(notices, *documents_with_words(docs, vocabulary))
+    vocabulary = {w for _, _, key in notices for w in key.encode().split()}
+    index = NoticeIndex(notices, documents_with_words(docs, vocabulary))
     base = [(p.encode().split(), label) for p, label in phrases.items()]
 
     def scan(columns):

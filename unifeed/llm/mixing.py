@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from unifeed.llm.text import documents, written
+from unifeed.llm.text import documents, packed, unpacked, written
 
 WEIGHTS = (5, 2, 1)  # by the sources' code-point order, repeating
 TOTAL_PERCENT = 150
@@ -159,9 +159,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A copy stands whole where the mix takes its first word, so that texts are not torn apart. Only
     the last copy of a source ends early, where the source's target is reached. Documents without
-    words take no part.
+    words take no part. A column of ``docs`` that is called slot makes way for the mix's.
     """
-    held = written(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
+    columns = [c for c in docs.columns if c != "slot"]
+    held = written(packed(docs.select(*columns)).withColumn("row", F.monotonically_increasing_id()), "documents")
     sizes = sized(held, F.col("row"))
     sources = source_targets(sizes)
     taken = (copies(on_lines(sizes, sources)).withColumn("block", F.floor(F.col("first") / BLOCK_WORDS))
@@ -169,10 +170,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
              .select("row", "slot", "part", "first", (F.col("last") - F.col("first")).alias("taken"), "size"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     start = F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), "")
-    return (held.join(taken, "row")
+    mixed = (held.join(taken, "row")
             .withColumn("text", F.when(F.col("taken") < F.col("size"), start).otherwise(F.col("text")))
-            .repartitionByRange("slot", "part", "first").sortWithinPartitions("slot", "part", "first")
-            .select(*docs.columns, "slot"))
+            .repartitionByRange("slot", "part", "first").sortWithinPartitions("slot", "part", "first"))
+    return unpacked(mixed, columns, "slot")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

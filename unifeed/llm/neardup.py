@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifeed.llm.graphs import components
-from unifeed.llm.text import (arrow_schema, documents, map_groups, map_rows, mixed, signed, text_bytes,
-                              window_hashes, word_hashes, written)
+from unifeed.llm.text import (arrow_schema, documents, map_groups, map_rows, mixed, packed, signed,
+                              text_bytes, unpacked, window_hashes, word_hashes, written)
 
 WORDS = 5
 PERCENT = 80
@@ -331,7 +331,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group of near-duplicates."""
     drop = (near_duplicates(docs).where("component_id != doc_id")
             .select(F.col("doc_id").alias("dropped")).distinct())
-    return docs.join(drop, docs["doc_id"] == F.col("dropped"), "left_anti")
+    kept = packed(docs).join(drop, F.col("doc_id") == F.col("dropped"), "left_anti")
+    return unpacked(kept, docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifeed.llm.text import SPACE, documents, map_rows, window_hashes, word_hashes, written
+from unifeed.llm.text import (SPACE, documents, map_rows, packed, unpacked, window_hashes, word_hashes,
+                              written)
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -138,7 +139,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without those that :func:`judge_quality` rejects."""
     kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    good = packed(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return unpacked(good, docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

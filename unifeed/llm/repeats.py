@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifeed.llm.text import (documents, map_groups, map_rows, signed, window_hashes, word_hashes,
-                              written)
+from unifeed.llm.text import (documents, map_groups, map_rows, packed, signed, unpacked, window_hashes,
+                              word_hashes, written)
 
 WINDOW = 50
 ANCHOR = 8
@@ -184,15 +184,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A text that loses words is left as its kept words joined by one space. Documents of which
     nothing is left go.
     """
+    columns, docs = docs.columns, packed(docs)
     profiles, cut = cut_texts(docs)
     gone = profiles.where((F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= WINDOW))
     cut = (cut.groupBy(KEY).agg(F.max("kept").alias("kept_text"))
            .unionByName(gone.select(*KEY, F.lit("").alias("kept_text")).distinct())
            .toDF("cut_id", "cut_digest", "kept_text"))
     mine = (docs["doc_id"] == F.col("cut_id")) & (F.md5(docs["text"]) == F.col("cut_digest"))
-    return (docs.join(cut, mine, "left").where("kept_text is null or kept_text != ''")
-            .select(*(F.coalesce("kept_text", docs["text"]).alias("text") if c == "text" else docs[c]
-                      for c in docs.columns)))
+    left = docs.join(cut, mine, "left").where("kept_text is null or kept_text != ''")
+    return unpacked(left.withColumn("text", F.coalesce("kept_text", "text")), columns)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

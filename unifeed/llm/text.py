@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from unifeed.session import new_work_dir, table_path
@@ -37,6 +38,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+OWN = ("doc_id", "text", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that operators don't use held in one column, ``others``.
+
+    Columns that an operator adds for itself then can't clash with them, whatever they are called.
+    """
+    rest = [docs[c] for c in docs.columns if c not in OWN]
+    own = [docs[c] for c in docs.columns if c in OWN]
+    return docs.select(*own, F.struct(*rest).alias("others")) if rest else docs
+
+
+def unpacked(rows: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The named columns of a :func:`packed` frame in their old places, then those in ``more``."""
+    return rows.select(*[F.col(c) if c in OWN else F.col("others")[c].alias(c) for c in columns], *more)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The column's whole texts in UTF-8; null reads as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
