@@ -139,11 +139,15 @@ def flatten_shopping_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_rows(Warehouse(spark, data_dir), SHOPPING)
 
 
-def flatten_campaign_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON campaign row parsed and flattened (inner); unparseable cells quarantined."""
+def flatten_campaign_json(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every JSON campaign row parsed and flattened (inner).
+
+    Unparseable cells are written to the table ``quarantine``, with their raw table, batch and text;
+    where none is named, to a new one under the session's checkpoint folder.
+    """
     wh = Warehouse(spark, data_dir)
     raw = read_feed(spark, wh.feed_path(CAMPAIGN, JSON), CAMPAIGN, JSON)
-    quarantine = new_work_dir(spark, "campaign_feed_json_quarantine")
+    quarantine = quarantine or new_work_dir(spark, "campaign_feed_json_quarantine")
     malformed_cells(raw, CAMPAIGN.arrays, FEED_TABLES[(CAMPAIGN.name, JSON)]) \
         .write.mode("overwrite").parquet(quarantine)
     return flat_rows(wh, CAMPAIGN, encoding=JSON)
@@ -307,17 +311,20 @@ def duplicate_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_currency_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each native raw table reports a single account currency."""
+    """Whether each native raw table reports a single account currency.
+
+    A table whose rows name no customer at all is listed too, without codes.
+    """
     wh = Warehouse(spark, data_dir)
 
     def build(feed, spec, enc):
         df = spark.read.schema("source_table string, customer array<struct<currency_code: string>>") \
             .parquet(wh.path(feed))
-        cur = df.select("source_table", F.explode("customer").alias("c")) \
-            .select("source_table", F.col("c.currency_code").alias("code"))
+        cur = df.select("source_table", F.posexplode_outer("customer").alias("place", "c")) \
+            .select("source_table", "place", F.col("c.currency_code").alias("code"))
         return (cur.groupBy("source_table")
                 .agg(F.array_sort(F.collect_set("code")).alias("codes"),
-                     _count_if(F.col("code").isNull()).alias("null_codes"))
+                     _count_if(F.col("place").isNotNull() & F.col("code").isNull()).alias("null_codes"))
                 .withColumn("feed", F.lit(feed)))
 
     out = per_feed(wh, build, encodings=(NATIVE,))

@@ -559,11 +559,13 @@ STORE_CURRENCY_CONSISTENCY_SQL = """
 SELECT feed, source_table, codes, null_codes, len(codes) = 1 AS consistent FROM (
   SELECT feed, source_table,
          coalesce(list_sort(list_distinct(list(code))), []) AS codes,
-         count(*) FILTER (WHERE code IS NULL) AS null_codes
-  FROM (SELECT 'campaign_feed' AS feed, source_table, unnest(customer).currency_code AS code
-        FROM campaign_feed
-        UNION ALL SELECT 'shopping_feed', source_table, unnest(customer).currency_code
-        FROM shopping_feed)
+         count(*) FILTER (WHERE code IS NULL AND named) AS null_codes
+  FROM (SELECT feed, source_table, len(customer) > 0 AS named,
+               unnest(CASE WHEN len(customer) > 0 THEN customer ELSE [NULL] END).currency_code AS code
+        FROM (SELECT 'campaign_feed' AS feed, source_table,
+                     [{'currency_code': c.currency_code} FOR c IN customer] AS customer FROM campaign_feed
+              UNION ALL SELECT 'shopping_feed', source_table,
+                     [{'currency_code': c.currency_code} FOR c IN customer] FROM shopping_feed))
   GROUP BY ALL)
 """
 
