@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fixtures import DEDUP_ROWS, TABLE, campaign_feed, campaign_row, catalog, day
 from unifeed.plans.reports import BuildOptions, build_report
-from unifeed.plans.retention import prune_feed, prune_superseded_loads
+from unifeed.plans.retention import prune_feed, prune_superseded_loads, withdrawn_rows
 from unifeed.sources.catalog import RAW_NAMESPACES
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import CAMPAIGN, NATIVE, SHOPPING
@@ -42,3 +42,13 @@ def test_pruned_feed_gives_the_same_table(spark, sf001, tmp_path):
     build = lambda w: rows(build_report(w, SHOPPING, BuildOptions(rates=False)).drop("_last_updated"))
     assert build(Warehouse(spark, data)) == build(wh)
     assert rows(prune_superseded_loads(spark, data)) == rows(pruned)
+
+
+def test_withdrawn_late_and_never_reloaded_rows(spark):
+    schema = "source_table string, date string, campaign_id int, campaign_name string"
+    table = [("a", "d1", 1, "x"), ("a", "d1", 2, None), ("a", "d1", 3, None), ("a", "d2", 1, "x"), ("b", "d1", 1, "x")]
+    load = spark.createDataFrame([table[0], table[1]], schema)
+    key = ("date", "campaign_id", "campaign_name")
+    find = lambda newer: [tuple(r) for r in withdrawn_rows(spark.createDataFrame(table, schema), newer, key).collect()]
+    assert find(load) == [table[2]]  # the day d2 and the table b were not loaded again
+    assert find(load.limit(0)) == []

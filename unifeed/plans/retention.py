@@ -1,4 +1,4 @@
-"""Shrinking a raw feed to the loads that still count.
+"""Removing what no longer counts: superseded raw loads, and rows that were withdrawn upstream.
 
 Most rows of a re-fetched feed are superseded: a later load of the same table brought every report
 row they hold again. Report builds over the remaining rows give the same tables and read less.
@@ -6,6 +6,8 @@ row they hold again. Report builds over the remaining rows give the same tables
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from unifeed.operators.flatten import flatten_keys
 from unifeed.session import new_work_dir
 from unifeed.sources.catalog import RAW_NAMESPACES, family_names
 from unifeed.sources.feeds import read_feed
+from unifeed.sources.sinks import Layout, finish_pending, read_partitions, replace_partitions, touched_dates
 from unifeed.sources.warehouse import Warehouse
 from unifeed.specs import NATIVE, RUNTIME, SHOPPING, SOURCE, ReportSpec
 
@@ -58,3 +61,39 @@ def prune_superseded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopping feed without superseded loads."""
     return prune_feed(Warehouse(spark, data_dir), SHOPPING, new_work_dir(spark, "pruned_feed"),
                       RAW_NAMESPACES[NATIVE])
+
+
+def _where_matched(rows: DataFrame, others: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
+    """Semi or anti join on ``columns``, NULL equal to NULL."""
+    keys = others.select(*[F.col(c).alias(f"_other_{c}") for c in columns]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in columns])
+    return rows.join(keys, same, how)
+
+
+def withdrawn_rows(rows: DataFrame, load: DataFrame, key: tuple[str, ...], day: str = "date") -> DataFrame:
+    """``rows`` that a newer load covers but no longer delivers.
+
+    A load covers a raw table and day as soon as it holds one row of both. Rows of tables and days
+    that it doesn't cover are merely not loaded again, and stay.
+    """
+    covered = _where_matched(rows, load, (SOURCE, day), "left_semi")
+    return _where_matched(covered, load, (SOURCE, *dict.fromkeys((day, *key))), "left_anti")
+
+
+def remove_withdrawn(spark: SparkSession, path: str, layout: Layout, load: DataFrame,
+                     key: tuple[str, ...]) -> None:
+    """Take rows that ``load`` shows to be withdrawn out of a stored table that keeps its raw tables.
+
+    They are moved to the table's change table (:func:`unifeed.sources.sinks.changes_path`). Only their
+    date partitions are written. A stopped run is finished by the next one, and removing again with
+    the same load finds nothing.
+    """
+    finish_pending(spark, path, layout)
+    stored = spark.read.schema(layout.schema).parquet(path).select(*layout.columns)
+    gone = withdrawn_rows(stored, load, key, layout.partition_by)
+    dates = touched_dates(gone, layout.partition_by)
+    if dates:
+        touched = read_partitions(spark, path, layout, dates)
+        gone = withdrawn_rows(touched, load, key, layout.partition_by)
+        left = _where_matched(touched, gone, (SOURCE, *dict.fromkeys((layout.partition_by, *key))), "left_anti")
+        replace_partitions(spark, left, path, layout, dates, changes=gone)
