@@ -2,7 +2,9 @@
 
 Vectors are dealt by length to shards of bounded size. In each shard greedy searches propose neighbours
 for every vector, and pruning with a relaxed distance keeps the few that point in different
-directions. A query walks each shard's graph with a beam, and the shards' best are merged. An
+directions. Long vectors are the best answers but near to few others: further edges lead from each vector
+to those of largest inner product with it, and every vector is led to from some near it. A query walks
+each shard's graph with a beam that grows until its answers stand still, and the shards' best are merged. An
 added coordinate makes the largest inner product the smallest distance; it is as large as the
 longest vector of the shard, which would drown the others if it were much longer. Equal vectors are
 indexed once, with the smallest ids that carry them, so a vector that a third of all rows
@@ -24,9 +26,13 @@ BAND = 4  # vectors of one shard have largest numbers less than 2**BAND times ap
 QUERY_ROWS = 50_000  # queries that one task answers at a time
 DEGREE = 24
 BUILD_BEAM = 40
-QUERY_BEAM = 80
+QUERY_BEAM = 80  # to begin with; doubled until the answers stand still
 RELAX = 1.2
-ENTRIES = 64
+ENTRIES = 64  # drawn at random, and as many of the longest vectors
+UNSETTLED = 0.1  # share of the answers that may still get nearer with the last, widest beam
+INCOMING = 4  # edges that should lead to every vector
+LINKS = 8  # edges that a vector may gain for that
+PRODUCTS = 24  # edges to the largest inner products
 STEP = 256
 
 
@@ -37,11 +43,16 @@ class Graph:
         self.points = points
         self.square = np.einsum("nd,nd->n", points, points)
         draw = np.random.default_rng(len(points))
-        self.entries = np.sort(draw.permutation(len(points))[:ENTRIES])
+        longest = np.argsort(points[:, -1], kind="stable")[:ENTRIES]
+        self.entries = np.union1d(draw.permutation(len(points))[:ENTRIES], longest)
         self.edges = edges
         if edges is None:
             self.edges = draw.integers(0, len(points), (len(points), DEGREE))
             self.build(draw.permutation(len(points)))
+            self.lead_everywhere()
+            near = self.edges
+            for _ in range(2):  # the second search profits from the edges of the first
+                self.edges = np.c_[near, self.largest_products()]
 
     def distance(self, query: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Squared distance, less the query's own square, of (b, m) candidates; -1 is infinite."""
@@ -55,6 +66,8 @@ class Graph:
         ids[:, :len(self.entries)] = self.entries
         far = self.distance(query, ids)
         done = ids < 0
+        seen = np.zeros((n, len(self.points)), bool)
+        seen[:, self.entries] = True
         ids, far, done = self.nearest(ids, far, done, beam)
         busy = np.arange(n)
         while len(busy):
@@ -64,15 +77,33 @@ class Graph:
             np.put_along_axis(own_done, turn, True, 1)
             new = self.edges[np.take_along_axis(own, turn, 1)]
             new = np.where(open_[:, :, None], new, -1).reshape(len(busy), -1)
+            new[seen[busy[:, None], new]] = -1
             new = np.sort(new, axis=1)
             new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
-            new[(new[:, :, None] == own[:, None, :]).any(axis=2)] = -1
+            new = np.sort(new, axis=1)[:, new.shape[1] - (new >= 0).sum(axis=1).max():]
+            row, column = np.nonzero(new >= 0)
+            seen[busy[row], new[row, column]] = True
             ids[busy], far[busy], done[busy] = self.nearest(
                 np.c_[own, new], np.c_[far[busy], self.distance(query[busy], new)],
                 np.c_[own_done, new < 0], beam)
             busy = busy[~done[busy].all(axis=1)]
         return ids
 
+    def settled(self, query: np.ndarray, k: int) -> np.ndarray:
+        """The ids of each query's ``k`` nearest, searched with wider beams until they stand still."""
+        beam = max(QUERY_BEAM, 2 * k)
+        found = self.search(query, beam)[:, :k]
+        busy = np.arange(len(query))
+        while len(busy) and beam < len(self.points):
+            beam *= 2
+            step = max(1, STEP * QUERY_BEAM // beam)
+            wider = np.concatenate([self.search(query[busy[i:i + step]], beam)[:, :k]
+                                    for i in range(0, len(busy), step)])
+            nearer = self.distance(query[busy], wider) < self.distance(query[busy], found[busy])
+            found[busy] = wider
+            busy = busy[nearer.sum(axis=1) > k * UNSETTLED]
+        return found
+
     @staticmethod
     def nearest(ids, far, done, beam):
         order = np.argsort(far, axis=1, kind="stable")[:, :beam]
@@ -121,6 +152,42 @@ class Graph:
                     self.edges[own] = self.pruned(own, np.c_[self.edges[own], offered[part:part + STEP]])
 
 
+    def lead_everywhere(self) -> None:
+        """Up to LINKS more edges a vector, so that INCOMING edges lead to each from vectors near it.
+
+        Vectors that still have none lead to each other in turn, the first entry to the first of them.
+        """
+        n = len(self.points)
+        incoming = np.bincount(self.edges[self.edges >= 0], minlength=n)
+        few = np.nonzero(incoming < INCOMING)[0]
+        hosts = [self.search(self.points[few[i:i + STEP]], BUILD_BEAM) for i in range(0, len(few), STEP)]
+        hosts = np.concatenate(hosts or [np.empty((0, BUILD_BEAM), int)])
+        hosts[hosts == few[:, None]] = -1
+        links = np.full((LINKS + 1, n), -1)
+        for turn, link in enumerate(links[:LINKS]):
+            waiting = np.nonzero(incoming[few] < INCOMING)[0]
+            for j in range(BUILD_BEAM):
+                host = hosts[waiting, (turn + j) % BUILD_BEAM]
+                free = (host >= 0) & (link[host] < 0)
+                link[host[free]] = few[waiting[free]]
+                placed = np.zeros(n, bool)
+                placed[link[link >= 0]] = True
+                waiting = waiting[~placed[few[waiting]]]
+            incoming += np.bincount(link[link >= 0], minlength=n)
+        if len(left := np.nonzero(incoming == 0)[0]):
+            links[LINKS, self.entries[0]] = left[0]
+            links[LINKS, left] = np.roll(left, -1)
+        self.edges = np.c_[self.edges, links.T]
+
+    def largest_products(self) -> np.ndarray:
+        """For each vector those found to have the largest inner product with it."""
+        query = self.points.copy()
+        query[:, -1] = 0
+        found = np.concatenate([self.search(query[i:i + STEP], BUILD_BEAM)[:, :PRODUCTS]
+                                for i in range(0, len(query), STEP)])
+        return np.where(found == np.arange(len(found))[:, None], -1, found)
+
+
 def matrix(column, kind) -> np.ndarray:
     """An Arrow column of equally long lists as one array."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -209,7 +276,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         for start in range(0, len(wanted), STEP):
             part = wanted[start:start + STEP]
             scaled = part / np.abs(part).max(axis=1, keepdims=True)
-            found = graph.search(np.c_[scaled, np.zeros(len(part))], QUERY_BEAM)
+            found = graph.settled(np.c_[scaled, np.zeros(len(part))], k + 1)
             score = np.matmul(points[found], part[:, :, None])[:, :, 0]
             score[found < 0] = -np.inf
             best = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
