@@ -3,11 +3,14 @@
 A bidirectional LSTM in numpy reads a page's text blocks in order. It sees the tags and class
 names above each block, hashed words, length and link share, and labels every block as article
 text or not with the whole page in view. It is trained when first needed, on generated pages
-whose layouts mix common kinds of menus, notices, adverts, forms, comments and articles.
+whose layouts mix common kinds of menus, notices, adverts, forms, comments and articles. Some of
+these pages have no telling tags or names, so that wording (English) and order must tell them apart.
 """
 
 from __future__ import annotations
 
+import random
+import re
 import zlib
 from functools import lru_cache
 
@@ -17,29 +20,35 @@ from pyspark.sql import functions as F
 
 from unifeed.llm.blocks import Block, blocks
 from unifeed.llm.text import documents, map_rows
+from unifeed.llm.wording import COMMENT_ENDS, COMMENT_HEADS, COMMENT_NAMES, PHRASES, PROSE, phrases
 
-PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 160, 24, 16
+PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 256, 1024, 24
 FEATURES = PATH_SIZE + WORD_SIZE + 4
-TRAINING_PAGES = 1600
-EPOCHS = 6
+TRAINING_PAGES = 9600
 
 # Where each kind of text stands in generated pages: "tag.class" from the outside in.
 ARTICLE = ("article", "main", "main article", "div.content", "div.article", "div.post article",
            "section.article.body", "div.main div.entry", "div.story", "div.text", "")
 AROUND = {
-    "menu": ("nav ul li a", "div.menu ul li a", "header nav a", "ul.nav li a", "div.breadcrumb a"),
-    "header": ("header", "div.header", "header div.logo", "div.masthead", "div.top.bar"),
-    "notice": ("div.cookie.notice", "div.notice", "div.banner", "aside.alert", "div.consent"),
-    "advert": ("div.ad", "div.ads", "aside.advert", "div.sponsored", "div.promo", "section.ad"),
-    "sidebar": ("aside", "div.sidebar", "aside.related ul li a", "div.widget", "section.related a"),
+    "menu": ("nav ul li a", "div.menu ul li a", "header nav a", "ul.nav li a", "div.breadcrumb a", "div.navbar a"),
+    "header": ("header", "div.header", "header div.logo", "div.masthead", "div.top.bar", "div.branding"),
+    "notice": ("div.cookie.notice", "div.notice", "div.banner", "aside.alert", "div.consent", "div.cookiebar"),
+    "advert": ("div.ad", "div.ads", "aside.advert", "div.sponsored", "div.promo", "section.ad", "div.adsbygoogle"),
+    "sidebar": ("aside", "div.sidebar", "aside.related ul li a", "div.widget", "section.related a",
+                "ul.archives li a", "div.recent.posts li"),
     "form": ("form", "form label", "div.newsletter form", "div.subscribe", "form.search button"),
-    "comments": ("div.comments div.comment", "section.comments p", "ol.comment.list li",
-                 "div.comments article.comment p", "div.replies p"),
-    "footer": ("footer", "div.footer", "footer p", "div.copyright", "footer ul li a"),
+    "comments": ("div.comments div.comment", "section.comments p", "ol.comment.list li", "ol.commentlist li p",
+                 "div.comments article.comment p", "div.replies p", "div.respond p"),
+    "footer": ("footer", "div.footer", "footer p", "div.copyright", "footer ul li a", "div.colophon"),
 }
+PLAIN = ("div", "div div", "table tr td", "p", "div p", "td p", "div ul li", "div span")  # tell nothing
 BEFORE = ("menu", "header", "notice", "advert", "sidebar", "form")
 INSIDE = ("advert", "form", "notice", "sidebar")
 AFTER = ("comments", "sidebar", "advert", "form", "notice", "footer")
+LETTERS = "abdeghilmnorstué"
+
+
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def bucket(token: str, size: int) -> int:
@@ -47,52 +56,107 @@ def bucket(token: str, size: int) -> int:
 
 
 def features(page: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed words, and its length and link share."""
+    """One row per block: hashed path, all its words hashed, and its length and link share."""
     out = np.zeros((len(page), FEATURES), np.float32)
     for row, block in zip(out, page):
-        row[[bucket(t, PATH_SIZE) for t in block.path]] = 1
-        words = block.text.split()
-        for word in words[:8]:  # the opening words; the length is counted over all
-            row[PATH_SIZE + bucket(word.lower(), WORD_SIZE)] += 0.1
-        row[-4:] = (np.log1p(len(words)) / 4, block.linked, block.text[-1] in ".!?", len(words) > 12)
+        # joined names such as "commentlist" also count by how they begin
+        path = block.path | {t[:6] + "~" for t in block.path if t[0] == "."}
+        row[[bucket(t, PATH_SIZE) for t in path]] = 1
+        words = WORD.findall(block.text.lower())
+        places, counts = np.unique([bucket(w, WORD_SIZE) for w in words] or [0], return_counts=True)
+        row[PATH_SIZE + places] = 0.3 * counts / np.sqrt(len(words) or 1)
+        n = block.text.count(" ") + 1
+        row[-4:] = np.log1p(n) / 4, block.linked, block.text[-1] in ".!?", n > 12
     return out
 
 
-def generated_page(draw: np.random.Generator) -> tuple[list[Block], np.ndarray]:
-    """A made-up page and which of its blocks are article text."""
-    page, labels = [], []
-
-    def add(place: str, main: bool, least: int, most: int) -> None:
-        tokens = {"html", "body"}
-        for step in place.split():
-            tag, *names = step.split(".")
-            tokens |= {tag, *("." + n for n in names)}
-        n = int(np.exp(draw.uniform(np.log(least), np.log(most + 1))))
-        text = " ".join("".join(draw.choice(list("abdeghilmnorstué"), draw.integers(2, 9)))
-                        for _ in range(n)) + draw.choice(["", ".", "."])
-        page.append(Block(text, frozenset(tokens), float("a" in tokens)))
-        labels.append(main)
-
-    def around(kinds, share) -> None:
-        for kind in kinds:
-            if draw.random() < share:
-                place = draw.choice(AROUND[kind])
-                for _ in range(draw.integers(1, 8 if place.endswith("a") or kind == "comments" else 3)):
-                    add(f"{inside} {place}", False, 1, 40 if kind in ("comments", "advert") else 12)
-
-    inside = ""
-    around(BEFORE, 0.5)
-    article = inside = str(draw.choice(ARTICLE))
-    if draw.random() < 0.8:
-        add(f"{article} {draw.choice(['h1', 'header h1', 'h2'])}", True, 1, 14)
-    for _ in range(draw.integers(1, 14)):
-        kind = draw.choice(["p", "p", "p", "p", "p b", "h2", "ul li", "blockquote p", "p a", "div", "pre",
-                            "table tr td", "figure figcaption"])
-        add(f"{article} {kind}", True, 1, 60)
-        around(INSIDE, 0.03)
-    inside = article if draw.random() < 0.2 else ""
-    around(AFTER, 0.5)
-    return page, np.array(labels, np.float32)
+class PageMaker:
+    """Made-up pages of which it is known which blocks are article text."""
+
+    def __init__(self, seed: int):
+        self.draw = random.Random(seed)
+        self.one = self.draw.choice
+
+    def word(self) -> str:
+        return "".join(self.draw.choices(LETTERS, k=self.draw.randrange(2, 9)))
+
+    def phrase(self, listed: str) -> str:
+        text = self.one(phrases(listed))
+        while "@" in text:
+            text = text.replace("@", self.word().title(), 1)
+        while "#" in text:
+            text = text.replace("#", str(self.draw.randrange(1, 2030)), 1)
+        return text
+
+    def prose(self, least: int, most: int, known: float) -> str:
+        """Log-uniformly many words, a share of them frequent ones, now and then one of a phrase."""
+        n = int(least * ((most + 1) / least) ** self.draw.random())
+        words = [self.one(PROSE) if self.draw.random() < known else self.word() for _ in range(n)]
+        if known and n > 15 and self.draw.random() < 0.5:
+            words[n // 2:n // 2] = self.phrase(PHRASES[self.one(list(PHRASES))]).strip(".!?").lower().split()[:3]
+        return " ".join(words).capitalize() + (self.one([".", ".", ""]) if n < 15 else ".")
+
+    def page(self) -> tuple[list[Block], np.ndarray]:
+        draw, page, labels = self.draw, [], []
+        plain = draw.random() < 0.4
+        known = 0.5 if plain or draw.random() < 0.5 else 0.0
+
+        def add(place: str, text: str, main: bool) -> None:
+            tokens = {"html", "body"}
+            for step in place.split():
+                tag, *names = step.split(".")
+                tokens |= {tag, *("." + n for n in names)}
+            page.append(Block(text, frozenset(tokens), float("a" in tokens)))
+            labels.append(main)
+
+        def around(kinds, share) -> None:
+            for kind in kinds:
+                if draw.random() >= share:
+                    continue
+                place = self.one(PLAIN if plain else AROUND[kind])
+                if plain and (kind == "menu" or kind in ("sidebar", "footer") and draw.random() < 0.3):
+                    place += " a"
+                place = f"{inside} {place}"
+                if kind == "comments" and known:
+                    if draw.random() < 0.8:
+                        add(f"{place} {self.one(['h3', 'h2', 'b', 'div'])}", self.phrase(COMMENT_HEADS), False)
+                    named, ended = draw.random() < 0.7, draw.random() < 0.4
+                    for _ in range(draw.randrange(1, 6)):
+                        text = self.phrase(PHRASES[kind])
+                        if draw.random() < 0.4:
+                            text += " " + self.prose(3, 30, known)
+                        if named and draw.random() < 0.5:
+                            add(place, self.phrase(COMMENT_NAMES), False)
+                        elif named:
+                            text = f"{self.phrase(COMMENT_NAMES)}: {text}"
+                        add(place, text, False)
+                        if ended:
+                            add(place, self.phrase(COMMENT_ENDS), False)
+                    continue
+                for _ in range(draw.randrange(1, 8 if place.endswith("a") or kind == "comments" else 4)):
+                    if known and (plain or draw.random() < 0.8):
+                        text = " ".join(self.phrase(PHRASES[kind]) for _ in range(self.one([1, 1, 1, 2, 3])))
+                    else:
+                        text = self.prose(1, 40 if kind in ("comments", "advert") else 12, 0.0)
+                    add(place, text, False)
+
+        inside = ""
+        around(BEFORE, 0.5)
+        article = inside = self.one(PLAIN[:3] if plain else ARTICLE)
+        if draw.random() < 0.8:
+            add(f"{article} {self.one(['h1', 'header h1', 'h2', 'b'])}", self.prose(1, 14, known), True)
+        for _ in range(draw.randrange(1, 14)):
+            kind = self.one(["p", "p", "p", "p", "p b", "h2", "ul li", "blockquote p", "p a", "div", "pre",
+                             "table tr td", "figure figcaption"])
+            text = self.prose(5 if plain and kind in ("p", "div") else 1, 60, known)
+            if article and not plain and draw.random() < 0.08:  # where tags tell, wording doesn't matter
+                text = self.one([self.phrase(PHRASES[self.one(list(PHRASES))]), text.upper() + "!!",
+                                 " ".join([self.word()] * draw.randrange(2, 60))])
+            add(f"{article} {kind}", text, True)
+            around(INSIDE, 0.03)
+        inside = article if plain or draw.random() < 0.2 else ""
+        around(AFTER, 0.5)
+        return page, np.array(labels, np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -132,12 +196,18 @@ class BlockLabeller:
         time = np.arange(len(x))[:, None]
         return x[np.where(time < lengths, lengths - 1 - time, time), np.arange(x.shape[1])]
 
+    def projected(self, page: list[Block]) -> np.ndarray:
+        """The page's features times the input weights of both directions, a few blocks at a time."""
+        both = np.c_[self.weights["fx"], self.weights["bx"]]
+        return np.concatenate([features(page[i:i + 256]) @ both for i in range(0, len(page), 256)])
+
     def forward(self, x: np.ndarray, lengths: np.ndarray, keep: dict | None = None) -> np.ndarray:
-        w = self.weights
+        """Scores (time, page) of projected inputs; above 0 means article text."""
+        w, half = self.weights, 4 * HIDDEN_SIZE
         hidden = []
-        for side, inputs in (("f", x), ("b", self.flipped(x, lengths))):
+        for side, inputs in (("f", x[:, :, :half]), ("b", self.flipped(x[:, :, half:], lengths))):
             steps = None if keep is None else keep.setdefault(side, [])
-            hidden.append(self.run(side, inputs @ w[side + "x"] + w[side + "c"], steps))
+            hidden.append(self.run(side, inputs + w[side + "c"], steps))
         both = np.concatenate([hidden[0], self.flipped(hidden[1], lengths)], axis=2)
         if keep is not None:
             keep["both"] = both
@@ -147,7 +217,8 @@ class BlockLabeller:
         """Gradients of the mean log loss over the real blocks, by backpropagation through time."""
         keep, h, w = {}, HIDDEN_SIZE, self.weights
         real = np.arange(len(x))[:, None] < lengths
-        error = ((sigmoid(self.forward(x, lengths, keep)) - labels) * real / real.sum()).astype(np.float32)
+        scores = self.forward(x @ np.c_[w["fx"], w["bx"]], lengths, keep)
+        error = ((sigmoid(scores) - labels) * real / real.sum()).astype(np.float32)
         out = {"o": np.einsum("tb,tbh->h", error, keep["both"]), "oc": error.sum(keepdims=True)[0]}
         back = error[:, :, None] * w["o"]
         for side, inputs, grown in (("f", x, back[:, :, :h]),
@@ -168,21 +239,20 @@ class BlockLabeller:
                     side + "c": z.sum(axis=(0, 1))}
         return out
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = EPOCHS, rate: float = 0.01) -> None:
-        """Adam over batches of 32 pages."""
+    def fit(self, maker: PageMaker, pages: int, rate: float = 0.01) -> None:
+        """Adam over batches of 32 pages, each read once so that made-up words aren't learnt by heart."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
-        for _ in range(epochs):
-            for start in range(0, len(pages), 32):
-                part, step = pages[start:start + 32], step + 1
-                x, lengths = padded([p for p, _ in part])
-                for k, g in self.gradients(x, lengths, padded([y for _, y in part])[0]).items():
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    square[k] = 0.99 * square[k] + 0.01 * g * g
-                    scale = rate / (1 - 0.9**step)
-                    self.weights[k] -= (scale * mean[k] / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)
-                                        ).astype(np.float32)
+        steps = pages // 32
+        for step in range(1, steps + 1):
+            made, labels = zip(*(maker.page() for _ in range(32)))
+            x, lengths = padded([features(page) for page in made])
+            for k, g in self.gradients(x, lengths, padded(labels)[0]).items():
+                mean[k] = 0.9 * mean[k] + 0.1 * g
+                square[k] = 0.99 * square[k] + 0.01 * g * g
+                scale = rate * (1.02 - step / steps) / (1 - 0.9**step)
+                self.weights[k] -= (scale * mean[k] / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)
+                                    ).astype(np.float32)
 
     def article(self, pages: list[list[Block]]) -> list[np.ndarray]:
         """For each page, which blocks are article text. Pages of like length are read together."""
@@ -190,7 +260,7 @@ class BlockLabeller:
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
         for start in range(0, len(order), 64):
             part = order[start:start + 64]
-            x, lengths = padded([features(pages[i]) for i in part])
+            x, lengths = padded([self.projected(pages[i]) for i in part])
             for i, n, scores in zip(part, lengths, self.forward(x, lengths).T):
                 out[i] = scores[:n] > 0
         return out
@@ -208,10 +278,8 @@ def padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=1)
 def trained_labeller() -> BlockLabeller:
     """The labeller fitted to TRAINING_PAGES generated pages; the same weights every time."""
-    draw = np.random.default_rng(11)
-    pages = [generated_page(draw) for _ in range(TRAINING_PAGES)]
     labeller = BlockLabeller()
-    labeller.fit([(features(page), labels) for page, labels in pages])
+    labeller.fit(PageMaker(11), TRAINING_PAGES)
     return labeller
 
 
