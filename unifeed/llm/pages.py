@@ -61,10 +61,10 @@ def features(page: list[Block]) -> np.ndarray:
     for row, block in zip(out, page):
         # joined names such as "commentlist" also count by how they begin
         path = block.path | {t[:6] + "~" for t in block.path if t[0] == "."}
-        row[[bucket(t, PATH_SIZE) for t in path]] = 1
+        row[[bucket(t, PATH_SIZE) for t in path]] = 2  # where tags tell, they outweigh wording
         words = WORD.findall(block.text.lower())
         places, counts = np.unique([bucket(w, WORD_SIZE) for w in words] or [0], return_counts=True)
-        row[PATH_SIZE + places] = 0.3 * counts / np.sqrt(len(words) or 1)
+        row[PATH_SIZE + places] = 0.3 * counts / np.linalg.norm(counts)
         n = block.text.count(" ") + 1
         row[-4:] = np.log1p(n) / 4, block.linked, block.text[-1] in ".!?", n > 12
     return out
