@@ -10,6 +10,7 @@ repetition are applied besides.
 from __future__ import annotations
 
 from functools import reduce
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ LOWER = UPPER.lower()
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-STATISTICS = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
+STATISTICS = ("doc_id bigint, text_sha256 string, n_words bigint, word_chars bigint, n_symbols bigint, "
               "n_dup_lines bigint, n_repeat_words bigint, n_upper bigint, n_lower bigint, "
               "n_bangs bigint, n_bare bigint, n_lines bigint, n_distinct bigint")
 
@@ -64,7 +65,7 @@ def _statistics(columns: dict[str, list]):
         words = text.split()
         lines = [x for x in text.split(b"\n") if x and not x.isspace()]
         distinct = set(words)
-        yield (doc_id, len(words), len(text.decode()) - _count(text, SPACE),
+        yield (doc_id, sha256(text).hexdigest(), len(words), len(text.decode()) - _count(text, SPACE),
                _count(text, SYMBOLS), len(lines) - len(set(lines)), _repeated(words),
                _count(text, UPPER), _count(text, LOWER), text.count(b"!"),
                sum(not w.isalnum() for w in words if len(w) == 1), len(lines), len(distinct))
@@ -137,9 +138,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that :func:`judge_quality` rejects."""
-    kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    good = packed(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """``docs`` without those that :func:`judge_quality` rejects.
+
+    Where a doc_id repeats with different texts, each text is judged by itself.
+    """
+    kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    same_text = F.sha2(F.col("text").cast("binary"), 256) == F.col("text_sha256")
+    good = packed(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & same_text, "left_semi")
     return unpacked(good, docs.columns)
 
 
