@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by largest inner product, with one graph per shard.
 
-Vectors are dealt by length to shards of bounded size. In each shard greedy searches propose neighbours
-for every vector, and pruning with a relaxed distance keeps the few that point in different
-directions. Long vectors are the best answers but near to few others: further edges lead from each vector
-to those of largest inner product with it, and every vector is led to from some near it. A query walks
-each shard's graph with a beam that grows until its answers stand still, and the shards' best are merged. An
+Vectors are dealt by length to shards of bounded size. In each shard several random groupings of vectors
+that lie near each other propose neighbours, and pruning with a relaxed distance keeps the few that point in
+different directions. Long vectors are the best answers but near to few others: further edges lead from each
+vector to those of largest inner product in its groups and among the longest, and every vector is led to from
+some near it. Queries that point in like directions walk each shard's graph together, each measured against all
+that any of them meets, with a beam that grows until its answers stand still; the shards' best are merged. An
 added coordinate makes the largest inner product the smallest distance; it is as large as the
 longest vector of the shard, which would drown the others if it were much longer. Equal vectors are
 indexed once, with the smallest ids that carry them, so a vector that a third of all rows
@@ -25,17 +26,92 @@ SHARD_ROWS = 200_000
 BAND = 4  # vectors of one shard have largest numbers less than 2**BAND times apart
 QUERY_ROWS = 50_000  # queries that one task answers at a time
 DEGREE = 24
-BUILD_BEAM = 40
+GROUP = 256  # at most so many vectors near each other are compared, or walk the graph, together
+GROUPINGS = 8  # random groupings that propose edges
+GROUP_EDGES = 6  # to the nearest vectors of each grouping
+PRODUCTS = 3  # edges for each grouping to the largest inner products
 QUERY_BEAM = 80  # to begin with; doubled until the answers stand still
+AT_ONCE = 8192  # vectors that a group of queries is compared with at a time
 RELAX = 1.2
 ENTRIES = 64  # drawn at random, and as many of the longest vectors
-UNSETTLED = 0.1  # share of the answers that may still get nearer with the last, widest beam
+UNSETTLED = 0.1  # share of the answers that may still change with the last, widest beam
 INCOMING = 4  # edges that should lead to every vector
 LINKS = 8  # edges that a vector may gain for that
-PRODUCTS = 24  # edges to the largest inner products
 STEP = 256
 
 
+def alike(points: np.ndarray, draw: np.random.Generator) -> list[np.ndarray]:
+    """The rows of ``points`` in groups of at most GROUP that lie near each other, halved at random."""
+    waiting, groups = [np.arange(len(points))], []
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= GROUP:
+            groups.append(rows)
+            continue
+        one, other = points[rows[draw.choice(len(rows), 2, replace=False)]]
+        rows = rows[np.argpartition(points[rows] @ (one - other), len(rows) // 2)]
+        waiting += [rows[:len(rows) // 2], rows[len(rows) // 2:]]
+    return groups
+
+
+def smallest(far: np.ndarray, n: int) -> np.ndarray:
+    """Columns of each row's ``n`` smallest numbers, in rising order."""
+    if n < far.shape[1]:
+        columns = np.argpartition(far, n - 1, axis=1)[:, :n]
+        return np.take_along_axis(columns, np.argsort(np.take_along_axis(far, columns, 1), axis=1), 1)
+    return np.argsort(far, axis=1)
+
+
+class Walk:
+    """Queries that walk a graph together: each is measured against all that any of them meets."""
+
+    def __init__(self, graph: Graph, query: np.ndarray):
+        self.graph, self.query = graph, query
+        self.seen = np.zeros(len(graph.points), bool)
+        self.seen[graph.entries] = True
+        self.open = self.seen.copy()
+        self.width, self.ids, self.far = 0, None, None
+
+    def nearest(self, beam: int) -> np.ndarray:
+        """The ids on each query's beam, nearest first, once all of them have been expanded; else -1."""
+        if beam > self.width:  # room for the next, wider beam as well
+            self.width = 2 * beam
+            self.ids = np.full((len(self.query), self.width), -1)
+            self.far = np.full(self.ids.shape, np.inf)
+            self.compare(np.nonzero(self.seen)[0])
+        while True:
+            turn = np.zeros(len(self.seen) + 1, bool)  # a missing id marks the place after the last
+            turn[self.ids[:, :beam]] = True
+            turn = turn[:-1] & self.open
+            if not turn.any():
+                return self.ids[:, :beam]
+            self.open[turn] = False
+            new = np.zeros(len(self.seen) + 1, bool)
+            new[self.graph.edges[turn]] = True
+            new = np.nonzero(new[:-1] & ~self.seen)[0]
+            self.seen[new] = self.open[new] = True
+            self.compare(new)
+
+    def compare(self, new: np.ndarray) -> None:
+        """Put those of the ``new`` ids that are near enough in each query's list."""
+        for start in range(0, len(new), AT_ONCE):
+            part = new[start:start + AT_ONCE]
+            met = self.graph.distance(self.query, part)
+            row, column = np.nonzero(met < self.far[:, -1:])
+            count = np.bincount(row, minlength=len(met))
+            place = self.width + np.arange(len(row)) - np.repeat(count.cumsum() - count, count)
+            ids = np.full((len(met), self.width + count.max()), -1)
+            far = np.full(ids.shape, np.inf)
+            ids[:, :self.width], far[:, :self.width] = self.ids, self.far
+            ids[row, place], far[row, place] = part[column], met[row, column]
+            best = smallest(far, self.width)
+            self.ids, self.far = np.take_along_axis(ids, best, 1), np.take_along_axis(far, best, 1)
+
+    def keep(self, rows: np.ndarray) -> None:
+        """Go on with some of the queries only."""
+        self.query, self.ids, self.far = self.query[rows], self.ids[rows], self.far[rows]
+
+
 class Graph:
     """A pruned neighbour graph over the rows of ``points``; missing neighbours are -1."""
 
@@ -47,127 +123,94 @@ class Graph:
         self.entries = np.union1d(draw.permutation(len(points))[:ENTRIES], longest)
         self.edges = edges
         if edges is None:
-            self.edges = draw.integers(0, len(points), (len(points), DEGREE))
-            self.build(draw.permutation(len(points)))
-            self.lead_everywhere()
-            near = self.edges
-            for _ in range(2):  # the second search profits from the edges of the first
-                self.edges = np.c_[near, self.largest_products()]
+            self.build(draw)
 
     def distance(self, query: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Squared distance, less the query's own square, of (b, m) candidates; -1 is infinite."""
-        dots = np.matmul(self.points[ids], query[:, :, None])[:, :, 0]
-        return np.where(ids < 0, np.inf, self.square[ids] - 2 * dots)
-
-    def search(self, query: np.ndarray, beam: int, at_once: int = 4) -> np.ndarray:
-        """The ids on each query's beam, nearest first, once all of them have been expanded."""
-        n = len(query)
-        ids = np.full((n, max(beam, len(self.entries))), -1)
-        ids[:, :len(self.entries)] = self.entries
-        far = self.distance(query, ids)
-        done = ids < 0
-        seen = np.zeros((n, len(self.points)), bool)
-        seen[:, self.entries] = True
-        ids, far, done = self.nearest(ids, far, done, beam)
-        busy = np.arange(n)
-        while len(busy):
-            own, own_done = ids[busy], done[busy]
-            turn = np.argsort(own_done, axis=1, kind="stable")[:, :at_once]
-            open_ = ~np.take_along_axis(own_done, turn, 1)
-            np.put_along_axis(own_done, turn, True, 1)
-            new = self.edges[np.take_along_axis(own, turn, 1)]
-            new = np.where(open_[:, :, None], new, -1).reshape(len(busy), -1)
-            new[seen[busy[:, None], new]] = -1
-            new = np.sort(new, axis=1)
-            new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
-            new = np.sort(new, axis=1)[:, new.shape[1] - (new >= 0).sum(axis=1).max():]
-            row, column = np.nonzero(new >= 0)
-            seen[busy[row], new[row, column]] = True
-            ids[busy], far[busy], done[busy] = self.nearest(
-                np.c_[own, new], np.c_[far[busy], self.distance(query[busy], new)],
-                np.c_[own_done, new < 0], beam)
-            busy = busy[~done[busy].all(axis=1)]
-        return ids
+        """Squared distance, less the query's own square, of every query to every id."""
+        far = (-2 * query) @ self.points[ids].T
+        far += self.square[ids]
+        return far
 
     def settled(self, query: np.ndarray, k: int) -> np.ndarray:
         """The ids of each query's ``k`` nearest, searched with wider beams until they stand still."""
-        beam = max(QUERY_BEAM, 2 * k)
-        found = self.search(query, beam)[:, :k]
-        busy = np.arange(len(query))
-        while len(busy) and beam < len(self.points):
-            beam *= 2
-            step = max(1, STEP * QUERY_BEAM // beam)
-            wider = np.concatenate([self.search(query[busy[i:i + step]], beam)[:, :k]
-                                    for i in range(0, len(busy), step)])
-            nearer = self.distance(query[busy], wider) < self.distance(query[busy], found[busy])
-            found[busy] = wider
-            busy = busy[nearer.sum(axis=1) > k * UNSETTLED]
+        found = np.full((len(query), k), -1)
+        for busy in alike(query, np.random.default_rng(len(query))):
+            walk, beam = Walk(self, query[busy]), max(QUERY_BEAM, 2 * k)
+            found[busy] = walk.nearest(beam)[:, :k]
+            while len(busy) and not walk.seen.all():
+                beam *= 2
+                near = walk.nearest(beam)[:, :k]
+                new = (near[:, :, None] != found[busy][:, None, :]).all(axis=2).sum(axis=1)
+                found[busy] = near
+                walk.keep(new > k * UNSETTLED)
+                busy = busy[new > k * UNSETTLED]
         return found
 
-    @staticmethod
-    def nearest(ids, far, done, beam):
-        order = np.argsort(far, axis=1, kind="stable")[:, :beam]
-        return tuple(np.take_along_axis(x, order, 1) for x in (ids, far, done))
-
     def pruned(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Up to DEGREE neighbours per node: the nearest, less those that a kept one is nearer to."""
-        candidates = np.sort(np.where(candidates == nodes[:, None], -1, candidates), axis=1)
-        candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-        far = self.distance(self.points[nodes], candidates) + self.square[nodes][:, None]
-        order = np.argsort(far, axis=1, kind="stable")
-        candidates, far = (np.take_along_axis(x, order, 1) for x in (candidates, far))
-        places = self.points[candidates]
-        between = (self.square[candidates][:, :, None] + self.square[candidates][:, None, :]
-                   - 2 * np.matmul(places, places.transpose(0, 2, 1)))
-        alive, out = candidates >= 0, np.full((len(nodes), DEGREE), -1)
-        every = np.arange(len(nodes))
+        places, square = self.points[candidates], self.square[candidates]
+        far = (square + self.square[nodes][:, None]
+               - 2 * np.matmul(places, self.points[nodes][:, :, None])[:, :, 0])
+        far[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
+        between = np.matmul(places, places.transpose(0, 2, 1))
+        out, every = np.full((len(nodes), DEGREE), -1, np.int32), np.arange(len(nodes))
+        left = far.copy()
         for i in range(DEGREE):
-            pick = alive.argmax(axis=1)
-            some = alive[every, pick]
+            pick = left.argmin(axis=1)
+            some = left[every, pick] < np.inf
             if not some.any():
                 break
-            out[some, i] = candidates[every, pick][some]
-            alive &= RELAX**2 * between[every, pick] > far
-            alive[every, pick] = False
+            chosen = candidates[every, pick]
+            out[some, i] = chosen[some]
+            apart = square + square[every, pick][:, None] - 2 * between[every, pick]
+            left[(RELAX**2 * apart <= far) | (candidates == chosen[:, None])] = np.inf
         return out
 
-    def build(self, order: np.ndarray) -> None:
-        for start in range(0, len(order), STEP):
-            nodes = order[start:start + STEP]
-            found = self.search(self.points[nodes], BUILD_BEAM)
-            kept = self.pruned(nodes, np.c_[found, self.edges[nodes]])
-            self.edges[nodes] = kept
-            # each new edge is offered to its other end as well
-            source, target = np.repeat(nodes, DEGREE), kept.ravel()
-            source, target = source[target >= 0], target[target >= 0]
-            rank = np.argsort(target, kind="stable")
-            source, target = source[rank], target[rank]
-            ends, first, counts = np.unique(target, return_index=True, return_counts=True)
-            if len(ends):
-                offered = np.full((len(ends), counts.max()), -1)
-                offered[np.repeat(np.arange(len(ends)), counts),
-                        np.arange(len(target)) - np.repeat(first, counts)] = source
-                for part in range(0, len(ends), STEP):
-                    own = ends[part:part + STEP]
-                    self.edges[own] = self.pruned(own, np.c_[self.edges[own], offered[part:part + STEP]])
-
-
-    def lead_everywhere(self) -> None:
+    def build(self, draw: np.random.Generator) -> None:
+        """Edges between vectors that random groupings put together, and to long ones."""
+        n = len(self.points)
+        near = np.full((n, GROUPINGS * GROUP_EDGES), -1, np.int32)
+        products = np.full((n, GROUPINGS * PRODUCTS), -1, np.int32)
+        longest = np.argsort(self.points[:, -1], kind="stable")
+        for i in range(GROUPINGS):
+            for rows in alike(self.points, draw):
+                far = self.distance(self.points[rows], rows)
+                np.fill_diagonal(far, np.inf)
+                best = rows[smallest(far, min(GROUP_EDGES, len(rows) - 1))]
+                near[rows, i * GROUP_EDGES:i * GROUP_EDGES + best.shape[1]] = best
+                others = np.union1d(rows, longest[i * GROUP:(i + 1) * GROUP])
+                product = self.points[rows, :-1] @ self.points[others, :-1].T
+                product[rows[:, None] == others] = -np.inf
+                best = others[smallest(-product, min(PRODUCTS, len(others) - 1))]
+                products[rows, i * PRODUCTS:i * PRODUCTS + best.shape[1]] = best
+        parts = [np.arange(i, min(i + STEP, n)) for i in range(0, n, STEP)]
+        kept = np.concatenate([self.pruned(part, near[part]) for part in parts])
+        # each edge is offered to its other end as well, the nearest first
+        source, rank = np.nonzero(kept >= 0)
+        target = kept[source, rank]
+        order = np.lexsort((rank, target))
+        source, target = source[order], target[order]
+        place = np.arange(len(target)) - np.searchsorted(target, target)
+        offered = np.full((n, DEGREE), -1, np.int32)
+        some = place < DEGREE
+        offered[target[some], place[some]] = source[some]
+        kept = np.concatenate([self.pruned(part, np.c_[kept[part], offered[part]]) for part in parts])
+        self.edges = np.c_[kept, self.led(kept, near), products]
+
+    def led(self, edges: np.ndarray, near: np.ndarray) -> np.ndarray:
         """Up to LINKS more edges a vector, so that INCOMING edges lead to each from vectors near it.
 
         Vectors that still have none lead to each other in turn, the first entry to the first of them.
         """
         n = len(self.points)
-        incoming = np.bincount(self.edges[self.edges >= 0], minlength=n)
+        incoming = np.bincount(edges[edges >= 0], minlength=n)
         few = np.nonzero(incoming < INCOMING)[0]
-        hosts = [self.search(self.points[few[i:i + STEP]], BUILD_BEAM) for i in range(0, len(few), STEP)]
-        hosts = np.concatenate(hosts or [np.empty((0, BUILD_BEAM), int)])
-        hosts[hosts == few[:, None]] = -1
-        links = np.full((LINKS + 1, n), -1)
+        hosts = near[few]
+        links = np.full((LINKS + 1, n), -1, np.int32)
         for turn, link in enumerate(links[:LINKS]):
             waiting = np.nonzero(incoming[few] < INCOMING)[0]
-            for j in range(BUILD_BEAM):
-                host = hosts[waiting, (turn + j) % BUILD_BEAM]
+            for j in range(hosts.shape[1]):
+                host = hosts[waiting, (turn + j) % hosts.shape[1]]
                 free = (host >= 0) & (link[host] < 0)
                 link[host[free]] = few[waiting[free]]
                 placed = np.zeros(n, bool)
@@ -177,15 +220,7 @@ class Graph:
         if len(left := np.nonzero(incoming == 0)[0]):
             links[LINKS, self.entries[0]] = left[0]
             links[LINKS, left] = np.roll(left, -1)
-        self.edges = np.c_[self.edges, links.T]
-
-    def largest_products(self) -> np.ndarray:
-        """For each vector those found to have the largest inner product with it."""
-        query = self.points.copy()
-        query[:, -1] = 0
-        found = np.concatenate([self.search(query[i:i + STEP], BUILD_BEAM)[:, :PRODUCTS]
-                                for i in range(0, len(query), STEP)])
-        return np.where(found == np.arange(len(found))[:, None], -1, found)
+        return links.T
 
 
 def matrix(column, kind) -> np.ndarray:
@@ -214,7 +249,7 @@ def lifted(points: np.ndarray) -> np.ndarray:
 
 
 def dealt(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with their shard: bands of like length, each cut into as many shards as it needs.
+    """``vectors`` with their shard, one in each partition: bands of like length, cut into the shards they need.
 
     One row per band reaches the driver; doubles have room for a few hundred bands.
     """
@@ -229,7 +264,7 @@ def dealt(vectors: DataFrame) -> DataFrame:
     bands = vectors.sparkSession.createDataFrame(rows, "band int, first int, shards int")
     shard = F.col("first") + F.pmod(F.xxhash64(F.col("ids")[0]), "shards")
     return (vectors.join(F.broadcast(bands), "band").withColumn("shard", shard.cast("int"))
-            .drop("band", "first", "shards"))
+            .drop("band", "first", "shards").repartitionById(max(1, first), "shard"))
 
 
 def build_graphs(vectors: DataFrame, k: int) -> DataFrame:
@@ -244,7 +279,7 @@ def build_graphs(vectors: DataFrame, k: int) -> DataFrame:
         graph = Graph(lifted(matrix(table.column("embedding"), float)))
         return pa.table([table.column("shard"), pa.array(np.arange(table.num_rows, dtype=np.int32)),
                          table.column("embedding"), table.column("ids"),
-                         pa.array(list(graph.edges.astype(np.int32)))], names=target.names).cast(target)
+                         pa.array(list(graph.edges))], names=target.names).cast(target)
 
     return written(dealt(distinct).groupBy("shard").applyInArrow(build, schema), "graphs")
 
@@ -260,7 +295,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     graphs = build_graphs(vectors, k)
     blocks = -(-queries.count() // QUERY_ROWS) or 1
     last = graphs.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0]
-    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard"),
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    by_part = lambda df: (df.withColumn("part", (F.col("shard") * blocks + F.col("block")).cast("int"))
+                          .drop("shard", "block").repartitionById((last + 1) * blocks, "part").groupBy("part"))
+    asked = queries.select(every(last + 1).alias("shard"),
                            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
                            F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     schema = "query_id bigint, ids array<bigint>, score double"
@@ -271,12 +309,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
             return target.empty_table()
         shard = shard.sort_by("place")
         points, wanted = matrix(shard.column("embedding"), float), matrix(asked.column("query"), float)
-        graph = Graph(lifted(points), matrix(shard.column("edges"), int))
+        graph = Graph(lifted(points), matrix(shard.column("edges"), np.int32))
+        scaled = wanted / np.abs(wanted).max(axis=1, keepdims=True)
+        nearest = graph.settled(np.c_[scaled, np.zeros(len(wanted))], k + 1)
         rows, places, scores = [], [], []
         for start in range(0, len(wanted), STEP):
-            part = wanted[start:start + STEP]
-            scaled = part / np.abs(part).max(axis=1, keepdims=True)
-            found = graph.settled(np.c_[scaled, np.zeros(len(part))], k + 1)
+            part, found = wanted[start:start + STEP], nearest[start:start + STEP]
             score = np.matmul(points[found], part[:, :, None])[:, :, 0]
             score[found < 0] = -np.inf
             best = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
@@ -287,8 +325,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                          shard.column("ids").take(np.concatenate(places)),
                          pa.array(np.concatenate(scores))], names=target.names).cast(target)
 
-    spread = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = (spread.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    found = (by_part(graphs.withColumn("block", every(blocks))).cogroup(by_part(asked))
              .applyInArrow(answer, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
