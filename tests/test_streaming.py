@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from fixtures import DEDUP_ROWS, campaign_row, campaign_feed, catalog, day, rates
 from unifeed.operators.dedup import keep_one
 from unifeed.operators.flatten import flatten
@@ -104,3 +106,36 @@ def test_batch_upserter_merges_batches_idempotently(spark):
     upsert(second, 1)  # a replayed micro-batch
     got = read_stream_target(spark, paths, CAMPAIGN, NATIVE)
     assert _canon(got) == _canon(_expected(spark, feed))
+
+
+def test_merge_shuffles_rows_once_and_spreads_long_dates(spark):
+    from unifeed.sources import sinks
+    rows = spark.range(1000).selectExpr(
+        "if(id < 700, DATE'2024-01-01', if(id < 990, date_add(DATE'2024-01-02', int(id % 29)), null)) AS date",
+        "id % 500 AS key", "string(id) AS name")
+    gathered = sinks.gather_dates(rows, sinks.rows_by_date(rows), ["date", "key"])
+    chosen = keep_one(gathered, ["date", "key", sinks.TASK], ["name"]).sortWithinPartitions("date", "key")
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange shuffle") == 1 and plan.count("Exchange hash") == 0
+    assert plan.count("Sort [") == 1
+    want = keep_one(rows, ["date", "key"], ["name"])
+    assert sorted(map(repr, chosen.drop(sinks.TASK).collect())) == sorted(map(repr, want.collect()))
+    sizes = [r["count"] for r in gathered.groupBy(sinks.TASK).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 250
+    tasks = {r["date"]: r["n"] for r in gathered.groupBy("date").agg(F.countDistinct(sinks.TASK).alias("n")).collect()}
+    assert tasks.pop(dt.date(2024, 1, 1)) > 10
+    assert set(tasks.values()) == {1} and None in tasks
+
+
+def test_merge_writes_each_date_in_few_files(spark):
+    feed = campaign_feed(spark, [campaign_row(i, "Alpha", f"2024-01-{i % 20 + 1:02}", "USD", [i], day(25), 1)
+                                 for i in range(200)])
+    root = tempfile.mkdtemp(prefix="unifeed-files-")
+    paths = StreamPaths(os.path.join(root, "landing"), os.path.join(root, "SearchAdsCampaign"))
+    for part in ("a", "b"):
+        _land(feed, paths.landing, part)
+        refresh_round(spark, paths, CAMPAIGN, NATIVE, catalog(spark, ["Acme_US_SearchAdsBQ_campaign"]),
+                      rates(spark), BuildOptions(run_time=RUN_TIME))
+    state = spark.read.parquet(paths.state)
+    assert state.count() == 200
+    assert len(state.inputFiles()) <= 40

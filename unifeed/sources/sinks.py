@@ -42,6 +42,10 @@ _LOG_SCHEMA = T.StructType([
 # Columns that say when and by which load or run a row was written, not what it reports.
 _LOAD_FACTS = (*LOAD_COLUMNS, "_last_updated", "_run_id")
 _CHANGE_MEASURES = ("clicks", "cost_micros", "conversions")
+COMPRESSION = "zstd"  # merges rewrite whole dates, so their files are kept small
+TASK = "_task"
+TASK_ROWS = 1_000_000  # rows that a task can sort in memory
+MIN_TASKS = 32
 
 
 def _clustered_by(df: DataFrame, cluster_by, partition_by: str = "date") -> DataFrame:
@@ -53,6 +57,26 @@ def _clustered_by(df: DataFrame, cluster_by, partition_by: str = "date") -> Data
     return df.hint("rebalance", partition_by).sortWithinPartitions(*cluster_by)
 
 
+def gather_dates(df: DataFrame, date_rows: dict, keys, column: str = "date") -> DataFrame:
+    """``df`` shuffled by date, with the number of each row's task in the column ``_task``.
+
+    ``date_rows`` gives the number of rows of every date. Short dates share a task, and a long one is
+    spread over several by a hash of ``keys``. So rows with equal keys meet in one task, which may
+    choose among them and write its dates without another shuffle.
+    """
+    size = max(1, min(TASK_ROWS, sum(date_rows.values()) // MIN_TASKS))
+    places, before = [], 0
+    for date, rows in sorted(date_rows.items(), key=lambda d: (d[0] is None, d[0])):
+        places.append((date, before // size, -(-rows // size)))
+        before += rows
+    tasks = max(first + parts for _, first, parts in places)
+    places = df.sparkSession.createDataFrame(places, "_place date, _first int, _parts int")
+    task = F.col("_first") + F.pmod(F.xxhash64(*keys), F.col("_parts"))
+    return (df.join(F.broadcast(places), F.col(column).eqNullSafe(F.col("_place")))
+            .withColumn(TASK, task.cast("int")).drop("_place", "_first", "_parts")
+            .repartitionById(tasks, TASK))
+
+
 def _clustered(df: DataFrame, spec: ReportSpec) -> DataFrame:
     return _clustered_by(df, spec.cluster_by, spec.partition_by)
 
@@ -195,6 +219,13 @@ class Layout:
         return Layout(spec.output_schema(encoding), spec.partition_by, spec.cluster_by)
 
 
+def _laid_out(content: DataFrame, layout: Layout, gathered: bool) -> DataFrame:
+    """The table's columns, in the order in which tasks write them."""
+    rows = content.select(*layout.columns)
+    return (rows.sortWithinPartitions(*layout.cluster_by) if gathered
+            else _clustered_by(rows, layout.cluster_by, layout.partition_by))
+
+
 def _swap(spark: SparkSession, path: str, layout: Layout, run_id: str, dates: list,
           groups: int, stop_after: int | None) -> None:
     staged = f"{path}/{MERGE_DIR}/{run_id}/merged"
@@ -208,6 +239,7 @@ def _swap(spark: SparkSession, path: str, layout: Layout, run_id: str, dates: li
         part = (spark.read.schema(layout.schema).parquet(staged)
                 .where(_date_filter(chunk, layout.partition_by)).select(*layout.columns))
         (part.sortWithinPartitions(*layout.cluster_by).write.mode("overwrite")
+         .option("compression", COMPRESSION)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(layout.partition_by).parquet(path))
 
@@ -284,9 +316,12 @@ def read_changes(spark: SparkSession, path: str, spec: ReportSpec, encoding: str
 def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layout: Layout,
                        dates: list, cutoff=None, groups: int = 1,
                        stop_after: int | None = None, run_id: str | None = None,
-                       tables: list[str] | None = None, changes: DataFrame | None = None) -> dict:
+                       tables: list[str] | None = None, changes: DataFrame | None = None,
+                       gathered: bool = False) -> dict:
     """Replace the given date partitions of a table with ``content``, restartably.
 
+    ``gathered`` content has few dates in each task already and is written without a shuffle.
+
     ``tables`` are recorded as held by the table once the run is done, and ``changes`` are added to
     its change table.
 
@@ -297,8 +332,8 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
     started_here = run_id is None
     run_id = run_id or uuid.uuid4().hex[:16]
     if dates:
-        (_clustered_by(content.select(*layout.columns), layout.cluster_by, layout.partition_by)
-         .write.mode("overwrite")
+        (_laid_out(content, layout, gathered).write.mode("overwrite")
+         .option("compression", COMPRESSION)
          .partitionBy(layout.partition_by).parquet(f"{path}/{MERGE_DIR}/{run_id}/merged"))
     if changes is not None:
         changes.write.mode("overwrite").parquet(_staged_changes(path, run_id))
@@ -313,17 +348,23 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, layou
     return {"run_id": run_id, "cutoff": cutoff, "dates": dates}
 
 
-def overwrite_partitions(content: DataFrame, path: str, layout: Layout) -> None:
+def overwrite_partitions(content: DataFrame, path: str, layout: Layout, gathered: bool = False) -> None:
     """Replace the date partitions present in ``content`` directly (dynamic overwrite).
 
     For tables derived from another table: a stop midway is repaired by deriving the same
-    partitions again, so no staging is needed.
+    partitions again, so no staging is needed. ``gathered`` content, such as rows read from another
+    table with a folder for each date, is written without a shuffle.
     """
-    (_clustered_by(content.select(*layout.columns), layout.cluster_by, layout.partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_laid_out(content, layout, gathered).write.mode("overwrite")
+     .option("compression", COMPRESSION).option("partitionOverwriteMode", "dynamic")
      .partitionBy(layout.partition_by).parquet(path))
 
 
+def rows_by_date(df: DataFrame, column: str = "date") -> dict:
+    """Number of rows of each date of ``df``: one small row a day, so safe to collect."""
+    return {r[column]: r["n"] for r in df.groupBy(column).agg(F.count("*").alias("n")).collect()}
+
+
 def touched_dates(df: DataFrame, column: str = "date") -> list:
     """Distinct dates of ``df``: at most one value per calendar day, so safe to collect."""
     return [r[column] for r in df.select(column).distinct().collect()]
